@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # A word starts after any character that is neither a letter nor a digit.
 _WORD_START_SPLIT = r"(?<=[^\p{L}\p{N}])"
-# Leading and trailing white space of any kind (trim() only removes spaces).
-_EDGE_WHITESPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space of any kind: control blanks, separators and Unicode spaces.
+WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+# Leading and trailing white space (trim() only removes spaces).
+_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -91,7 +91,9 @@ def _even_rate_sql(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} > 0 THEN {_even_sql(f'100.0 * {part} / {whole}')} END"
 
 
-_N, _D, _C = "count(*)", "count_if(is_delayed)", "count_if(flight_status = 'cancelled')"
+_N = "count(*)"
+_D = "count(*) FILTER (WHERE is_delayed)"
+_C = "count(*) FILTER (WHERE flight_status = 'cancelled')"
 _AVG_EXACT = _exact_sql("sum(arrival_delay)", "count(arrival_delay)")
 _RATE_EXACT = _exact_sql(_D, _N, 100)
 
@@ -217,8 +219,8 @@ OVERVIEW_KPIS_SQL = FACT_CTE_SQL + f"""
 SELECT CAST({_N} AS BIGINT) AS total_flights, CAST({_D} AS BIGINT) AS delayed_flights,
        CAST({_C} AS BIGINT) AS cancelled_flights, {_AVG_EXACT} AS avg_delay_mins,
        {_RATE_EXACT} AS delay_rate,
-       CAST(count_if(flight_type = 'domestic') AS BIGINT) AS domestic_flights,
-       CAST(count_if(flight_type = 'international') AS BIGINT) AS international_flights
+       CAST(count(*) FILTER (WHERE flight_type = 'domestic') AS BIGINT) AS domestic_flights,
+       CAST(count(*) FILTER (WHERE flight_type = 'international') AS BIGINT) AS international_flights
 FROM fact
 """
 
@@ -398,7 +400,7 @@ def raw_totals(raw: DataFrame) -> DataFrame:
 
 RAW_TOTALS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_rows,
-       CAST(count_if(departure_delay > 15) AS BIGINT) AS delayed_departures
+       CAST(count(*) FILTER (WHERE departure_delay > 15) AS BIGINT) AS delayed_departures
 FROM raw_flights
 """
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.operators import airports as airports_op
+from skylag.operators import ingest
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
+from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
 
 
@@ -147,3 +150,41 @@ def top_airline_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_flights(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sample_flights(raw(spark, folder))
+
+
+# -- ingest: snapshots to raw flight records ------------------------------------
+
+def _states(spark: SparkSession, folder: str) -> DataFrame:
+    return snap.parse_snapshot_states(read_table(spark, folder, "snapshots"))
+
+
+def parse_snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
+    return _states(spark, folder)
+
+
+def nearest_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return airports_op.nearest_airport(_states(spark, folder),
+                                       read_table(spark, folder, "airports"))
+
+
+def first_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.first_sightings(_states(spark, folder)).select(*ingest.FIRST_SIGHTING_COLUMNS)
+
+
+def attach_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    first = ingest.first_sightings(_states(spark, folder)).select(*ingest.KEY)
+    return ingest.attach_outcomes(first, read_table(spark, folder, "outcomes"))
+
+
+def new_flights(spark: SparkSession, folder: str) -> DataFrame:
+    first = ingest.first_sightings(_states(spark, folder)).select(*ingest.KEY)
+    return ingest.new_flights(first, raw(spark, folder))
+
+
+def build_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.build_raw_flights(_states(spark, folder), read_table(spark, folder, "airports"),
+                                    read_table(spark, folder, "outcomes"))
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_summary(_states(spark, folder), read_table(spark, folder, "outcomes"))
