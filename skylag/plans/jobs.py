@@ -9,9 +9,10 @@ the operator modules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag.operators import airports as airports_op
-from skylag.operators import ingest
+from skylag.operators import evaluation, features, ingest, prior
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
 from skylag.sources import snapshots as snap
@@ -188,3 +189,88 @@ def build_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_summary(_states(spark, folder), read_table(spark, folder, "outcomes"))
+
+
+# -- rule-based prior, features and score quality ---------------------------------
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "carrier_profiles")
+
+
+def delay_prior(spark: SparkSession, folder: str) -> DataFrame:
+    return prior.delay_prior(stage_flights(spark, folder), _profiles(spark, folder))
+
+
+def prior_risk_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return prior.risk_bands(delay_prior(spark, folder))
+
+
+def keyed_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that keep the raw row ``id`` and the staged hour for row-level joins."""
+    stg = wh.stage_flights(raw(spark, folder)).withColumn("staged_hour", F.col("departure_hour"))
+    return wh.fact_flights(stg, keep=["id", "staged_hour"])
+
+
+def keyed_features(spark: SparkSession, folder: str, with_route_code: bool = False) -> DataFrame:
+    return features.engineer_features(keyed_fact(spark, folder), keep=["id"],
+                                      with_route_code=with_route_code)
+
+
+def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.engineer_features(fact(spark, folder))
+
+
+def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return features.category_codes(fact(spark, folder))
+
+
+def keyed_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return features.training_matrix(keyed_features(spark, folder, with_route_code=True),
+                                     keep=["id"])
+
+
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return keyed_matrix(spark, folder).drop("id")
+
+
+def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return features.label_distribution(keyed_matrix(spark, folder))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return features.split_counts(features.stratified_split(keyed_matrix(spark, folder)))
+
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    split = features.stratified_split(keyed_matrix(spark, folder))
+    return features.class_weights(split.where(F.col("side") == "train"))
+
+
+def prior_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows with label ``is_delayed`` and the rule-based prior as score."""
+    fk = keyed_fact(spark, folder)
+    scored = prior.delay_prior(fk, _profiles(spark, folder), keep=fk.columns,
+                               hour_col="staged_hour")
+    feats = features.engineer_features(scored, keep=["id", "prior_probability"])
+    return feats.select("id", F.when(F.col("is_delayed"), 1.0).otherwise(0.0).alias("label"),
+                        F.col("prior_probability").alias("score"))
+
+
+def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.classification_metrics(prior_scored(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_matrix(prior_scored(spark, folder))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_auc(prior_scored(spark, folder))
+
+
+def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_auc_binned(prior_scored(spark, folder))
+
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.threshold_sweep(prior_scored(spark, folder))
