@@ -8,13 +8,16 @@ the operator modules.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators import airports as airports_op
-from skylag.operators import evaluation, features, ingest, prior
+from skylag.operators import evaluation, features, ingest, prior, quality, scoring
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
+from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
 
@@ -274,3 +277,47 @@ def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.threshold_sweep(prior_scored(spark, folder))
+
+
+# -- data quality ---------------------------------------------------------------------
+
+# Clock of the stored test tables: the last feed day, end of day, UTC.
+DEFAULT_AS_OF = dt.datetime(2026, 6, 24, 23, 59, 59)
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    stg = stage_flights(spark, folder)
+    return quality.run_data_tests(stg, wh.fact_flights(stg))
+
+
+def current_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored-shape feature rows built now from the current raw table."""
+    return features.stored_features(features.engineer_features(fact(spark, folder)))
+
+
+def health_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.health_report(raw(spark, folder), fact(spark, folder),
+                                 current_features(spark, folder), DEFAULT_AS_OF)
+
+
+def conform_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conform_raw_flights(raw(spark, folder))
+
+
+def training_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return features.training_gate(current_features(spark, folder))
+
+
+# -- scoring requests -------------------------------------------------------------------
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "predict_requests")
+
+
+def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests_src.validate_requests(_requests(spark, folder))
+
+
+def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    maps = scoring.vocabulary_maps(read_table(spark, folder, "vocabulary"))
+    return scoring.encode_requests(requests_src.valid_requests(_requests(spark, folder)), maps)
