@@ -17,6 +17,8 @@ from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
+from skylag.plans import storage
+from skylag.session import work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
@@ -321,3 +323,51 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
     maps = scoring.vocabulary_maps(read_table(spark, folder, "vocabulary"))
     return scoring.encode_requests(requests_src.valid_requests(_requests(spark, folder)), maps)
+
+
+# -- stored tables: loads, retention, merges, layers ---------------------------------
+
+INGEST_COLUMNS = ["flight_number", "flight_date", "airline_code", "origin_airport",
+                  "destination_airport", "flight_type", "arrival_delay"]
+
+
+def _store(spark: SparkSession, folder: str) -> storage.RawFlightStore:
+    """A private copy of the stored raw table, so the input folder is never modified."""
+    return storage.RawFlightStore.create(spark, raw(spark, folder))
+
+
+def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    report = storage.ingest_snapshots(
+        store, read_table(spark, folder, "snapshots"), read_table(spark, folder, "airports"),
+        read_table(spark, folder, "outcomes"), DEFAULT_AS_OF)
+    return report.inserted_rows.select(*INGEST_COLUMNS)
+
+
+def expire_old_flights(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    store.expire(DEFAULT_AS_OF)
+    return store.read()
+
+
+def merge_late_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    storage.merge_late_outcomes(store, read_table(spark, folder, "outcomes"))
+    return store.read()
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    built = storage.refresh_warehouse(spark, raw(spark, folder))
+    return storage.read_fact(spark, built.fact_path)
+
+
+def cluster_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_folder(spark, 'clustered-fact')}/fact_flights"
+    storage.write_clustered(fact(spark, folder), path)
+    return storage.read_fact(spark, path)
+
+
+def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{work_folder(spark, 'features')}/features"
+    storage.write_features(features.engineer_features(fact(spark, folder)), path)
+    return spark.read.parquet(path).select(*features.STORED_FEATURE_COLUMNS)
