@@ -17,12 +17,12 @@ from skylag.operators.joins import DEFAULT_INLINE_ROWS, collect_bounded
 # Code given to a value missing from the fixed serving vocabulary.
 UNSEEN_CODE = 99
 
-# Request field -> vocabulary column it is coded with.
-REQUEST_VOCABULARY = {
-    "airline_encoded": ("airline", "airline_code"),
-    "origin_encoded": ("airport", "origin_airport"),
-    "destination_encoded": ("airport", "destination_airport"),
-    "route_encoded": ("route", None),
+# Model input -> column of the fixed serving vocabulary that codes it.
+SERVING_VOCABULARY_COLUMNS = {
+    "airline_encoded": "airline",
+    "origin_encoded": "airport",
+    "destination_encoded": "airport",
+    "route_encoded": "route",
 }
 
 
@@ -47,22 +47,28 @@ def _lookup(maps: dict[str, Column], column: str, key: Column, unseen: int | Col
 
 def encode_requests(requests: DataFrame, maps: dict[str, Column],
                     unseen: int | dict[str, int] = UNSEEN_CODE,
+                    columns: dict[str, str] | None = None,
                     keep: list[str] | None = None) -> DataFrame:
     """The eleven model inputs of typed, valid requests.
 
-    ``unseen`` is the code of a value missing from the vocabulary, either one
-    number for all columns or one per vocabulary column.
+    ``columns`` names the vocabulary column coding each categorical input
+    (the fixed serving vocabulary by default).  ``unseen`` is the code of a
+    value missing from its vocabulary: one number, or one per vocabulary
+    column.
     """
-    def missing(column: str) -> int:
-        return unseen[column] if isinstance(unseen, dict) else unseen
+    vocab = columns or SERVING_VOCABULARY_COLUMNS
+
+    def code(output: str, key: Column) -> Column:
+        column = vocab[output]
+        missing = unseen.get(column, 0) if isinstance(unseen, dict) else unseen
+        return _lookup(maps, column, key, missing)
 
     route = tx.route_key("origin_airport", "destination_airport")
     encoded = {
-        "airline_encoded": _lookup(maps, "airline", F.col("airline_code"), missing("airline")),
-        "origin_encoded": _lookup(maps, "airport", F.col("origin_airport"), missing("airport")),
-        "destination_encoded": _lookup(maps, "airport", F.col("destination_airport"),
-                                       missing("airport")),
-        "route_encoded": _lookup(maps, "route", route, missing("route")),
+        "airline_encoded": code("airline_encoded", F.col("airline_code")),
+        "origin_encoded": code("origin_encoded", F.col("origin_airport")),
+        "destination_encoded": code("destination_encoded", F.col("destination_airport")),
+        "route_encoded": code("route_encoded", route),
         "is_international": (F.coalesce(F.col("flight_type") == "international",
                                         F.lit(False))).cast("int"),
         "departure_hour": F.col("departure_hour").cast("int"),

@@ -17,7 +17,7 @@ from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
-from skylag.plans import storage
+from skylag.plans import scoring_plan, storage, training
 from skylag.session import work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
@@ -371,3 +371,37 @@ def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_folder(spark, 'features')}/features"
     storage.write_features(features.engineer_features(fact(spark, folder)), path)
     return spark.read.parquet(path).select(*features.STORED_FEATURE_COLUMNS)
+
+
+# -- delay model: train, save, reload, score ---------------------------------------------
+
+_TRAINED: dict[str, training.TrainingRun] = {}
+
+
+def _train(spark: SparkSession, folder: str, reuse: bool) -> training.TrainingRun:
+    """Train on the current tables; with ``reuse``, the latest run of this session for them."""
+    if reuse and folder in _TRAINED:
+        return _TRAINED[folder]
+    matrix = keyed_matrix(spark, folder)
+    vocab = features.category_codes(fact(spark, folder))
+    root = work_folder(spark, "delay-model")
+    run = training.retrain_delay_model(matrix, vocab, f"{root}/bundle", f"{root}/run_log")
+    if run is None:
+        raise RuntimeError("not enough feature rows to train the delay model")
+    _TRAINED[folder] = run
+    return run
+
+
+def retrain_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _train(spark, folder, reuse=False).metrics
+
+
+def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    run = _train(spark, folder, reuse=True)
+    path = f"{work_folder(spark, 'bundle-copy')}/bundle"
+    return training.bundle_roundtrip(run.bundle, run.test_rows, path)
+
+
+def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    run = _train(spark, folder, reuse=True)
+    return scoring_plan.score_requests(_requests(spark, folder), run.bundle)
