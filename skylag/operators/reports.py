@@ -493,20 +493,29 @@ FILTER_FLIGHTS_SQL = FACT_CTE_SQL + f"SELECT {', '.join(LISTING_COLUMNS)} FROM f
 
 def recent_flights(fact: DataFrame, limit: int = 50, flight_type: str | None = None,
                    is_delayed: bool | None = None) -> DataFrame:
-    """The newest listed flights, ties broken by number, carrier and airports."""
+    """The newest listed flights, ties broken by number, carrier and airports.
+
+    The remaining listed columns break any further tie, so the rows kept at
+    the limit never depend on partitioning.
+    """
     return (filter_flights(fact, flight_type, is_delayed)
             .orderBy(F.col("flight_date").desc_nulls_last(),
-                     *[F.col(c).asc_nulls_first() for c in
-                       ["flight_number", "airline_code", "origin_airport",
-                        "destination_airport"]])
+                     *[F.col(c).asc_nulls_first() for c in RECENT_TIEBREAK])
             .limit(limit))
 
 
+RECENT_TIEBREAK = ["flight_number", "airline_code", "origin_airport", "destination_airport",
+                   "flight_type", "flight_status", "arrival_delay", "is_delayed",
+                   "delay_category", "time_of_day"]
+
+
 RECENT_FLIGHTS_SQL = FACT_CTE_SQL + f"""
 SELECT {', '.join(LISTING_COLUMNS)} FROM fact
 ORDER BY flight_date DESC NULLS LAST, flight_number ASC NULLS FIRST,
          airline_code ASC NULLS FIRST, origin_airport ASC NULLS FIRST,
-         destination_airport ASC NULLS FIRST
+         destination_airport ASC NULLS FIRST, flight_type ASC NULLS FIRST,
+         flight_status ASC NULLS FIRST, arrival_delay ASC NULLS FIRST,
+         is_delayed ASC NULLS FIRST, delay_category ASC NULLS FIRST, time_of_day ASC NULLS FIRST
 LIMIT 50
 """
 

@@ -405,3 +405,8 @@ def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     run = _train(spark, folder, reuse=True)
     return scoring_plan.score_requests(_requests(spark, folder), run.bundle)
+
+
+def trained_bundle(spark: SparkSession, folder: str) -> training.ModelBundle:
+    """The delay model bundle trained on these tables in this session (trained if needed)."""
+    return _train(spark, folder, reuse=True).bundle
