@@ -577,3 +577,20 @@ def top_routes_by_avg_delay(fact: DataFrame, k: int = 10) -> DataFrame:
 
 
 TOP_ROUTES_BY_AVG_DELAY_SQL = ROUTE_TYPE_STATS_SQL + "LIMIT 10\n"
+
+
+def delay_reason_summary(fact: DataFrame) -> DataFrame:
+    """Flights, delayed flights, mean delay and delay rate per reported delay reason.
+
+    Shows which causes go with the longest delays; most frequent reason first.
+    """
+    out = _warehouse_agg(fact, ["delay_reason"])
+    return out.orderBy(F.col("total_flights").desc(), F.col("delay_reason").asc_nulls_first())
+
+
+DELAY_REASON_SUMMARY_SQL = FACT_CTE_SQL + f"""
+SELECT delay_reason, CAST({_N} AS BIGINT) AS total_flights,
+       CAST({_D} AS BIGINT) AS delayed_flights, {_AVG_EXACT} AS avg_delay_mins,
+       {_RATE_EXACT} AS delay_rate_pct
+FROM fact GROUP BY delay_reason ORDER BY total_flights DESC, delay_reason ASC NULLS FIRST
+"""

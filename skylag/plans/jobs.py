@@ -410,3 +410,7 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
 def trained_bundle(spark: SparkSession, folder: str) -> training.ModelBundle:
     """The delay model bundle trained on these tables in this session (trained if needed)."""
     return _train(spark, folder, reuse=True).bundle
+
+
+def delay_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_reason_summary(fact(spark, folder))
