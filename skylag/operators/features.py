@@ -273,3 +273,42 @@ SELECT airline_encoded, origin_encoded, destination_encoded, route_encoded, is_i
        avg_carrier_delay, CASE WHEN is_delayed THEN 1.0 ELSE 0.0 END AS label
 FROM features
 """
+
+
+def _split_sizes_sql(matrix_sql: str) -> str:
+    """Test and train rows per label by largest remainder (at least two positives)."""
+    return f"""
+m AS ({matrix_sql}),
+c AS (SELECT label, count(*) AS n FROM m GROUP BY label),
+t AS (SELECT sum(n) AS total, (sum(n) + 4) // 5 AS test_n FROM c),
+q AS (SELECT c.label, c.n, (t.test_n * c.n) // t.total AS base,
+             (t.test_n * c.n) % t.total AS rem, t.test_n FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, n DESC, label) AS pos,
+             test_n - sum(base) OVER () AS extra FROM q),
+sizes AS (SELECT label, n, base + CASE WHEN pos <= extra THEN 1 ELSE 0 END AS test FROM r)
+"""
+
+
+def split_counts_sql(features_cte: str) -> str:
+    """Reference SQL (DuckDB) for the split sizes; ``features_cte`` defines ``features``."""
+    return features_cte + ", " + _split_sizes_sql(MATRIX_SELECT_SQL) + """
+SELECT side, label, CAST(count AS BIGINT) AS count FROM (
+  SELECT 'test' AS side, label, test AS count FROM sizes
+  UNION ALL SELECT 'train', label, n - test FROM sizes)
+ORDER BY side, label
+"""
+
+
+def class_weights_sql(features_cte: str) -> str:
+    """Reference SQL (DuckDB) for the class weights of the training split."""
+    return features_cte + ", " + _split_sizes_sql(MATRIX_SELECT_SQL) + """
+, tr AS (SELECT label, n - test AS cnt FROM sizes)
+SELECT label,
+       CASE WHEN label = 1.0 THEN
+            CASE WHEN (SELECT sum(cnt) FROM tr WHERE label = 1.0) > 0
+                 THEN CAST((SELECT sum(cnt) FROM tr WHERE label <> 1.0) AS DOUBLE)
+                      / (SELECT sum(cnt) FROM tr WHERE label = 1.0) ELSE 1.0 END
+            ELSE 1.0 END AS weight,
+       CAST(cnt AS BIGINT) AS count
+FROM tr ORDER BY label
+"""

@@ -133,20 +133,25 @@ def ingest_summary(states: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per snapshot: domestic, international and late-departing states, distinct flights.
 
     Counted before deduplication.  The late-departure flag comes from the
-    latest report of the state's (callsign, UTC day).
+    latest report of the state's (callsign, UTC day).  States are first
+    reduced map-side to one row per (snapshot, callsign, day), so the join
+    with the reports moves counts rather than every state of a busy callsign.
     """
-    typed = states.select(
-        "snapshot_id", "callsign",
-        F.col("callsign").alias("flight_number"),
+    per_flight = states.groupBy(
+        "snapshot_id", F.col("callsign").alias("flight_number"),
         F.to_date("snapshot_ts").alias("flight_date"),
-        fl.classify_flight_type("origin_country", "latitude", "longitude").alias("flight_type"))
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(fl.classify_flight_type("origin_country", "latitude", "longitude")
+                   == "domestic").alias("dom"))
     reports = latest_outcomes(outcomes).select(*KEY, "departure_delay")
-    joined = typed.join(reports, KEY, "left")
+    joined = per_flight.join(reports, KEY, "left")
+    late = F.coalesce(F.col("departure_delay") > 15, F.lit(False))
     return joined.groupBy("snapshot_id").agg(
-        F.count_if(F.col("flight_type") == "domestic").alias("domestic"),
-        F.count_if(F.col("flight_type") == "international").alias("international"),
-        F.count_if(F.col("departure_delay") > 15).alias("delayed_departures"),
-        F.count_distinct("callsign").alias("unique_flights"))
+        F.sum("dom").alias("domestic"),
+        F.sum(F.col("n") - F.col("dom")).alias("international"),
+        F.sum(F.when(late, F.col("n")).otherwise(F.lit(0))).alias("delayed_departures"),
+        F.count(F.lit(1)).alias("unique_flights"))
 
 
 def first_sightings_sql(states_sql: str) -> str:

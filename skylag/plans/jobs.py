@@ -283,7 +283,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- data quality ---------------------------------------------------------------------
 
-# Clock of the stored test tables: the last feed day, end of day, UTC.
+# Default clock of the scheduled jobs: the end of the last day the feed covers, UTC.
 DEFAULT_AS_OF = dt.datetime(2026, 6, 24, 23, 59, 59)
 
 
