@@ -90,15 +90,23 @@ def _attach(df: DataFrame, stats: DataFrame, name: str, code_col: str | None,
 
 def engineer_features(fact: DataFrame, keep: list[str] | None = None,
                       with_route_code: bool = False,
-                      stats: DataFrame | None = None) -> DataFrame:
+                      stats: DataFrame | None = None,
+                      fit_on: DataFrame | None = None,
+                      hour_column: str | None = None) -> DataFrame:
     """The 24 feature columns for every non-cancelled fact row.
 
-    ``departure_hour`` is 0: the stored feature is the hour of a date.  Mean
-    delays include the row itself and are 0 for a NULL key; codes are -1
-    for NULL.  ``keep`` carries extra columns (such as a row ``id``).
+    ``departure_hour`` is 0 by default, as the stored feature has always been
+    (the hour of a date); ``hour_column`` names a column carrying the staged
+    departure hour to use instead.  Mean delays and codes come from the rows
+    themselves, each row included, unless ``fit_on`` gives other fact rows to
+    compute them from (for instance the training rows only, so a test row's
+    own outcome does not leak into its features).  Mean delays are 0 and
+    codes -1 for a NULL or unseen key.  ``keep`` carries extra columns (such
+    as a row ``id``).
     """
     kept = exclude_cancelled(fact)
-    stats = stats if stats is not None else dimension_stats(kept)
+    if stats is None:
+        stats = dimension_stats(kept if fit_on is None else exclude_cancelled(fit_on))
     out = _attach(kept, stats, "route", "route_encoded" if with_route_code else None,
                   "avg_route_delay")
     out = _attach(out, stats, "airline", "airline_encoded", "avg_carrier_delay")
@@ -107,7 +115,7 @@ def engineer_features(fact: DataFrame, keep: list[str] | None = None,
     codes = ["airline_encoded", "origin_encoded", "destination_encoded"] + (
         ["route_encoded"] if with_route_code else [])
     derived = {
-        "departure_hour": F.lit(0).cast("int"),
+        "departure_hour": (F.col(hour_column) if hour_column else F.lit(0)).cast("int"),
         "time_of_day_encoded": fl.time_of_day_code("time_of_day"),
         "is_international": (F.col("flight_type") == "international").cast("int"),
         "avg_route_delay": F.coalesce(F.col("avg_route_delay"), F.lit(0.0)),

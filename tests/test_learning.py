@@ -134,3 +134,25 @@ def test_gate_blocks_small_inputs(spark, tmp_path):
     gate = features.training_gate(_planted(spark, 100)).first()
     assert gate["rows"] == 100 and gate["proceed"]
     assert matrix.where(F.col("label").isNull()).count() == 0
+
+
+def test_features_can_fit_on_other_rows_and_carry_the_hour(spark):
+    import datetime as dt
+    cols = ("flight_date date, flight_number string, airline_code string, "
+            "origin_airport string, destination_airport string, flight_type string, "
+            "departure_delay int, arrival_delay int, delay_category string, is_delayed boolean, "
+            "time_of_day string, day_of_week int, is_weekend boolean, is_monsoon_season boolean, "
+            "route string, flight_status string, staged_hour int")
+    d = dt.date(2026, 6, 1)
+    rows = [(d, "AB1", "AB", "X", "Y", "domestic", 0, 10, "minor", False, "morning", 1, False,
+             True, "X-Y", "active", 7),
+            (d, "AB2", "AB", "X", "Y", "domestic", 0, 30, "moderate", True, "morning", 1, False,
+             True, "X-Y", "active", 8)]
+    fact = spark.createDataFrame(rows, cols)
+    fit = fact.where("flight_number = 'AB1'")
+    out = features.engineer_features(fact, fit_on=fit, hour_column="staged_hour").collect()
+    assert {r["avg_route_delay"] for r in out} == {10.0}
+    assert sorted(r["departure_hour"] for r in out) == [7, 8]
+    default = features.engineer_features(fact).collect()
+    assert {r["avg_route_delay"] for r in default} == {20.0}
+    assert {r["departure_hour"] for r in default} == {0}
