@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions import flight as fl
 from skylag.functions import text as tx
-from skylag.operators.joins import DEFAULT_INLINE_ROWS, collect_bounded
+from skylag.operators.joins import DEFAULT_INLINE_ROWS, bounded_count, collect_bounded, lookup_join
 
 # Code given to a value missing from the fixed serving vocabulary.
 UNSEEN_CODE = 99
@@ -82,6 +82,57 @@ def encode_requests(requests: DataFrame, maps: dict[str, Column],
     return requests.select(*cols, *[encoded[c].alias(c) for c in schemas.MODEL_FEATURES])
 
 
+def encode_requests_by_join(requests: DataFrame, vocabulary: DataFrame,
+                            unseen: int | dict[str, int] = UNSEEN_CODE,
+                            columns: dict[str, str] | None = None,
+                            keep: list[str] | None = None) -> DataFrame:
+    """As ``encode_requests``, for vocabularies too large to inline: one lookup join each.
+
+    Each join broadcasts its vocabulary slice only when the slice is provably
+    small; otherwise it is a shuffle join.
+    """
+    vocab = columns or SERVING_VOCABULARY_COLUMNS
+    cols = keep if keep is not None else ["request_id"]
+    keyed = requests.withColumn("_route", tx.route_key("origin_airport", "destination_airport"))
+    sources = {"airline_encoded": "airline_code", "origin_encoded": "origin_airport",
+               "destination_encoded": "destination_airport", "route_encoded": "_route"}
+    for output, source in sources.items():
+        column = vocab[output]
+        missing = unseen.get(column, 0) if isinstance(unseen, dict) else unseen
+        lookup = (vocabulary.where(F.col("column") == column)
+                  .groupBy(F.col("value").alias(source)).agg(F.min("code").alias(output)))
+        keyed = lookup_join(keyed, lookup, source, "left").withColumn(
+            output, F.coalesce(F.col(output), F.lit(missing)).cast("int"))
+    return _finish_encoding(keyed, cols)
+
+
+def _finish_encoding(keyed: DataFrame, keep: list[str]) -> DataFrame:
+    others = {
+        "is_international": (F.coalesce(F.col("flight_type") == "international",
+                                        F.lit(False))).cast("int"),
+        "departure_hour": F.col("departure_hour").cast("int"),
+        "day_of_week": F.col("day_of_week").cast("int"),
+        "is_weekend": fl.flag("is_weekend"),
+        "is_monsoon_season": fl.flag("is_monsoon_season"),
+        "avg_route_delay": F.col("avg_route_delay").cast("double"),
+        "avg_carrier_delay": F.col("avg_carrier_delay").cast("double"),
+    }
+    return keyed.select(*keep, *[others.get(c, F.col(c)).alias(c)
+                                 for c in schemas.MODEL_FEATURES])
+
+
+def encode_with_vocabulary(requests: DataFrame, vocabulary: DataFrame,
+                           unseen: int | dict[str, int] = UNSEEN_CODE,
+                           columns: dict[str, str] | None = None,
+                           keep: list[str] | None = None,
+                           max_inline_rows: int = DEFAULT_INLINE_ROWS) -> DataFrame:
+    """Encode with map literals when the vocabulary is provably small, else with joins."""
+    if bounded_count(vocabulary, max_inline_rows) <= max_inline_rows:
+        maps = vocabulary_maps(vocabulary, max_inline_rows)
+        return encode_requests(requests, maps, unseen, columns, keep)
+    return encode_requests_by_join(requests, vocabulary, unseen, columns, keep)
+
+
 def responses(scored: DataFrame, probability: str = "probability",
               threshold: float = 0.3) -> DataFrame:
     """Flight label, rounded probability, delay flag and risk band per request."""

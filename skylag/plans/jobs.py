@@ -321,8 +321,8 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
-    maps = scoring.vocabulary_maps(read_table(spark, folder, "vocabulary"))
-    return scoring.encode_requests(requests_src.valid_requests(_requests(spark, folder)), maps)
+    return scoring.encode_with_vocabulary(requests_src.valid_requests(_requests(spark, folder)),
+                                          read_table(spark, folder, "vocabulary"))
 
 
 # -- stored tables: loads, retention, merges, layers ---------------------------------

@@ -97,11 +97,10 @@ class ModelBundle:
 
     def encode(self, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Encode typed requests with this bundle's vocabularies; unseen -> vocabulary size."""
-        maps = scoring.vocabulary_maps(self.vocabularies)
         sizes = {r["column"]: int(r["n"]) for r in
                  self.vocabularies.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return scoring.encode_requests(requests, maps, unseen=sizes,
-                                       columns=BUNDLE_VOCABULARY_COLUMNS, keep=keep)
+        return scoring.encode_with_vocabulary(requests, self.vocabularies, unseen=sizes,
+                                              columns=BUNDLE_VOCABULARY_COLUMNS, keep=keep)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         return positive_probability(self.model, encoded, "probability")

@@ -87,3 +87,15 @@ def test_responses_band_before_rounding(spark):
     assert rows[1]["risk_level"] == "medium" and not rows[2]["is_delayed"]
     assert rows[3]["risk_level"] == "high"
     assert rows[4]["delay_probability"] == 0.3 and rows[4]["risk_level"] == "low"
+
+
+def test_join_encoding_equals_inline_encoding(spark):
+    bodies = [_body(), _body(airline_code="EK", destination_airport="DXB"),
+              _body(airline_code="XX"), _body(destination_airport="JFK")]
+    valid = rq.valid_requests(_requests(spark, bodies))
+    vocab = spark.createDataFrame(VOCAB, "column string, value string, code int")
+    inline = scoring.encode_requests(valid, scoring.vocabulary_maps(vocab))
+    joined = scoring.encode_requests_by_join(valid, vocab)
+    assert sorted(inline.collect()) == sorted(joined.select(*inline.columns).collect())
+    forced = scoring.encode_with_vocabulary(valid, vocab, max_inline_rows=3)
+    assert sorted(forced.select(*inline.columns).collect()) == sorted(inline.collect())
