@@ -175,3 +175,13 @@ def test_first_sighting_and_latest_outcome_tie_breaks(spark):
         "departure_delay int, arrival_delay int, delay_reason string, reported_at timestamp_ntz")
     latest = ingest.latest_outcomes(outcomes).collect()
     assert len(latest) == 1 and latest[0]["destination_airport"] == "Y"
+
+
+def test_grid_search_equals_inline_search(spark, small):
+    from skylag.plans import jobs
+    from skylag.sources.tables import read_table
+    states = jobs.parse_snapshot_states(spark, small)
+    dims = read_table(spark, small, "airports")
+    inline = airports.nearest_airport(states, dims).collect()
+    grid = airports.nearest_airport(states, dims, max_inline_rows=0).collect()
+    assert sorted(inline) == sorted(grid)
