@@ -252,13 +252,16 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prior_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature rows with label ``is_delayed`` and the rule-based prior as score."""
+    """Feature rows (non-cancelled fact rows) with label ``is_delayed`` and the prior as score.
+
+    Only the label and score are needed, so the feature columns themselves
+    (means and codes) are not computed.
+    """
     fk = keyed_fact(spark, folder)
-    scored = prior.delay_prior(fk, _profiles(spark, folder), keep=fk.columns,
-                               hour_col="staged_hour")
-    feats = features.engineer_features(scored, keep=["id", "prior_probability"])
-    return feats.select("id", F.when(F.col("is_delayed"), 1.0).otherwise(0.0).alias("label"),
-                        F.col("prior_probability").alias("score"))
+    scored = prior.delay_prior(features.exclude_cancelled(fk), _profiles(spark, folder),
+                               keep=["id", "is_delayed"], hour_col="staged_hour")
+    return scored.select("id", F.when(F.col("is_delayed"), 1.0).otherwise(0.0).alias("label"),
+                         F.col("prior_probability").alias("score"))
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
