@@ -52,8 +52,13 @@ def airline_from_callsign(callsign: Column | str) -> Column:
 
 
 def _short_decimal(x: Column) -> Column:
-    """Two-decimal rounding printed in its shortest form (``19.1``, ``72.87``)."""
-    return F.bround(x, 2).cast("string")
+    """Two-decimal rounding printed in its shortest form (``19.1``, ``72.87``).
+
+    Rounds ``x * 100`` to the nearest integer (ties to even), which follows the
+    binary value of the double: 74.305 is stored slightly above the half and
+    gives 74.31, 2.675 slightly below and gives 2.67.
+    """
+    return (F.rint(x * 100.0) / 100.0).cast("string")
 
 
 def position_label(latitude: Column | str, longitude: Column | str) -> Column:

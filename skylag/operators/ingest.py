@@ -218,3 +218,36 @@ SELECT snapshot_id,
        CAST(count(DISTINCT callsign) AS BIGINT) AS unique_flights
 FROM j GROUP BY snapshot_id
 """
+
+
+def build_raw_flights_sql(states_sql: str, airports_sql: str, created_at: str) -> str:
+    """Reference SQL (DuckDB) for ``build_raw_flights``; ``airports_sql`` is nearest-airport SQL."""
+    return f"""
+WITH s AS ({states_sql}),
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY callsign, CAST(snapshot_ts AS DATE)
+                                 ORDER BY snapshot_ts, snapshot_id, seq) AS r FROM s)
+  WHERE r = 1),
+near AS ({airports_sql}),
+o AS ({LATEST_OUTCOMES_SQL})
+SELECT CAST(f.snapshot_ts AS DATE) AS flight_date, f.callsign AS flight_number,
+       CASE WHEN length(f.callsign) >= 2 THEN substr(f.callsign, 1, 2) ELSE 'XX' END
+         AS airline_code,
+       f.origin_country AS airline_name, n.origin_airport, f.origin_country AS origin_city,
+       f.origin_country, o.destination_airport,
+       CAST(round_even(f.latitude * 100, 0) / 100 AS VARCHAR) || ',' ||
+         CAST(round_even(f.longitude * 100, 0) / 100 AS VARCHAR) AS destination_city,
+       'Unknown' AS destination_country, n.flight_type,
+       strftime(f.snapshot_ts, '%H:%M:%S') AS scheduled_departure,
+       strftime(f.snapshot_ts, '%H:%M:%S') AS actual_departure,
+       CAST(NULL AS VARCHAR) AS scheduled_arrival, CAST(NULL AS VARCHAR) AS actual_arrival,
+       o.departure_delay, o.arrival_delay, o.delay_reason,
+       CASE WHEN coalesce(f.on_ground, false) THEN 'on_ground'
+            WHEN coalesce(f.velocity > 50, false) THEN 'active' ELSE 'unknown' END
+         AS flight_status,
+       TIMESTAMP '{created_at}' AS created_at
+FROM first f
+JOIN near n ON n.snapshot_id = f.snapshot_id AND n.seq = f.seq
+LEFT JOIN o ON o.flight_number = f.callsign AND o.flight_date = CAST(f.snapshot_ts AS DATE)
+"""

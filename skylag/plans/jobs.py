@@ -188,8 +188,10 @@ def new_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of the first sightings, stamped with the scheduled load time."""
     return ingest.build_raw_flights(_states(spark, folder), read_table(spark, folder, "airports"),
-                                    read_table(spark, folder, "outcomes"))
+                                    read_table(spark, folder, "outcomes"),
+                                    created_at=DEFAULT_AS_OF)
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
