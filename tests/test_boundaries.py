@@ -185,3 +185,38 @@ def test_grid_search_equals_inline_search(spark, small):
     inline = airports.nearest_airport(states, dims).collect()
     grid = airports.nearest_airport(states, dims, max_inline_rows=0).collect()
     assert sorted(inline) == sorted(grid)
+
+
+def test_single_checks_agree_with_the_health_report(spark, small):
+    from skylag.operators import features as feat
+    from skylag.operators import quality
+    from skylag.operators import warehouse as wh
+    from skylag.sources.tables import read_table
+    as_of = dt.datetime(2026, 6, 24, 23, 59, 59)
+    raw = read_table(spark, small, "raw_flights")
+    fact = wh.fact_from_raw(raw)
+    features = feat.stored_features(feat.engineer_features(fact))
+    report = {(r["check"], r["column"]): (r["observed"], r["passed"])
+              for r in quality.health_report(raw, fact, features, as_of).collect()}
+    singles = [quality.check_loaded_today(raw, as_of), quality.check_last_24h(raw, as_of),
+               quality.check_critical_nulls(raw), quality.check_delay_rate(fact),
+               quality.check_freshness(fact, as_of), quality.check_retention_span(raw),
+               quality.check_features_present(features)]
+    got = {}
+    for df in singles:
+        got.update({(r["check"], r["column"]): (r["observed"], r["passed"]) for r in df.collect()})
+    assert got == report
+
+
+def test_last_24h_and_gate_at_exactly_one_hundred(spark):
+    from skylag.operators import features as feat
+    from skylag.operators import quality
+    as_of = dt.datetime(2026, 6, 24, 23, 59, 59)
+    rows = [(dt.date(2026, 6, 24), as_of - dt.timedelta(hours=1))] * 100
+    raw = spark.createDataFrame(rows, "flight_date date, created_at timestamp_ntz")
+    assert quality.check_last_24h(raw, as_of).first()["passed"] is False
+    assert feat.training_gate(raw).first()["proceed"] is True
+    empty = raw.limit(0)
+    assert quality.check_freshness(empty, as_of).first()["observed"] == 999.0
+    assert quality.check_delay_rate(empty.withColumn("is_delayed", F.lit(True))).first()[
+        "passed"] is False
