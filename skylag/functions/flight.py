@@ -134,3 +134,12 @@ def risk_message(p: Column | str) -> Column:
     col = _col(p)
     (low_cut, _, low), (mid_cut, _, mid), (_, _, high) = RISK_BANDS
     return F.when(col < low_cut, low).when(col < mid_cut, mid).otherwise(high)
+
+
+def rounded_probability(p: Column | str) -> Column:
+    """A probability shown to four places, rounding ``p * 10000`` half to even.
+
+    This follows the binary value of the double (0.12345 is stored slightly
+    below the half and shows as 0.1234).
+    """
+    return F.rint(_col(p) * 10000.0) / 10000.0

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions import flight as fl
+from skylag.functions.flight import rounded_probability
 from skylag.operators.joins import lookup_join
 
 # Chance of delay for a carrier without a profile.
@@ -49,7 +50,7 @@ def risk_bands(scored: DataFrame, score: str = "prior_probability", threshold: f
     p = F.col(score)
     return scored.select(
         *(keep or ["id"]),
-        F.round(p, 4).alias("delay_probability"),
+        rounded_probability(p).alias("delay_probability"),
         (p >= F.lit(threshold)).alias("is_delayed"),
         fl.risk_level(p).alias("risk_level"),
         fl.risk_message(p).alias("message"))
@@ -74,8 +75,7 @@ FROM stg s LEFT JOIN carrier_profiles c ON c.airline_code = s.airline_code
 def prior_risk_bands_sql(stage_sql: str) -> str:
     return f"""
 WITH p AS ({delay_prior_sql(stage_sql)})
-SELECT id, CAST(round(CAST(prior_probability AS DECIMAL(38, 18)), 4) AS DOUBLE)
-         AS delay_probability,
+SELECT id, round_even(prior_probability * 10000, 0) / 10000 AS delay_probability,
        prior_probability >= 0.3 AS is_delayed,
        CASE WHEN prior_probability < 0.3 THEN 'low' WHEN prior_probability < 0.6 THEN 'medium'
             ELSE 'high' END AS risk_level,

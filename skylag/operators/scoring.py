@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.functions import flight as fl
+from skylag.functions.flight import rounded_probability
 from skylag.functions import text as tx
 from skylag.operators.joins import DEFAULT_INLINE_ROWS, bounded_count, collect_bounded, lookup_join
 
@@ -140,7 +141,7 @@ def responses(scored: DataFrame, probability: str = "probability",
     flight = F.concat(F.col("airline_code"), F.lit(" "), F.col("origin_airport"), F.lit("-"),
                       F.col("destination_airport"))
     return scored.select(
-        "request_id", flight.alias("flight"), F.round(p, 4).alias("delay_probability"),
+        "request_id", flight.alias("flight"), rounded_probability(p).alias("delay_probability"),
         (p >= F.lit(threshold)).alias("is_delayed"), fl.risk_level(p).alias("risk_level"),
         fl.risk_message(p).alias("message"))
 
