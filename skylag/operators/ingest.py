@@ -87,15 +87,6 @@ def new_flights(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.join(stored_keys, KEY, "left_anti")
 
 
-RAW_BUILD_COLUMNS = [
-    "flight_date", "flight_number", "airline_code", "airline_name", "origin_airport",
-    "origin_city", "origin_country", "destination_airport", "destination_city",
-    "destination_country", "flight_type", "scheduled_departure", "actual_departure",
-    "scheduled_arrival", "actual_arrival", "departure_delay", "arrival_delay", "delay_reason",
-    "flight_status", "created_at",
-]
-
-
 def build_raw_flights(states: DataFrame, airports: DataFrame, outcomes: DataFrame,
                       created_at=None) -> DataFrame:
     """The full raw record for each first sighting.

@@ -66,11 +66,6 @@ SNAPSHOT_BODY = T.StructType([
     T.StructField("states", T.ArrayType(T.ArrayType(_S, True), True), True),
 ])
 
-# Staging adds two derived columns before created_at.
-STAGE_COLUMNS = [f.name for f in RAW_FLIGHTS.fields if f.name != "created_at"] + [
-    "departure_hour", "route", "created_at",
-]
-
 FACT_COLUMNS = [
     "flight_date", "flight_number", "airline_code", "airline_name", "origin_airport",
     "origin_country", "destination_airport", "destination_country", "flight_type",

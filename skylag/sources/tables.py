@@ -35,7 +35,3 @@ def read_table(spark: SparkSession, folder: str, name: str,
         df = df.select(*columns)
     return df
 
-
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a stored table at an explicit path with the declared schema of ``name``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
