@@ -70,3 +70,24 @@ def test_stream_ingest_equals_batch_ingest(spark, small, tmp_path):
     b = {tuple(r) for r in batch_store.read().select(*key).collect()}
     assert a == b
     assert streamed_store.read().count() == batch_store.read().count()
+
+
+def test_stream_scores_equal_batch_scores(spark, small, tmp_path):
+    from skylag.operators import features
+    from skylag.plans import jobs, training
+    from skylag.plans.scoring_plan import score_requests
+    matrix = jobs.keyed_matrix(spark, small)
+    vocab = features.category_codes(jobs.fact(spark, small))
+    run = training.retrain_delay_model(matrix, vocab, str(tmp_path / "bundle"),
+                                       str(tmp_path / "log"), training.TrainingParams(max_iter=5))
+    requests = read_table(spark, small, "predict_requests").withColumn(
+        "_day", F.to_date("received_at"))
+    landing = str(tmp_path / "requests")
+    _land(requests, "_day", landing)
+    out, ckpt = str(tmp_path / "responses"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        streams.stream_score_requests(spark, landing, run.bundle, out, ckpt)
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    batch = sorted(tuple(r) for r in score_requests(
+        read_table(spark, small, "predict_requests"), run.bundle).collect())
+    assert streamed == batch and len(batch) > 0
