@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.functions import flight as fl
 from skylag.operators.joins import lookup_join
-from skylag.operators.ranking import dense_codes, hash_rank
+from skylag.operators.ranking import dense_codes, first_by_hash
 from skylag.session import cut_lineage
 
 # Vocabulary name -> feature column it codes.
@@ -173,24 +173,25 @@ def stratified_split(matrix: DataFrame, row_key: str = "id", test_share: float =
 
     Each class contributes its largest-remainder quota of test rows.  Within
     a class rows are ordered by a seeded hash of ``row_key`` and the first
-    quota go to test; the rank comes from hash buckets, not a per-class
-    window, so a dominant class still spreads over all tasks.
+    quota go to test.  The ranking uses hash buckets with broadcast offsets,
+    so only one boundary bucket per class is ever shuffled, however large or
+    lopsided the classes are.
     """
     counts = {float(r["label"]): int(r["count"])
               for r in matrix.groupBy("label").count().collect()}
     quotas = test_quotas(counts, test_share)
     hashed = matrix.withColumn("_h", F.xxhash64(F.lit(seed), F.col(row_key)))
     if isinstance(quotas, dict):
-        ranked = hash_rank(hashed, ["label"], "_h", row_key, "_rank")
-        limit = F.lit(0)
+        grouped = hashed.withColumn("_grp", F.col("label"))
+        quota = F.lit(0)
         for lab, q in quotas.items():
-            limit = F.when(F.col("label") == F.lit(lab), F.lit(q)).otherwise(limit)
+            quota = F.when(F.col("_grp") == F.lit(lab), F.lit(q)).otherwise(quota)
     else:
-        ranked = hash_rank(hashed.withColumn("_all", F.lit(0)), ["_all"], "_h", row_key,
-                           "_rank").drop("_all")
-        limit = F.lit(quotas)
-    side = F.when(F.col("_rank") <= limit, "test").otherwise("train")
-    return ranked.withColumn("side", side).drop("_h", "_rank")
+        grouped = hashed.withColumn("_grp", F.lit(0.0))
+        quota = F.lit(quotas)
+    flagged = first_by_hash(grouped, "_grp", quota, "_h", row_key, "_test")
+    side = F.when(F.col("_test"), "test").otherwise("train")
+    return flagged.withColumn("side", side).drop("_h", "_grp", "_test")
 
 
 def split_counts(split: DataFrame) -> DataFrame:
