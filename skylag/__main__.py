@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="write the result here instead")
     parser.add_argument("--format", default="parquet", help="output format for --out")
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
