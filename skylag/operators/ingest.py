@@ -102,7 +102,8 @@ def build_raw_flights(states: DataFrame, airports: DataFrame, outcomes: DataFram
         keep=first.columns + ["flight_type", "origin_airport"])
     with_outcome = attach_outcomes(enriched, outcomes)
     clock = F.date_format("snapshot_ts", "HH:mm:ss")
-    load_time = (F.lit(created_at).cast("timestamp_ntz") if created_at is not None
+    load_time = (F.lit(created_at.isoformat(sep=" ")).cast("timestamp_ntz")
+                 if created_at is not None
                  else F.localtimestamp())
     return with_outcome.select(
         "flight_date", "flight_number", "airline_code",
