@@ -7,7 +7,9 @@ so every step is safe to repeat: new rows are first written to a staging
 folder and then appended from it, and a partition is replaced only from
 materialised data, never from a plan that still reads it.
 
-A store only ever deletes files under the root it created itself.
+Jobs only ever replace or delete files under locations this run created
+(see ``skylag.session.claim_output``); data written by anyone else is left
+alone.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from skylag import schemas
 from skylag.operators import features as feat
 from skylag.operators import ingest, quality, reports
 from skylag.operators import warehouse as wh
-from skylag.session import work_folder
+from skylag.session import claim_output, owns, work_folder
 from skylag.sources import snapshots as snap
 
 RETENTION_DAYS = 60
@@ -92,6 +94,7 @@ class RawFlightStore:
     def expire(self, as_of: dt.datetime, days: int = RETENTION_DAYS) -> int:
         """Drop whole date partitions older than ``as_of`` minus ``days``; returns how many."""
         cutoff = retention_cutoff(as_of, days)
+        self._require_owned()
         fs, path = _fs(self.spark, self.table)
         dropped = 0
         for day in self.partition_dates():
@@ -102,11 +105,16 @@ class RawFlightStore:
                 dropped += 1
         return dropped
 
+    def _require_owned(self) -> None:
+        if not owns(self.root):
+            raise PermissionError(f"{self.root} was not created by this run; not deleting from it")
+
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the date partitions present in ``rows`` (already materialised)."""
+        self._require_owned()
         out = layout_by_date(rows.select(*schemas.RAW_FLIGHTS.fieldNames()),
                              _files_per_write(self.spark))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -242,7 +250,7 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = No
     Every layer is rebuilt from the whole raw table and overwritten, never
     appended, so a rerun on the same input gives identical tables.
     """
-    wh_root = root or work_folder(spark, "warehouse")
+    wh_root = claim_output(spark, root) if root else work_folder(spark, "warehouse")
     stg = wh.stage_flights(raw)
     stg.createOrReplaceTempView("stg_flights")
     fact = wh.fact_flights(stg)
@@ -271,6 +279,7 @@ def write_clustered(fact: DataFrame, path: str, partitions: int | None = None) -
     large without sending a heavy date to a single task.
     """
     spark = fact.sparkSession
+    claim_output(spark, path)
     n = partitions or _files_per_write(spark)
     laid = fact.repartitionByRange(n, PARTITION_COLUMN, *CLUSTER_COLUMNS) \
         .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
@@ -301,6 +310,7 @@ def write_features(features: DataFrame, path: str, strict: bool = False) -> Feat
     """
     rows = feat.stored_features(features)
     spark = rows.sparkSession
+    claim_output(spark, path)
     staged = _stage(spark, rows, "features-batch")
     n = staged.count()
     if n == 0:

@@ -24,7 +24,7 @@ from skylag import schemas
 from skylag.operators import evaluation
 from skylag.operators import features as feat
 from skylag.operators import scoring
-from skylag.session import ensure_checkpoint_dir
+from skylag.session import claim_output, ensure_checkpoint_dir
 
 
 @dataclass
@@ -79,6 +79,7 @@ class ModelBundle:
 
     def save(self, path: str) -> None:
         spark = self.vocabularies.sparkSession
+        claim_output(spark, path)
         self.model.write().overwrite().save(f"{path}/model")
         self.vocabularies.write.mode("overwrite").parquet(f"{path}/vocabulary")
         meta = dict(self.metadata, threshold=self.threshold, feature_columns=self.feature_columns)

@@ -58,6 +58,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Output locations this process created; only these may be replaced or deleted.
+_OWNED: set[str] = set()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def _key(path: str) -> str:
+    return path.rstrip("/").removeprefix("file:")
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Allow ``path`` to be overwritten only if this run created it.
+
+    A new location is claimed; one that already holds data written by
+    someone else is refused, so jobs never delete data they did not make.
+    """
+    key = _key(path)
+    if key in _OWNED or any(key.startswith(owned + "/") for owned in _OWNED):
+        return path
+    if _exists(spark, path):
+        raise FileExistsError(f"{path} holds data this run did not write; choose a new path")
+    _OWNED.add(key)
+    return path
+
+
+def owns(path: str) -> bool:
+    key = _key(path)
+    return key in _OWNED or any(key.startswith(owned + "/") for owned in _OWNED)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables a job writes, under the shared work root.
 
@@ -66,6 +101,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get("skylag.work.dir", None) or ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _OWNED.add(_key(path))
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif "://" not in path:

@@ -30,6 +30,7 @@ from skylag.operators import warehouse as wh
 from skylag.plans import storage
 from skylag.plans.scoring_plan import score_requests
 from skylag.plans.training import ModelBundle
+from skylag.session import claim_output
 from skylag.sources import snapshots as snap
 
 DEDUP_DELAY = "2 days"
@@ -105,6 +106,8 @@ def stream_airline_performance(spark: SparkSession, landing: str, output: str,
         F.sum(F.col("arrival_delay").cast("long")).alias("delay_sum"),
         F.count("arrival_delay").alias("delay_n"))
 
+    claim_output(spark, output)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish_airline_report(batch).coalesce(1).write.mode("overwrite").parquet(output)
 

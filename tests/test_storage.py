@@ -104,3 +104,20 @@ def test_empty_features_keep_the_old_table(spark, small, tmp_path):
 def test_store_schema_is_the_declared_one(spark, small):
     store = storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights"))
     assert store.read().schema == schemas.RAW_FLIGHTS
+
+
+def test_jobs_never_replace_data_they_did_not_write(spark, small, tmp_path):
+    import pytest
+    from skylag.session import claim_output
+    foreign = tmp_path / "foreign"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("someone else's file")
+    with pytest.raises(FileExistsError):
+        claim_output(spark, str(foreign))
+    with pytest.raises(FileExistsError):
+        storage.write_features(feat.engineer_features(
+            wh.fact_from_raw(read_table(spark, small, "raw_flights"))), str(foreign))
+    assert (foreign / "keep.txt").read_text() == "someone else's file"
+    stranger = storage.RawFlightStore(spark, str(foreign))
+    with pytest.raises(PermissionError):
+        stranger.expire(AS_OF)
