@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from skylag.plans import jobs
-from skylag.session import build_session
+from skylag.session import build_session, claim_output
 
 
 def job_names() -> list[str]:
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
+        # A new location, or one this run created: never someone else's data.
+        claim_output(spark, args.out)
         result.write.mode("overwrite").format(args.format).save(args.out)
     elif args.show:
         result.show(args.show, truncate=False)
