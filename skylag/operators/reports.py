@@ -594,3 +594,21 @@ SELECT delay_reason, CAST({_N} AS BIGINT) AS total_flights,
        {_RATE_EXACT} AS delay_rate_pct
 FROM fact GROUP BY delay_reason ORDER BY total_flights DESC, delay_reason ASC NULLS FIRST
 """
+
+
+def airport_daily_delay_rate(fact: DataFrame) -> DataFrame:
+    """Departures, delayed departures and delay rate per origin airport and flight date.
+
+    Tracks each airport's punctuality over time; ordered by airport, then date.
+    """
+    out = _warehouse_agg(fact.withColumnRenamed("origin_airport", "airport"),
+                         ["airport", "flight_date"], avg=None)
+    return out.orderBy(F.col("airport").asc_nulls_first(), "flight_date")
+
+
+AIRPORT_DAILY_DELAY_RATE_SQL = FACT_CTE_SQL + f"""
+SELECT origin_airport AS airport, flight_date, CAST({_N} AS BIGINT) AS total_flights,
+       CAST({_D} AS BIGINT) AS delayed_flights, {_RATE_EXACT} AS delay_rate_pct
+FROM fact GROUP BY origin_airport, flight_date
+ORDER BY airport ASC NULLS FIRST, flight_date
+"""

@@ -419,3 +419,7 @@ def trained_bundle(spark: SparkSession, folder: str) -> training.ModelBundle:
 
 def delay_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delay_reason_summary(fact(spark, folder))
+
+
+def airport_daily_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.airport_daily_delay_rate(fact(spark, folder))
