@@ -67,6 +67,20 @@ class RawFlightStore:
         store._write(rows, "overwrite")
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "RawFlightStore":
+        """An existing store written by an earlier run: readable and appendable.
+
+        Its files are not this run's, so it is never pruned in place; use
+        ``retained_copy`` to apply retention into a new store.
+        """
+        return cls(spark, root)
+
+    def retained_copy(self, as_of: dt.datetime, days: int = RETENTION_DAYS
+                      ) -> "RawFlightStore":
+        """A new store holding the rows that survive retention (partition-pruned read)."""
+        return RawFlightStore.create(self.spark, apply_retention(self.read(), as_of, days))
+
     @property
     def table(self) -> str:
         return f"{self.root}/raw_flights"

@@ -121,3 +121,14 @@ def test_jobs_never_replace_data_they_did_not_write(spark, small, tmp_path):
     stranger = storage.RawFlightStore(spark, str(foreign))
     with pytest.raises(PermissionError):
         stranger.expire(AS_OF)
+
+
+def test_an_earlier_runs_store_is_pruned_into_a_new_copy(spark, small, tmp_path):
+    raw = read_table(spark, small, "raw_flights")
+    earlier = str(tmp_path / "earlier")
+    raw.write.partitionBy("flight_date").parquet(f"{earlier}/raw_flights")
+    store = storage.RawFlightStore.open(spark, earlier)
+    assert store.read().count() == raw.count()
+    kept = store.retained_copy(AS_OF)
+    assert min(kept.partition_dates()) >= dt.date(2026, 4, 25)
+    assert store.read().count() == raw.count()
