@@ -1,0 +1 @@
+"""Column expressions shared by the operators: text, flight and ratio helpers."""

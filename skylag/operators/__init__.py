@@ -1,0 +1 @@
+"""DataFrame operators: warehouse layers, reports, ingest enrichment, features, metrics, checks."""

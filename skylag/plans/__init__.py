@@ -1,0 +1 @@
+"""Jobs over stored tables: the raw flight store, warehouse, features, model and scoring."""

@@ -1,0 +1 @@
+"""Readers with declared schemas: stored tables, snapshot payloads, scoring requests."""

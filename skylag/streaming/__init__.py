@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, dedup, running carrier report and scoring."""
