@@ -220,3 +220,17 @@ def test_last_24h_and_gate_at_exactly_one_hundred(spark):
     assert quality.check_freshness(empty, as_of).first()["observed"] == 999.0
     assert quality.check_delay_rate(empty.withColumn("is_delayed", F.lit(True))).first()[
         "passed"] is False
+
+
+def test_not_null_and_accepted_values_checks(spark):
+    from skylag.operators import quality
+    df = spark.createDataFrame(
+        [("domestic", "active"), ("international", None), ("charter", "Landed"),
+         (None, "diverted"), ("charter", "active")], "flight_type string, flight_status string")
+    nulls = {r["column"]: (r["observed"], r["passed"])
+             for r in quality.check_not_null(df, "stg_flights", ["flight_type", "flight_status"])
+             .collect()}
+    assert nulls == {"flight_type": (1, False), "flight_status": (1, False)}
+    bad = {r["value"]: r["count"] for r in quality.check_accepted_values(
+        df, "stg_flights", "flight_type", fl.ACCEPTED_FLIGHT_TYPES).collect()}
+    assert bad == {"charter": 2}
