@@ -121,7 +121,9 @@ class RawFlightStore:
 
     def _require_owned(self) -> None:
         if not owns(self.root):
-            raise PermissionError(f"{self.root} was not created by this run; not deleting from it")
+            raise PermissionError(
+                f"{self.root} was not created by this run; not rewriting it in place "
+                "(make a copy with retained_copy first)")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -214,6 +216,7 @@ def merge_late_outcomes(store: RawFlightStore, outcomes: DataFrame) -> MergeRepo
     compared as values); only the dates holding such rows are rewritten.
     """
     spark = store.spark
+    store._require_owned()
     latest = ingest.latest_outcomes(outcomes).withColumn("_reported", F.lit(True))
     bounds = ingest.batch_date_range(latest)
     if bounds is None:
