@@ -10,9 +10,14 @@ from __future__ import annotations
 import os
 import struct
 
+import numpy as np
+
 #: Words a worker process remembers before it starts anew.
 CACHED_WORDS = 1_000_000
 
+#: A character that is a token of its own between pieces encoded in one call.
+MARK = "\x01"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -30,7 +35,8 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.words: dict[str, bytes | None] = {}
-        self.line_break = self._encode(["\n"])[0]
+        self.line_break = self._encode("\n")
+        self.mark = np.frombuffer(self._encode(" " + MARK), "<u4")
 
     @classmethod
     def load(cls, path: str) -> TokenEncoder:
@@ -39,9 +45,9 @@ class TokenEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding.ids)}I", *encoding.ids) for encoding in found]
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null counts as empty."""
@@ -59,13 +65,16 @@ class TokenEncoder:
         try:
             return b"".join(map(words.__getitem__, pieces))[len(self.line_break):]
         except TypeError:
-            return self._encode([text])[0]
+            return self._encode(text)
 
     def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces; None where white space meets white space."""
+        """Remember the ids of pieces; None where white space meets white space (or a mark)."""
         self.words.update(dict.fromkeys(pieces))
-        spaced = [p for p in pieces if p and p.strip() == p]
-        starts = [p for p in pieces if p[:1] == "\n" and p[1:] and p[1:].strip() == p[1:]]
-        ids = self._encode([" " + p for p in spaced] + [p[1:] for p in starts])
-        self.words.update(zip(spaced, ids))
-        self.words.update((p, self.line_break + i) for p, i in zip(starts, ids[len(spaced):]))
+        known = [p for p in pieces if p and p.strip() == p.removeprefix("\n") != "" and MARK not in p]
+        joined = "".join([f"{p if p[0] == '\n' else ' ' + p} {MARK}" for p in known])
+        ids = self._encode(joined)
+        ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[-1]) + 1
+        start = 0
+        for piece, end in zip(known, (4 * ends).tolist()):
+            self.words[piece] = ids[start:end - self.mark.nbytes]
+            start = end
