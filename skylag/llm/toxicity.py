@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skylag.llm.words import plain_words, word_hashes
 
 #: Labelled documents of either class used to fit the model.
-LABELLED_SAMPLE = 5000
+LABELLED_SAMPLE = 1500
 GRADES = 3
 MAX_TERMS = 5000
 #: Standard errors by which a word's rate must differ between the classes.
@@ -43,29 +43,28 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_cumulative_link(features: np.ndarray, grades: np.ndarray, levels: int,
-                        ridge: float = 1e-5, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds that maximise the ordinal likelihood."""
-    n, width = features.shape
+def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int,
+                        levels: int, ridge: float = 1e-5, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds that maximise the ordinal likelihood.
+
+    Feature ``columns[i]`` is present in document ``rows[i]``; all others are absent.
+    """
+    n, each = len(grades), np.arange(len(grades))
     # The first threshold, the logarithms of the gaps to the next ones, the weights.
     params = np.concatenate(([1.0], np.zeros(levels - 1), np.zeros(width)))
     mean, square = np.zeros_like(params), np.zeros_like(params)
-    rows = np.arange(n)
     for step in range(1, steps + 1):
         gaps, weights = np.exp(params[1:levels]), params[levels:]
         thresholds = np.cumsum(np.concatenate((params[:1], gaps)))
-        reach = _logistic((features @ weights)[:, None] - thresholds)
-        bounds = np.column_stack((np.ones(n), reach, np.zeros(n)))
+        sums = np.bincount(rows, weights[columns], n)
+        bounds = np.column_stack((np.ones(n), _logistic(sums[:, None] - thresholds), np.zeros(n)))
         slopes = bounds * (1 - bounds)
-        chance = np.maximum(bounds[rows, grades] - bounds[rows, grades + 1], 1e-12)
-        lower, upper = slopes[rows, grades] / chance, slopes[rows, grades + 1] / chance
-        pull = np.zeros((n, levels + 2))
-        pull[rows, grades] += lower
-        pull[rows, grades + 1] -= upper
-        by_threshold = pull[:, 1:levels + 1].sum(axis=0) / n
+        chance = np.maximum(bounds[each, grades] - bounds[each, grades + 1], 1e-12)
+        lower, upper = slopes[each, grades] / chance, slopes[each, grades + 1] / chance
+        by_threshold = (np.bincount(grades, lower, levels + 1)[1:] - np.bincount(grades, upper, levels + 1)[:-1]) / n
         later = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate((later[:1], later[1:] * gaps,
-                                   ridge * weights - features.T @ (lower - upper) / n))
+        pull = np.bincount(columns, (lower - upper)[rows], width) / n
+        gradient = np.concatenate((later[:1], later[1:] * gaps, ridge * weights - pull))
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         params -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -126,11 +125,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     place = np.full(len(terms), -1)
     place[kept] = np.arange(len(kept))
     used = place[column] >= 0
-    features = np.zeros((len(words), len(kept)), np.float32)
-    features[owner[used], place[column[used]]] = 1
-    markers = features[:, deviation[kept] > 0].sum(axis=1).astype(int)
+    present, columns = owner[used], place[column[used]]
+    markers = np.bincount(present, (deviation[kept] > 0)[columns], len(words)).astype(int)
     grades = np.where(toxic, np.clip(markers, 1, GRADES), 0)
-    weights, thresholds = fit_cumulative_link(features, grades, GRADES)
+    weights, thresholds = fit_cumulative_link(present, columns, grades, len(kept), GRADES)
     return SeverityModel(dict(zip(terms[kept].tolist(), weights.tolist())), thresholds)
 
 
