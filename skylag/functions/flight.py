@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A wall-clock time H:MM:SS or HH:MM:SS with hour 0-23.
-VALID_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+VALID_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Arrival delay above this many minutes makes a flight "delayed".
 DELAY_THRESHOLD_MINUTES = 15

@@ -48,7 +48,7 @@ def stage_flights(raw: DataFrame) -> DataFrame:
         F.col("actual_arrival"),
         F.coalesce(F.col("departure_delay"), F.lit(0)).alias("departure_delay"),
         F.coalesce(F.col("arrival_delay"), F.lit(0)).alias("arrival_delay"),
-        F.coalesce(F.col("delay_reason"), F.lit("unknown")).alias("delay_reason"),
+        F.coalesce(tx.trim_spaces("delay_reason"), F.lit("unknown")).alias("delay_reason"),
         F.lower(tx.trim_spaces("flight_status")).alias("flight_status"),
         fl.departure_hour("scheduled_departure").alias("departure_hour"),
         tx.route_key(origin, destination).alias("route"),

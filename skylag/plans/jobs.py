@@ -375,7 +375,7 @@ def cluster_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_folder(spark, 'features')}/features"
     storage.write_features(features.engineer_features(fact(spark, folder)), path)
-    return spark.read.parquet(path).select(*features.STORED_FEATURE_COLUMNS)
+    return storage.read_features(spark, path).select(*features.STORED_FEATURE_COLUMNS)
 
 
 # -- delay model: train, save, reload, score ---------------------------------------------
@@ -391,14 +391,15 @@ def _train(spark: SparkSession, folder: str, reuse: bool) -> training.TrainingRu
     vocab = features.category_codes(fact(spark, folder))
     root = work_folder(spark, "delay-model")
     run = training.retrain_delay_model(matrix, vocab, f"{root}/bundle", f"{root}/run_log")
-    if run is None:
-        raise RuntimeError("not enough feature rows to train the delay model")
-    _TRAINED[folder] = run
+    if run is not None:
+        _TRAINED[folder] = run
     return run
 
 
 def retrain_delay_model(spark: SparkSession, folder: str) -> DataFrame:
-    return _train(spark, folder, reuse=False).metrics
+    """Metrics of the new model; no row when there are too few features to train one."""
+    run = _train(spark, folder, reuse=False)
+    return spark.createDataFrame([], training.METRICS_SCHEMA) if run is None else run.metrics
 
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

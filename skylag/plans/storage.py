@@ -1,15 +1,11 @@
 """Stored tables: the raw flight store, warehouse layers, clustered fact, features.
 
-The raw store is Parquet partitioned by ``flight_date``.  Retention drops whole
-expired date folders; loads append only new keys; late outcome reports
-rewrite only the date partitions that change.  Parquet has no transactions,
-so every step is safe to repeat: new rows are first written to a staging
-folder and then appended from it, and a partition is replaced only from
-materialised data, never from a plan that still reads it.
-
-Jobs only ever replace or delete files under locations this run created
-(see ``skylag.session.claim_output``); data written by anyone else is left
-alone.
+The raw store is Parquet partitioned by ``flight_date``.  Every load is a
+revision of its own that counts once it is complete: it adds rows, or replaces
+the dates it holds.  Retention moves the first date that readers see.  So any
+later process can load into, prune and correct the store, and none of them
+deletes a file; superseded revisions may be removed by the storage's own
+lifecycle rules.  Other layers are replaced as whole versions.
 """
 
 from __future__ import annotations
@@ -24,117 +20,100 @@ from skylag import schemas
 from skylag.operators import features as feat
 from skylag.operators import ingest, quality, reports
 from skylag.operators import warehouse as wh
-from skylag.session import claim_output, owns, work_folder
+from skylag.plans.versions import children, hadoop_path, latest_version, next_version, publish
+from skylag.session import claim_output, work_folder
 from skylag.sources import snapshots as snap
 
 RETENTION_DAYS = 60
 PARTITION_COLUMN = "flight_date"
 
 
-def _files_per_write(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def layout_by_date(df: DataFrame, *sort_cols: str) -> DataFrame:
+    """Deal rows by date into tasks of even size, so small dates get one file each.
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def layout_by_date(df: DataFrame, partitions: int, *sort_cols: str) -> DataFrame:
-    """Range-partition by date (then ``sort_cols``) so each task writes few, large files.
-
-    Range partitioning on the date plus a finer key splits a heavy date over
-    several tasks instead of sending it whole to one.
+    Adaptive execution splits heavy dates and joins light ones by their bytes,
+    whatever the number of shuffle partitions.
     """
-    keys = [PARTITION_COLUMN, *sort_cols] if sort_cols else [PARTITION_COLUMN, "flight_number"]
-    return df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    keys = [PARTITION_COLUMN, *(sort_cols or ("flight_number",))]
+    return df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(*keys)
 
 
 @dataclass
 class RawFlightStore:
-    """A raw flight table partitioned by ``flight_date`` under a root this run created."""
+    """A raw flight table under ``root``, partitioned by revision and ``flight_date``."""
 
     spark: SparkSession
     root: str
 
     @classmethod
-    def create(cls, spark: SparkSession, rows: DataFrame, purpose: str = "raw-flights"
-               ) -> "RawFlightStore":
-        """Write ``rows`` as a new store in a fresh work folder."""
-        store = cls(spark, work_folder(spark, purpose))
-        store._write(rows, "overwrite")
+    def create(cls, spark: SparkSession, rows: DataFrame, purpose: str = "raw-flights",
+               root: str | None = None) -> "RawFlightStore":
+        """Write ``rows`` as a new store, in a fresh work folder unless ``root`` is given."""
+        store = cls(spark, claim_output(spark, root) if root else work_folder(spark, purpose))
+        store.append(rows)
         return store
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "RawFlightStore":
-        """An existing store written by an earlier run: readable and appendable.
-
-        Its files are not this run's, so it is never pruned in place; use
-        ``retained_copy`` to apply retention into a new store.
-        """
-        return cls(spark, root)
-
-    def retained_copy(self, as_of: dt.datetime, days: int = RETENTION_DAYS
-                      ) -> "RawFlightStore":
-        """A new store holding the rows that survive retention (partition-pruned read)."""
-        return RawFlightStore.create(self.spark, apply_retention(self.read(), as_of, days))
+        """The store that an earlier process created at ``root``."""
+        store = cls(spark, root)
+        if not store._revisions():
+            raise FileNotFoundError(f"no raw flight store at {root}")
+        return store
 
     @property
     def table(self) -> str:
         return f"{self.root}/raw_flights"
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_FLIGHTS).parquet(self.table) \
-            .select(*schemas.RAW_FLIGHTS.fieldNames())
+    def _revisions(self) -> list[str]:
+        """Complete revisions, oldest first."""
+        return [name for name in children(self.spark, self.table)
+                if "_SUCCESS" in children(self.spark, f"{self.table}/{name}")]
+
+    def _current(self) -> dict[dt.date, list[str]]:
+        """Folders that hold the current rows of each date that is kept."""
+        kept = children(self.spark, f"{self.root}/kept_from")
+        first = dt.date.fromisoformat(kept[-1]) if kept else dt.date.min
+        folders: dict[dt.date, list[str]] = {}
+        for revision in self._revisions():
+            for name in children(self.spark, f"{self.table}/{revision}"):
+                if name.startswith(f"{PARTITION_COLUMN}="):
+                    day = dt.date.fromisoformat(name.split("=", 1)[1])
+                    held = [] if revision.endswith("replace") else folders.get(day, [])
+                    folders[day] = [*held, f"{self.table}/{revision}/{name}"]
+        return {day: folders[day] for day in sorted(folders) if day >= first}
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        out = layout_by_date(rows.select(*schemas.RAW_FLIGHTS.fieldNames()),
-                             _files_per_write(self.spark))
-        out.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(self.table)
+    def read(self) -> DataFrame:
+        folders = [folder for held in self._current().values() for folder in held]
+        if not folders:
+            return self.spark.createDataFrame([], schemas.RAW_FLIGHTS)
+        return self.spark.read.schema(schemas.RAW_FLIGHTS).option("basePath", self.table) \
+            .parquet(*folders).select(*schemas.RAW_FLIGHTS.fieldNames())
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        names = children(self.spark, self.table)
+        number = int(names[-1].split("=")[1].split("-")[0]) + 1 if names else 1
+        layout_by_date(rows.select(*schemas.RAW_FLIGHTS.fieldNames())) \
+            .write.partitionBy(PARTITION_COLUMN).parquet(f"{self.table}/revision={number:08d}-{kind}")
 
     def partition_dates(self) -> list[dt.date]:
-        fs, path = _fs(self.spark, self.table)
-        if not fs.exists(path):
-            return []
-        dates = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{PARTITION_COLUMN}="):
-                dates.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(dates)
+        return list(self._current())
 
     def expire(self, as_of: dt.datetime, days: int = RETENTION_DAYS) -> int:
-        """Drop whole date partitions older than ``as_of`` minus ``days``; returns how many."""
+        """Hide dates older than ``as_of`` minus ``days`` from readers; returns how many."""
         cutoff = retention_cutoff(as_of, days)
-        self._require_owned()
-        fs, path = _fs(self.spark, self.table)
-        dropped = 0
-        for day in self.partition_dates():
-            if day < cutoff:
-                part = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    path, f"{PARTITION_COLUMN}={day.isoformat()}")
-                fs.delete(part, True)
-                dropped += 1
-        return dropped
-
-    def _require_owned(self) -> None:
-        if not owns(self.root):
-            raise PermissionError(
-                f"{self.root} was not created by this run; not rewriting it in place "
-                "(make a copy with retained_copy first)")
+        expired = [day for day in self._current() if day < cutoff]
+        if expired:
+            files, marker = hadoop_path(self.spark, f"{self.root}/kept_from/{cutoff.isoformat()}")
+            files.mkdirs(marker)
+        return len(expired)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the date partitions present in ``rows`` (already materialised)."""
-        self._require_owned()
-        out = layout_by_date(rows.select(*schemas.RAW_FLIGHTS.fieldNames()),
-                             _files_per_write(self.spark))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN).parquet(self.table))
+        """Replace exactly the dates present in ``rows``."""
+        self._write(rows, "replace")
 
 
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.date:
@@ -216,7 +195,6 @@ def merge_late_outcomes(store: RawFlightStore, outcomes: DataFrame) -> MergeRepo
     compared as values); only the dates holding such rows are rewritten.
     """
     spark = store.spark
-    store._require_owned()
     latest = ingest.latest_outcomes(outcomes).withColumn("_reported", F.lit(True))
     bounds = ingest.batch_date_range(latest)
     if bounds is None:
@@ -264,21 +242,28 @@ def refresh_warehouse(spark: SparkSession, raw: DataFrame, root: str | None = No
                       ) -> Warehouse:
     """Full refresh: staging as a view, fact partitioned by date, one-row insights.
 
-    Every layer is rebuilt from the whole raw table and overwritten, never
-    appended, so a rerun on the same input gives identical tables.
+    Every layer is rebuilt from the whole raw table, so a rerun on the same
+    input gives identical tables.  The refresh is a new version of ``root``;
+    ``open_warehouse`` finds the newest.
     """
-    wh_root = claim_output(spark, root) if root else work_folder(spark, "warehouse")
+    wh_root = next_version(spark, root or work_folder(spark, "warehouse"))
     stg = wh.stage_flights(raw)
     stg.createOrReplaceTempView("stg_flights")
     fact = wh.fact_flights(stg)
-    layout_by_date(fact, _files_per_write(spark), "airline_code", "flight_number") \
-        .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{wh_root}/fact_flights")
+    layout_by_date(fact, "airline_code", "flight_number") \
+        .write.partitionBy(PARTITION_COLUMN).parquet(f"{wh_root}/fact_flights")
     stored_fact = spark.read.parquet(f"{wh_root}/fact_flights")
-    reports.flight_insights(stored_fact).coalesce(1).write.mode("overwrite") \
+    reports.flight_insights(stored_fact).coalesce(1).write \
         .parquet(f"{wh_root}/flight_insights")
+    publish(spark, wh_root)
     return Warehouse(wh_root)
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The newest complete refresh under ``root``."""
+    return Warehouse(latest_version(spark, root))
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
 
@@ -287,20 +272,15 @@ CLUSTER_COLUMNS = ["airline_code", "flight_type", "origin_airport", "destination
                    "is_delayed"]
 
 
-def write_clustered(fact: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_clustered(fact: DataFrame, path: str) -> None:
     """Lay out fact rows so filters on date, carrier, type, airport and delay skip data.
 
     Partitioned by ``flight_date``; within each file rows are sorted by
     carrier, type, airports and delay flag, so Parquet row-group min/max
-    statistics bound those columns.  Range partitioning keeps files few and
-    large without sending a heavy date to a single task.
+    statistics bound those columns.
     """
-    spark = fact.sparkSession
-    claim_output(spark, path)
-    n = partitions or _files_per_write(spark)
-    laid = fact.repartitionByRange(n, PARTITION_COLUMN, *CLUSTER_COLUMNS) \
-        .sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
-    laid.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    claim_output(fact.sparkSession, path)
+    layout_by_date(fact, *CLUSTER_COLUMNS).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 # -- features -------------------------------------------------------------------------
@@ -320,14 +300,16 @@ def feature_length_violations(rows: DataFrame) -> dict:
 
 
 def write_features(features: DataFrame, path: str, strict: bool = False) -> FeatureWrite:
-    """Replace the feature table with the saved columns; empty input keeps the old table.
+    """Write the saved columns as the new version of the feature table.
+
+    Empty input keeps the old version.
 
     Lengths are validated first: ``strict`` raises on an over-long value,
     otherwise the counts are reported with the write.
     """
     rows = feat.stored_features(features)
     spark = rows.sparkSession
-    claim_output(spark, path)
+    version = next_version(spark, path)
     staged = _stage(spark, rows, "features-batch")
     n = staged.count()
     if n == 0:
@@ -335,10 +317,16 @@ def write_features(features: DataFrame, path: str, strict: bool = False) -> Feat
     over = feature_length_violations(staged)
     if strict and over:
         raise quality.ConformanceError(f"feature values too long: {over}")
-    staged.coalesce(_files_per_write(spark)).write.mode("overwrite").parquet(path)
+    staged.write.parquet(f"{version}/rows")
+    publish(spark, version)
     return FeatureWrite(True, n, over)
 
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the feature table."""
+    return spark.read.parquet(f"{latest_version(spark, path)}/rows")
+
+
 # -- reference SQL (DuckDB) over the given tables ----------------------------------
 
 def expire_old_flights_sql(as_of: dt.datetime, days: int = RETENTION_DAYS) -> str:

@@ -24,7 +24,8 @@ from skylag import schemas
 from skylag.operators import evaluation
 from skylag.operators import features as feat
 from skylag.operators import scoring
-from skylag.session import claim_output, ensure_checkpoint_dir
+from skylag.plans.versions import latest_version, next_version, publish
+from skylag.session import ensure_checkpoint_dir
 
 
 @dataclass
@@ -78,22 +79,23 @@ class ModelBundle:
     metadata: dict = field(default_factory=dict)
 
     def save(self, path: str) -> None:
+        """Save as the newest version at ``path``."""
         spark = self.vocabularies.sparkSession
-        claim_output(spark, path)
-        self.model.write().overwrite().save(f"{path}/model")
-        self.vocabularies.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        version = next_version(spark, path)
+        self.model.write().save(f"{version}/model")
+        self.vocabularies.write.parquet(f"{version}/vocabulary")
         meta = dict(self.metadata, threshold=self.threshold, feature_columns=self.feature_columns)
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/metadata")
+            .write.text(f"{version}/metadata")
+        publish(spark, version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
-        meta_rows = spark.read.text(f"{path}/metadata").collect()
-        if not meta_rows:
-            raise FileNotFoundError(f"no model bundle at {path}")
-        meta = json.loads(meta_rows[0][0])
-        model = PipelineModel.load(f"{path}/model")
-        vocab = spark.read.parquet(f"{path}/vocabulary")
+        """The newest bundle saved at ``path``, by this or any earlier process."""
+        version = latest_version(spark, path)
+        meta = json.loads(spark.read.text(f"{version}/metadata").first()[0])
+        model = PipelineModel.load(f"{version}/model")
+        vocab = spark.read.parquet(f"{version}/vocabulary")
         return cls(model, float(meta["threshold"]), list(meta["feature_columns"]), vocab, meta)
 
     def encode(self, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:

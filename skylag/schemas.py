@@ -62,8 +62,8 @@ TABLES: dict[str, T.StructType] = {
 # Snapshot body as landed: epoch seconds and positional state vectors.  Every
 # element is read as a string so that mixed-type arrays survive parsing.
 SNAPSHOT_BODY = T.StructType([
-    T.StructField("time", _L, True),
-    T.StructField("states", T.ArrayType(T.ArrayType(_S, True), True), True),
+    T.StructField("time", _S, True),
+    T.StructField("states", T.ArrayType(_S, True), True),
 ])
 
 FACT_COLUMNS = [

@@ -22,6 +22,7 @@ from skylag.functions import text as tx
 CALLSIGN, COUNTRY, LONGITUDE, LATITUDE, ON_GROUND, VELOCITY = 1, 2, 5, 6, 8, 9
 MIN_VECTOR_LENGTH = 10
 
+_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 STATE_COLUMNS = ["snapshot_id", "seq", "snapshot_ts", "callsign", "origin_country",
                  "longitude", "latitude", "on_ground", "velocity"]
 
@@ -32,14 +33,25 @@ def epoch_to_utc(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, epoch)
 
 
+def number(text: Column | str) -> Column:
+    """Text in JSON's or a plain decimal notation as a double, anything else as null."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def explode_states(snapshots: DataFrame) -> DataFrame:
-    """Parse bodies and emit ``(snapshot_id, fetched_at, snapshot_ts, seq, v)`` per vector."""
+    """Parse bodies and emit ``(snapshot_id, fetched_at, snapshot_ts, seq, v)`` per vector.
+
+    Each state is parsed on its own, so one that is not an array (its ``v`` is
+    null) does not cost the others of its body.
+    """
     body = F.from_json(F.col("payload"), schemas.SNAPSHOT_BODY, {"mode": "PERMISSIVE"})
     parsed = snapshots.select("snapshot_id", "fetched_at", body.alias("b"))
     return parsed.select(
-        "snapshot_id", "fetched_at", epoch_to_utc(F.col("b.time")).alias("snapshot_ts"),
-        F.posexplode(F.col("b.states")).alias("seq", "v"),
-    ).withColumn("seq", F.col("seq").cast("long"))
+        "snapshot_id", "fetched_at", epoch_to_utc(number("b.time").cast("long")).alias("snapshot_ts"),
+        F.posexplode(F.col("b.states")).alias("seq", "state"),
+    ).select("snapshot_id", "fetched_at", "snapshot_ts", F.col("seq").cast("long").alias("seq"),
+             F.from_json("state", "array<string>").alias("v"))
 
 
 def parse_snapshot_states(snapshots: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
@@ -50,8 +62,8 @@ def parse_snapshot_states(snapshots: DataFrame, keep_fetched_at: bool = False) -
     read as numbers within the area (inclusive bounds).
     """
     v = F.col("v")
-    lat = F.get(v, LATITUDE).try_cast("double")
-    lon = F.get(v, LONGITUDE).try_cast("double")
+    lat = number(F.get(v, LATITUDE))
+    lon = number(F.get(v, LONGITUDE))
     callsign = tx.strip_whitespace(F.get(v, CALLSIGN))
     country = F.get(v, COUNTRY)
     rows = explode_states(snapshots).select(
@@ -60,8 +72,8 @@ def parse_snapshot_states(snapshots: DataFrame, keep_fetched_at: bool = False) -
         F.when(country.isNull() | (country == ""), F.lit("Unknown"))
         .otherwise(country).alias("origin_country"),
         lon.alias("longitude"), lat.alias("latitude"),
-        F.get(v, ON_GROUND).try_cast("boolean").alias("on_ground"),
-        F.get(v, VELOCITY).try_cast("double").alias("velocity"),
+        F.when(F.get(v, ON_GROUND).isin("true", "false"), F.get(v, ON_GROUND) == "true").alias("on_ground"),
+        number(F.get(v, VELOCITY)).alias("velocity"),
     )
     valid = ((F.size("v") >= MIN_VECTOR_LENGTH)
              & F.col("callsign").isNotNull() & (F.length("callsign") > 0)

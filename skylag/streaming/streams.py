@@ -30,7 +30,7 @@ from skylag.operators import warehouse as wh
 from skylag.plans import storage
 from skylag.plans.scoring_plan import score_requests
 from skylag.plans.training import ModelBundle
-from skylag.session import claim_output
+from skylag.plans.versions import next_version, publish as publish_version
 from skylag.sources import snapshots as snap
 
 DEDUP_DELAY = "2 days"
@@ -97,7 +97,10 @@ def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpo
 def stream_airline_performance(spark: SparkSession, landing: str, output: str,
                                checkpoint: str, files_per_batch: int | None = 1,
                                processing_time: str | None = None) -> StreamingQuery:
-    """Keep the carrier delay report at ``output`` current as raw flights land."""
+    """Keep the carrier delay report at ``output`` current as raw flights land.
+
+    Each batch writes a new version of the report, so readers always find one.
+    """
     raw = _source(spark, landing, "raw_flights", files_per_batch)
     fact = wh.fact_from_raw(raw)
     totals = fact.groupBy("airline_code").agg(
@@ -106,10 +109,10 @@ def stream_airline_performance(spark: SparkSession, landing: str, output: str,
         F.sum(F.col("arrival_delay").cast("long")).alias("delay_sum"),
         F.count("arrival_delay").alias("delay_n"))
 
-    claim_output(spark, output)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish_airline_report(batch).coalesce(1).write.mode("overwrite").parquet(output)
+        version = next_version(spark, output)
+        finish_airline_report(batch).coalesce(1).write.parquet(f"{version}/report")
+        publish_version(spark, version)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, processing_time)

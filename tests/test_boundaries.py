@@ -138,20 +138,20 @@ def test_parse_snapshot_states(spark):
 
 
 def test_nearest_airport_prefers_domestic_airports_for_domestic_flights(spark):
-    # Two invented airports: a foreign one close by and a domestic one further away.
+    # Made-up airports: a domestic one, and two foreign ones half a degree apart.
     dims = spark.createDataFrame(
-        [(0, "DOM", 23.07, 72.63, True), (1, "FOR", 25.25, 55.36, False),
-         (2, "TIE", 25.25, 55.38, False)],
+        [(0, "DOM", 15.0, 75.5, True), (1, "FOR", 30.0, 50.0, False),
+         (2, "TIE", 30.0, 50.5, False)],
         "ordinal int, code string, latitude double, longitude double, is_domestic boolean")
     states = spark.createDataFrame(
-        [(1, 0, "India", 25.25, 55.37), (2, 0, "Oman", 25.25, 55.37)],
+        [(1, 0, "India", 30.0, 50.25), (2, 0, "Oman", 30.0, 50.25)],
         "snapshot_id long, seq long, origin_country string, latitude double, longitude double")
     got = {r["snapshot_id"]: r["origin_airport"]
            for r in airports.nearest_airport(states, dims).collect()}
     # Outside the home box the flight is international and both foreign airports tie;
     # the lower ordinal wins.
     assert got == {1: "FOR", 2: "FOR"}
-    home = spark.createDataFrame([(3, 0, "India", 22.0, 72.0)], states.schema)
+    home = spark.createDataFrame([(3, 0, "India", 16.0, 76.0)], states.schema)
     assert airports.nearest_airport(home, dims).first()["origin_airport"] == "DOM"
 
 

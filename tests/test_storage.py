@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -65,11 +67,11 @@ def test_warehouse_refresh_is_repeatable(spark, small, tmp_path):
     raw = read_table(spark, small, "raw_flights")
     root = str(tmp_path / "wh")
     storage.refresh_warehouse(spark, raw, root)
-    a = sorted(map(repr, storage.read_fact(spark, f"{root}/fact_flights").collect()))
+    a = sorted(map(repr, storage.read_fact(spark, storage.open_warehouse(spark, root).fact_path).collect()))
     storage.refresh_warehouse(spark, raw, root)
-    b = sorted(map(repr, storage.read_fact(spark, f"{root}/fact_flights").collect()))
+    b = sorted(map(repr, storage.read_fact(spark, storage.open_warehouse(spark, root).fact_path).collect()))
     assert a == b and len(a) == wh.fact_from_raw(raw).count()
-    assert spark.read.parquet(f"{root}/flight_insights").count() == 1
+    assert spark.read.parquet(storage.open_warehouse(spark, root).insights_path).count() == 1
     assert spark.table("stg_flights").count() == wh.stage_flights(raw).count()
 
 
@@ -95,8 +97,8 @@ def test_empty_features_keep_the_old_table(spark, small, tmp_path):
     assert written.written and written.rows == features.count()
     empty = storage.write_features(features.limit(0), path)
     assert not empty.written
-    assert spark.read.parquet(path).count() == written.rows
-    stored = spark.read.parquet(path)
+    assert storage.read_features(spark, path).count() == written.rows
+    stored = storage.read_features(spark, path)
     assert stored.columns == feat.STORED_FEATURE_COLUMNS
     assert stored.where(F.col("avg_carrier_delay_intl").isNotNull()).count() == 0
 
@@ -118,17 +120,48 @@ def test_jobs_never_replace_data_they_did_not_write(spark, small, tmp_path):
         storage.write_features(feat.engineer_features(
             wh.fact_from_raw(read_table(spark, small, "raw_flights"))), str(foreign))
     assert (foreign / "keep.txt").read_text() == "someone else's file"
-    stranger = storage.RawFlightStore(spark, str(foreign))
-    with pytest.raises(PermissionError):
-        stranger.expire(AS_OF)
+    with pytest.raises(FileNotFoundError):
+        storage.RawFlightStore.open(spark, str(foreign))
 
 
-def test_an_earlier_runs_store_is_pruned_into_a_new_copy(spark, small, tmp_path):
-    raw = read_table(spark, small, "raw_flights")
-    earlier = str(tmp_path / "earlier")
-    raw.write.partitionBy("flight_date").parquet(f"{earlier}/raw_flights")
-    store = storage.RawFlightStore.open(spark, earlier)
-    assert store.read().count() == raw.count()
-    kept = store.retained_copy(AS_OF)
-    assert min(kept.partition_dates()) >= dt.date(2026, 4, 25)
-    assert store.read().count() == raw.count()
+LATER_PROCESS = """
+import datetime as dt, sys
+from skylag.plans import storage
+from skylag.session import build_session
+from skylag.sources.tables import read_table
+
+spark = build_session("local[2]", shuffle_partitions=4)
+folder, root = sys.argv[1:]
+as_of = dt.datetime(2026, 6, 24, 23, 59, 59)
+t = {n: read_table(spark, folder, n) for n in ("snapshots", "airports", "outcomes")}
+store = storage.RawFlightStore.open(spark, root + "/store")
+before = store.read().count()
+report = storage.ingest_snapshots(store, t["snapshots"], t["airports"], t["outcomes"], as_of)
+assert report.inserted == 0 and store.read().count() == before, report.inserted
+assert storage.merge_late_outcomes(store, t["outcomes"]).matched > 0
+assert store.read().count() == before
+assert store.expire(as_of, days=30) > 0 and store.read().count() < before
+storage.refresh_warehouse(spark, store.read(), root + "/warehouse")
+"""
+
+
+def test_a_later_process_loads_prunes_merges_and_refreshes(spark, small, tmp_path):
+    t = _tables(spark, small)
+    store = storage.RawFlightStore.create(spark, t["raw_flights"], root=str(tmp_path / "store"))
+    storage.ingest_snapshots(store, t["snapshots"], t["airports"], t["outcomes"], AS_OF)
+    first = storage.refresh_warehouse(spark, store.read(), str(tmp_path / "warehouse"))
+    done = subprocess.run([sys.executable, "-c", LATER_PROCESS, small, str(tmp_path)],
+                          capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"PYTHONPATH": os.getcwd()})
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert storage.open_warehouse(spark, str(tmp_path / "warehouse")).root > first.root
+
+
+def test_small_dates_get_one_file_each(spark, small):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        store = storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(store.read().inputFiles()) <= 1.2 * len(store.partition_dates())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skylag.operators import ingest, reports
 from skylag.operators import warehouse as wh
+from skylag.plans.versions import latest_version
 from skylag.plans import storage
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
@@ -45,7 +46,7 @@ def test_stream_carrier_report_equals_batch(spark, small, tmp_path):
     out, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
     streams.stream_airline_performance(spark, landing, out, ckpt, files_per_batch=10)
     streams.stream_airline_performance(spark, landing, out, ckpt, files_per_batch=10)
-    streamed = spark.read.parquet(out).orderBy(F.col("delay_rate_pct").desc_nulls_last(),
+    streamed = spark.read.parquet(f"{latest_version(spark, out)}/report").orderBy(F.col("delay_rate_pct").desc_nulls_last(),
                                                F.col("airline_code").asc_nulls_first())
     batch = reports.airline_performance(wh.fact_from_raw(read_table(spark, small, "raw_flights")))
     assert streamed.collect() == batch.collect()
