@@ -12,7 +12,7 @@ import struct
 
 import numpy as np
 
-#: Words a worker process remembers before it starts anew.
+#: Words a worker process remembers; it meets the frequent ones first.
 CACHED_WORDS = 1_000_000
 
 #: A character that is a token of its own between pieces encoded in one call.
@@ -58,14 +58,15 @@ class TokenEncoder:
         words = self.words
         unseen = set(pieces).difference(words)
         if unseen:
-            if len(words) > CACHED_WORDS:
-                words.clear()
-                unseen = set(pieces)
             self._learn(unseen)
         try:
             return b"".join(map(words.__getitem__, pieces))[len(self.line_break):]
         except TypeError:
             return self._encode(text)
+        finally:
+            if unseen and len(words) > CACHED_WORDS:
+                for piece in unseen:
+                    del words[piece]
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces; None where white space meets white space (or a mark)."""
