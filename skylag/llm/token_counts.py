@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.tokens import TokenEncoder
+from skylag.session import cut_lineage
 
 #: Lengths per block of the suffix sums.
 BLOCK = 4096
@@ -34,9 +35,10 @@ def length_histogram(docs: DataFrame, tokenizer: str, text_col: str = "text") ->
     are cut at the length; ``quantile`` is the share of documents no longer.
     An empty table gives no rows.
     """
-    counts = (docs.select(count_tokens(docs, tokenizer, text_col).alias("length"))
-              .groupBy("length").agg(F.count("*").alias("documents"))
-              .withColumn("block", F.floor(F.col("length") / BLOCK)))
+    # Used twice below; texts are encoded once.
+    counts = cut_lineage(docs.select(count_tokens(docs, tokenizer, text_col).alias("length"))
+                         .groupBy("length").agg(F.count("*").alias("documents"))
+                         .withColumn("block", F.floor(F.col("length") / BLOCK)))
     tokens = F.col("length") * F.col("documents")
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
