@@ -136,6 +136,15 @@ def stored_features(features: DataFrame) -> DataFrame:
           for c in STORED_FEATURE_COLUMNS])
 
 
+def length_report(rows: DataFrame) -> DataFrame:
+    """Per text column of the feature table: its declared length and how many values exceed it."""
+    limits = schemas.FEATURE_TEXT_LIMITS
+    counts = rows.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(n).alias("max_length"), F.col(c).alias("too_long"))
+        for c, n in limits.items()])))
+
+
 def training_matrix(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The eleven numeric model inputs in model order and the 0/1 label."""
     as_int = {"is_weekend", "is_monsoon_season"}
@@ -261,6 +270,13 @@ FROM k LEFT JOIN rm ON rm.route = k.route LEFT JOIN cm ON cm.airline_code = k.ai
 """
 
 
+def length_report_sql(fact_cte: str) -> str:
+    """Reference SQL (DuckDB) for ``length_report`` over the feature rows."""
+    return fact_cte + "\nUNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {n} AS max_length, count(*) FILTER (WHERE length({c}) > {n}) AS too_long "
+        f"FROM fact WHERE flight_status <> 'cancelled'" for c, n in schemas.FEATURE_TEXT_LIMITS.items())
+
+
 def category_codes_sql(fact_cte: str) -> str:
     return fact_cte + """
 , k AS (SELECT * FROM fact WHERE flight_status <> 'cancelled'),

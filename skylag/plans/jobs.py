@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
-from skylag.operators import reports
+from skylag.operators import reports, stored_trees
 from skylag.operators import warehouse as wh
-from skylag.plans import scoring_plan, storage, training
+from skylag.plans import rejects, scoring_plan, storage, training
 from skylag.session import work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
@@ -308,9 +308,22 @@ def health_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row with its verdict; valid and rejected rows are also written apart."""
+    rejects.write_conforming(raw(spark, folder))
     return quality.conform_raw_flights(raw(spark, folder))
 
 
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected feed record, stored row and request, with the reasons."""
+    return rejects.quarantine_rejects(read_table(spark, folder, "snapshots"), raw(spark, folder),
+                                      _requests(spark, folder)).drop("record")
+
+
+def feature_length_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature values longer than the feature table allows, per text column."""
+    return features.length_report(features.exclude_cancelled(fact(spark, folder)))
+
+
 def training_gate(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_gate(current_features(spark, folder))
 
@@ -322,6 +335,8 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every request; invalid ones are also set aside."""
+    rejects.set_requests_aside(_requests(spark, folder))
     return requests_src.validate_requests(_requests(spark, folder))
 
 
@@ -330,6 +345,22 @@ def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
                                           read_table(spark, folder, "vocabulary"))
 
 
+def score_requests_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid requests scored with the stored trees; invalid ones are set aside."""
+    trees = stored_trees.StoredTrees.load(read_table(spark, folder, "model_nodes"))
+    rejects.set_requests_aside(_requests(spark, folder))
+    encoded = scoring.encode_with_vocabulary(
+        requests_src.valid_requests(_requests(spark, folder)), read_table(spark, folder, "vocabulary"),
+        keep=["request_id", *scoring_plan.REQUEST_TEXT])
+    return scoring.responses(trees.score(encoded))
+
+
+def backtest_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the stored trees on each past flight date, from delays known before it."""
+    trees = stored_trees.StoredTrees.load(read_table(spark, folder, "model_nodes"))
+    return stored_trees.backtest(keyed_fact(spark, folder), read_table(spark, folder, "vocabulary"), trees)
+
+
 # -- stored tables: loads, retention, merges, layers ---------------------------------
 
 INGEST_COLUMNS = ["flight_number", "flight_date", "airline_code", "origin_airport",
@@ -361,6 +392,21 @@ def merge_late_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def enforce_flight_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after repeated loads of a flight are removed."""
+    store = _store(spark, folder)
+    storage.enforce_flight_key(store)
+    return store.read()
+
+
+def daily_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a whole daily run on the stored tables."""
+    built = storage.daily_update(
+        _store(spark, folder), read_table(spark, folder, "snapshots"), read_table(spark, folder, "airports"),
+        read_table(spark, folder, "outcomes"), work_folder(spark, "daily-update"), DEFAULT_AS_OF)
+    return storage.read_fact(spark, built.fact_path).drop("created_at")
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     built = storage.refresh_warehouse(spark, raw(spark, folder))
     return storage.read_fact(spark, built.fact_path)
@@ -410,6 +456,7 @@ def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     run = _train(spark, folder, reuse=True)
+    rejects.set_requests_aside(_requests(spark, folder))
     return scoring_plan.score_requests(_requests(spark, folder), run.bundle)
 
 

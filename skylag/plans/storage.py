@@ -222,6 +222,23 @@ def merge_late_outcomes(store: RawFlightStore, outcomes: DataFrame) -> MergeRepo
     return MergeReport(int(counts["m"]), int(counts["u"]), sorted(dates))
 
 
+def enforce_flight_key(store: RawFlightStore) -> int:
+    """Keep one stored row per flight number and date, the one with the lowest id; returns rows removed.
+
+    Keys are compared exactly, and rows without a number are all kept.  Only
+    dates that hold repeats are rewritten, so a second run changes nothing.
+    """
+    numbered = F.col("flight_number").isNotNull()
+    repeats = (store.read().where(numbered).groupBy(*ingest.KEY).agg((F.count("*") - 1).alias("n"))
+               .where("n > 0").groupBy(PARTITION_COLUMN).agg(F.sum("n").alias("n")).collect())
+    if repeats:
+        rows = store.read().where(F.col(PARTITION_COLUMN).isin([r[PARTITION_COLUMN] for r in repeats]))
+        first = rows.where(numbered).groupBy(*ingest.KEY).agg(
+            F.min(F.struct(*schemas.RAW_FLIGHTS.fieldNames())).alias("first")).select("first.*")
+        store.replace_partitions(first.unionByName(rows.where(~numbered)))
+    return sum(r["n"] for r in repeats)
+
+
 # -- warehouse layers -------------------------------------------------------------
 
 @dataclass
@@ -294,9 +311,7 @@ class FeatureWrite:
 
 def feature_length_violations(rows: DataFrame) -> dict:
     """Count of values longer than the feature table allows, per column."""
-    agg = rows.agg(*[F.count_if(F.length(c) > n).alias(c)
-                     for c, n in schemas.FEATURE_TEXT_LIMITS.items()]).first()
-    return {c: int(agg[c]) for c in schemas.FEATURE_TEXT_LIMITS if agg[c]}
+    return {r["column"]: r["too_long"] for r in feat.length_report(rows).collect() if r["too_long"]}
 
 
 def write_features(features: DataFrame, path: str, strict: bool = False) -> FeatureWrite:
@@ -327,6 +342,28 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{latest_version(spark, path)}/rows")
 
 
+# -- the daily run -----------------------------------------------------------------------
+
+def daily_update(store: RawFlightStore, snapshots: DataFrame, airports: DataFrame, outcomes: DataFrame,
+                 root: str, as_of: dt.datetime) -> Warehouse:
+    """Expire, ingest, merge late outcomes, then replace every layer under ``root``.
+
+    The results of the data tests on the new layers are kept as
+    ``root/data_tests``.  A repeated run, also by a later process, inserts
+    nothing and builds the same layers.
+    """
+    spark = store.spark
+    ingest_snapshots(store, snapshots, airports, outcomes, as_of)
+    merge_late_outcomes(store, outcomes)
+    built = refresh_warehouse(spark, store.read(), f"{root}/warehouse")
+    fact = read_fact(spark, built.fact_path)
+    write_features(feat.engineer_features(fact), f"{root}/features")
+    tested = next_version(spark, f"{root}/data_tests")
+    quality.run_data_tests(wh.stage_flights(store.read()), fact).write.parquet(f"{tested}/results")
+    publish(spark, tested)
+    return built
+
+
 # -- reference SQL (DuckDB) over the given tables ----------------------------------
 
 def expire_old_flights_sql(as_of: dt.datetime, days: int = RETENTION_DAYS) -> str:
@@ -334,6 +371,14 @@ def expire_old_flights_sql(as_of: dt.datetime, days: int = RETENTION_DAYS) -> st
             f"DATE '{retention_cutoff(as_of, days).isoformat()}'")
 
 
+# Stored rows left once every flight and date is stored once.
+ENFORCE_FLIGHT_KEY_SQL = """
+SELECT * EXCLUDE (r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_number, flight_date ORDER BY id) AS r FROM raw_flights)
+WHERE r = 1 OR flight_number IS NULL
+"""
+
+
 def merge_late_outcomes_sql(latest_sql: str) -> str:
     cols = []
     for c in schemas.RAW_FLIGHTS.fieldNames():

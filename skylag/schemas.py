@@ -49,6 +49,9 @@ CARRIER_PROFILES = _struct(("airline_code", _S), ("delay_probability", _D))
 
 VOCABULARY = _struct(("column", _S), ("value", _S), ("code", _I))
 
+# A stored delay model: one row per node of its decision trees.
+MODEL_NODES = _struct(("node_id", _L), ("tree", _I), ("position", _I), ("feature", _S), ("value", _D))
+
 TABLES: dict[str, T.StructType] = {
     "raw_flights": RAW_FLIGHTS,
     "snapshots": SNAPSHOTS,
@@ -57,6 +60,7 @@ TABLES: dict[str, T.StructType] = {
     "airports": AIRPORTS,
     "carrier_profiles": CARRIER_PROFILES,
     "vocabulary": VOCABULARY,
+    "model_nodes": MODEL_NODES,
 }
 
 # Snapshot body as landed: epoch seconds and positional state vectors.  Every

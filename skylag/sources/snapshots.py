@@ -40,7 +40,7 @@ def number(text: Column | str) -> Column:
 
 
 def explode_states(snapshots: DataFrame) -> DataFrame:
-    """Parse bodies and emit ``(snapshot_id, fetched_at, snapshot_ts, seq, v)`` per vector.
+    """Parse bodies and emit ``(snapshot_id, fetched_at, snapshot_ts, seq, state, v)`` per vector.
 
     Each state is parsed on its own, so one that is not an array (its ``v`` is
     null) does not cost the others of its body.
@@ -50,7 +50,7 @@ def explode_states(snapshots: DataFrame) -> DataFrame:
     return parsed.select(
         "snapshot_id", "fetched_at", epoch_to_utc(number("b.time").cast("long")).alias("snapshot_ts"),
         F.posexplode(F.col("b.states")).alias("seq", "state"),
-    ).select("snapshot_id", "fetched_at", "snapshot_ts", F.col("seq").cast("long").alias("seq"),
+    ).select("snapshot_id", "fetched_at", "snapshot_ts", F.col("seq").cast("long").alias("seq"), "state",
              F.from_json("state", "array<string>").alias("v"))
 
 
@@ -83,6 +83,31 @@ def parse_snapshot_states(snapshots: DataFrame, keep_fetched_at: bool = False) -
     return rows.where(valid).select(*cols)
 
 
+def rejected_states(snapshots: DataFrame) -> DataFrame:
+    """``(snapshot_id, position, reasons, record)`` of unreadable bodies and faulty vectors.
+
+    A body that is no JSON object fails as ``body`` and has no position; one
+    without states is no fault.  An element of ``states`` fails as ``vector``
+    when it is not a list of at least ten elements, otherwise for a blank
+    callsign or a latitude or longitude that does not read as a number.
+    """
+    v = F.col("v")
+    callsign = tx.strip_whitespace(F.get(v, CALLSIGN))
+    faults = F.array_compact(F.array(
+        F.when(callsign.isNull() | (callsign == ""), F.lit("callsign")),
+        F.when(number(F.get(v, LATITUDE)).isNull(), F.lit("latitude")),
+        F.when(number(F.get(v, LONGITUDE)).isNull(), F.lit("longitude"))))
+    whole = F.coalesce(F.size(v) >= MIN_VECTOR_LENGTH, F.lit(False))
+    vectors = explode_states(snapshots).select(
+        "snapshot_id", F.col("seq").alias("position"),
+        F.when(whole, faults).otherwise(F.array(F.lit("vector"))).alias("reasons"),
+        F.col("state").alias("record")).where(F.size("reasons") > 0)
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
+    bodies = snapshots.where(~is_object).select(
+        "snapshot_id", F.lit(None).cast("long"), F.array(F.lit("body")), "payload")
+    return vectors.unionAll(bodies)
+
+
 # Reference SQL (DuckDB) for parse_snapshot_states over the view snapshots.
 PARSE_SNAPSHOT_STATES_SQL = r"""
 WITH bodies AS (
