@@ -23,15 +23,19 @@ KEY = ["flight_number", "flight_date"]
 OUTCOME_VALUES = ["destination_airport", "departure_delay", "arrival_delay", "delay_reason"]
 
 
-def first_sightings(states: DataFrame) -> DataFrame:
+def first_sightings(states: DataFrame, landed_first: bool = False) -> DataFrame:
     """The first sighting per (callsign, UTC day): earliest time, then snapshot, then position.
 
+    With ``landed_first`` the time is that at which the body landed
+    (``fetched_at``), whatever the time of the sighting itself.
     The result carries the chosen sighting's state columns for enrichment.
     """
+    order = ["fetched_at", "snapshot_id", "seq", "snapshot_ts"] if landed_first else [
+        "snapshot_ts", "snapshot_id", "seq"]
     keyed = states.select(
         F.col("callsign").alias("flight_number"),
         F.to_date("snapshot_ts").alias("flight_date"),
-        F.struct("snapshot_ts", "snapshot_id", "seq", "origin_country", "latitude",
+        F.struct(*order, "origin_country", "latitude",
                  "longitude", "on_ground", "velocity").alias("s"))
     first = keyed.groupBy(*KEY).agg(F.min("s").alias("s"))
     return first.select(
@@ -88,7 +92,7 @@ def new_flights(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def build_raw_flights(states: DataFrame, airports: DataFrame, outcomes: DataFrame,
-                      created_at=None) -> DataFrame:
+                      created_at=None, landed_first: bool = False) -> DataFrame:
     """The full raw record for each first sighting.
 
     Country fills ``airline_name``, ``origin_city`` and ``origin_country``;
@@ -96,7 +100,7 @@ def build_raw_flights(states: DataFrame, airports: DataFrame, outcomes: DataFram
     sighting's UTC time and arrival times are unknown.  ``created_at`` is the
     load time (the current timestamp unless given).
     """
-    first = first_sightings(states)
+    first = first_sightings(states, landed_first)
     enriched = nearest_airport(
         first, airports,
         keep=first.columns + ["flight_type", "origin_airport"])

@@ -399,6 +399,13 @@ def enforce_flight_key(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def replay_scheduled_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """What each twice-daily load of the landed feed did to the stored table."""
+    return storage.replay_scheduled_loads(
+        spark, _store(spark, folder).root, read_table(spark, folder, "snapshots"),
+        read_table(spark, folder, "airports"), read_table(spark, folder, "outcomes"))
+
+
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a whole daily run on the stored tables."""
     built = storage.daily_update(

@@ -151,18 +151,20 @@ class IngestReport:
 
 def ingest_snapshots(store: RawFlightStore, snapshots: DataFrame, airports: DataFrame,
                      outcomes: DataFrame, as_of: dt.datetime,
-                     strict: bool = False, days: int = RETENTION_DAYS) -> IngestReport:
+                     strict: bool = False, days: int = RETENTION_DAYS,
+                     landed_first: bool = False) -> IngestReport:
     """Load new flights from landed snapshots into the store.
 
     Retention runs first.  Each (flight_number, flight_date) is inserted once,
     from its first sighting; stored rows win.  Rows that break the declared
     schema are set aside in a quarantine folder with their reasons (or raise
-    with ``strict``).  Rerunning the same snapshots inserts nothing.
+    with ``strict``).  Rerunning the same snapshots inserts nothing.  With
+    ``landed_first`` a flight keeps the sighting that landed first.
     """
     spark = store.spark
     expired = store.expire(as_of, days)
-    states = snap.parse_snapshot_states(snapshots)
-    built = ingest.build_raw_flights(states, airports, outcomes, created_at=as_of)
+    states = snap.parse_snapshot_states(snapshots, keep_fetched_at=landed_first)
+    built = ingest.build_raw_flights(states, airports, outcomes, created_at=as_of, landed_first=landed_first)
     batch = apply_retention(built, as_of, days)
     batch = _stage(spark, batch, "ingest-batch")
     attempted = batch.count()
@@ -180,6 +182,43 @@ def ingest_snapshots(store: RawFlightStore, snapshots: DataFrame, airports: Data
     return IngestReport(attempted, inserted, n_rejected, expired, staged)
 
 
+LOAD_LOG = "run_at timestamp_ntz, attempted long, inserted long, expired long, stored_rows long"
+
+
+def replay_scheduled_loads(spark: SparkSession, root: str, snapshots: DataFrame, airports: DataFrame,
+                           outcomes: DataFrame) -> DataFrame:
+    """Load landed bodies into the store at ``root`` as the runs at 00:30 and 12:30 UTC would have.
+
+    Each run takes the bodies that landed since the run before, reopens the
+    store and adds a row to the log beside it; runs already logged are skipped,
+    so a later process continues the sequence.  Runs without a valid sighting
+    change nothing.  Returns the log.
+    """
+    log = f"{root}/load_log"
+    half_day = 12 * 3600 * 1_000_000
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:30:00").cast("timestamp_ntz"), F.col("fetched_at"))
+    run_at = F.timestamp_add("HOUR", (F.ceil(since / half_day) * 12).cast("int"),
+                             F.lit("1970-01-01 00:30:00").cast("timestamp_ntz"))
+    sightings = snap.parse_snapshot_states(snapshots, keep_fetched_at=True)
+    # One row per half day of landed bodies.
+    runs = (sightings.groupBy(run_at.alias("run_at"), "callsign", F.to_date("snapshot_ts")).agg(F.lit(1))
+            .groupBy("run_at").count().orderBy("run_at").collect())
+    done = spark.read.schema(LOAD_LOG).parquet(log).agg(F.max("run_at")).first()[0] if children(spark, log) else None
+    for run in runs:
+        if done is not None and run["run_at"] <= done:
+            continue
+        store = RawFlightStore.open(spark, root)
+        before = store.read().count()
+        store.expire(run["run_at"])
+        kept = store.read().count()
+        landed = snapshots.where((F.col("fetched_at") > F.lit(run["run_at"] - dt.timedelta(hours=12)))
+                                 & (F.col("fetched_at") <= F.lit(run["run_at"])))
+        loaded = ingest_snapshots(store, landed, airports, outcomes, run["run_at"])
+        row = (run["run_at"], run["count"], loaded.inserted, before - kept, kept + loaded.inserted)
+        spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(LOAD_LOG).parquet(log) if children(spark, log) else spark.createDataFrame([], LOAD_LOG)
+
+
 @dataclass
 class MergeReport:
     matched: int

@@ -55,6 +55,7 @@ MODEL_NODES = _struct(("node_id", _L), ("tree", _I), ("position", _I), ("feature
 TABLES: dict[str, T.StructType] = {
     "raw_flights": RAW_FLIGHTS,
     "snapshots": SNAPSHOTS,
+    "late_snapshots": SNAPSHOTS,
     "outcomes": OUTCOMES,
     "predict_requests": PREDICT_REQUESTS,
     "airports": AIRPORTS,

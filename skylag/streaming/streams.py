@@ -34,6 +34,7 @@ from skylag.plans.versions import next_version, publish as publish_version
 from skylag.sources import snapshots as snap
 
 DEDUP_DELAY = "2 days"
+_SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | None
@@ -59,12 +60,17 @@ def _run(writer, checkpoint: str, processing_time: str | None) -> StreamingQuery
 def stream_ingest_snapshots(spark: SparkSession, landing: str, store: storage.RawFlightStore,
                             airports: DataFrame, outcomes: DataFrame, checkpoint: str,
                             as_of: dt.datetime, files_per_batch: int | None = 1,
-                            processing_time: str | None = None) -> StreamingQuery:
-    """Load landed snapshot bodies into ``store`` batch by batch, in landing order."""
+                            processing_time: str | None = None,
+                            landed_first: bool = False) -> StreamingQuery:
+    """Load landed snapshot bodies into ``store`` batch by batch, in landing order.
+
+    With ``landed_first`` the grouping into batches never changes which
+    sighting a new flight keeps.
+    """
     bodies = _source(spark, landing, "snapshots", files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        storage.ingest_snapshots(store, batch, airports, outcomes, as_of)
+        storage.ingest_snapshots(store, batch, airports, outcomes, as_of, landed_first=landed_first)
 
     return _run(bodies.writeStream.foreachBatch(load), checkpoint, processing_time)
 
@@ -87,11 +93,21 @@ def dedup_flights(states: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          delay: str = DEDUP_DELAY, files_per_batch: int | None = 1,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Write each flight and day once to ``output`` (an exactly-once file sink)."""
+    """Write each flight and day once to ``output`` (an exactly-once file sink).
+
+    Late rows are judged by the watermark of all earlier batches.  Spark does so
+    only for plans limited to one stateful operator; otherwise its watermark for
+    late rows is one batch behind.
+    """
     states = snap.parse_snapshot_states(_source(spark, landing, "snapshots", files_per_batch))
     flights = dedup_flights(states, delay).select("flight_number", "flight_date")
     writer = flights.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, processing_time)
+    several = spark.conf.get(_SEVERAL_STATEFUL)
+    spark.conf.set(_SEVERAL_STATEFUL, "false")
+    try:
+        return _run(writer, checkpoint, processing_time)
+    finally:
+        spark.conf.set(_SEVERAL_STATEFUL, several)
 
 
 def stream_airline_performance(spark: SparkSession, landing: str, output: str,
