@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.ranking import running_before
+from skylag.session import cut_lineage
 
 DEFAULT_THRESHOLD = 0.3
 DEFAULT_SWEEP = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -96,11 +97,11 @@ def _auc_from(groups: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame, score: str = "score") -> DataFrame:
     """Exact area under the ROC curve, ties counting half; 0.0 with one class.
 
-    Rows are first reduced to one row per distinct score (map-side), then
-    each score learns how many negatives score lower through a bucketed
-    running sum.
+    Rows are first reduced to one row per distinct score (map-side) and
+    written to the checkpoint folder, so they are scored once; then each score
+    learns how many negatives score lower through a bucketed running sum.
     """
-    per_score = _per_score(scored, score)
+    per_score = cut_lineage(_per_score(scored, score))
     with_before = running_before(per_score, "s", ["neg"])
     return _auc_from(with_before)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag import schemas
@@ -149,8 +149,12 @@ def training_matrix(features: DataFrame, keep: list[str] | None = None) -> DataF
     """The eleven numeric model inputs in model order and the 0/1 label."""
     as_int = {"is_weekend", "is_monsoon_season"}
     cols = [fl.flag(c).alias(c) if c in as_int else F.col(c) for c in schemas.MODEL_FEATURES]
-    label = F.when(F.col("is_delayed"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label")
-    return features.select(*(keep or []), *cols, label)
+    return features.select(*(keep or []), *cols, delay_label())
+
+
+def delay_label() -> Column:
+    """1 for a delayed flight, else 0."""
+    return F.when(F.col("is_delayed"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label")
 
 
 def label_distribution(matrix: DataFrame) -> DataFrame:

@@ -100,7 +100,12 @@ def build_raw_flights(states: DataFrame, airports: DataFrame, outcomes: DataFram
     sighting's UTC time and arrival times are unknown.  ``created_at`` is the
     load time (the current timestamp unless given).
     """
-    first = first_sightings(states, landed_first)
+    return complete_sightings(first_sightings(states, landed_first), airports, outcomes, created_at)
+
+
+def complete_sightings(first: DataFrame, airports: DataFrame, outcomes: DataFrame,
+                       created_at=None) -> DataFrame:
+    """Raw records of sightings that are already one per flight and day."""
     enriched = nearest_airport(
         first, airports,
         keep=first.columns + ["flight_type", "origin_airport"])

@@ -18,7 +18,7 @@ from skylag.operators import evaluation, features, ingest, prior, quality, scori
 from skylag.operators import reports, stored_trees
 from skylag.operators import warehouse as wh
 from skylag.plans import rejects, scoring_plan, storage, training
-from skylag.session import work_folder
+from skylag.session import cut_lineage, work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
@@ -240,16 +240,21 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_matrix(spark, folder).drop("id")
 
 
+def keyed_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``id`` and ``label`` of every training row, without the model inputs."""
+    return features.exclude_cancelled(keyed_fact(spark, folder)).select("id", features.delay_label())
+
+
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return features.label_distribution(keyed_matrix(spark, folder))
+    return features.label_distribution(keyed_labels(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return features.split_counts(features.stratified_split(keyed_matrix(spark, folder)))
+    return features.split_counts(features.stratified_split(cut_lineage(keyed_labels(spark, folder))))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    split = features.stratified_split(keyed_matrix(spark, folder))
+    split = features.stratified_split(cut_lineage(keyed_labels(spark, folder)))
     return features.class_weights(split.where(F.col("side") == "train"))
 
 
@@ -297,14 +302,11 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     return quality.run_data_tests(stg, wh.fact_flights(stg))
 
 
-def current_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored-shape feature rows built now from the current raw table."""
-    return features.stored_features(features.engineer_features(fact(spark, folder)))
-
-
 def health_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.health_report(raw(spark, folder), fact(spark, folder),
-                                 current_features(spark, folder), DEFAULT_AS_OF)
+    """Checks of the tables; features are one row per flight not cancelled, so those are counted."""
+    flights = fact(spark, folder)
+    return quality.health_report(raw(spark, folder), flights, features.exclude_cancelled(flights),
+                                 DEFAULT_AS_OF)
 
 
 def conform_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +327,8 @@ def feature_length_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return features.training_gate(current_features(spark, folder))
+    """Whether the current raw table gives enough feature rows (one per flight not cancelled)."""
+    return features.training_gate(features.exclude_cancelled(fact(spark, folder)))
 
 
 # -- scoring requests -------------------------------------------------------------------
@@ -433,19 +436,22 @@ def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- delay model: train, save, reload, score ---------------------------------------------
 
-_TRAINED: dict[str, training.TrainingRun] = {}
+# Training runs of this process, by session and by contents of the raw table.
+_TRAINED: dict[tuple, training.TrainingRun] = {}
 
 
-def _train(spark: SparkSession, folder: str, reuse: bool) -> training.TrainingRun:
-    """Train on the current tables; with ``reuse``, the latest run of this session for them."""
-    if reuse and folder in _TRAINED:
-        return _TRAINED[folder]
-    matrix = keyed_matrix(spark, folder)
-    vocab = features.category_codes(fact(spark, folder))
+def _train(spark: SparkSession, folder: str, reuse: bool) -> training.TrainingRun | None:
+    """Train on the current tables; with ``reuse``, only if this session has not done so yet."""
+    flights = raw(spark, folder)
+    contents = flights.agg(F.count("*"), F.sum(F.xxhash64(*flights.columns).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, *contents)
+    if reuse and key in _TRAINED:
+        return _TRAINED[key]
     root = work_folder(spark, "delay-model")
-    run = training.retrain_delay_model(matrix, vocab, f"{root}/bundle", f"{root}/run_log")
+    run = training.retrain_delay_model(keyed_matrix(spark, folder), features.category_codes(fact(spark, folder)),
+                                       f"{root}/bundle", f"{root}/run_log")
     if run is not None:
-        _TRAINED[folder] = run
+        _TRAINED[key] = run
     return run
 
 
@@ -457,19 +463,21 @@ def retrain_delay_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     run = _train(spark, folder, reuse=True)
+    if run is None:
+        raise RuntimeError("too few features to train a delay model")
     path = f"{work_folder(spark, 'bundle-copy')}/bundle"
     return training.bundle_roundtrip(run.bundle, run.test_rows, path)
 
 
-def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+def saved_bundle(spark: SparkSession, folder: str) -> training.ModelBundle | None:
+    """The delay model saved for these tables, loaded from storage (trained first if needed)."""
     run = _train(spark, folder, reuse=True)
-    rejects.set_requests_aside(_requests(spark, folder))
-    return scoring_plan.score_requests(_requests(spark, folder), run.bundle)
+    return None if run is None else training.ModelBundle.load(spark, run.bundle_path)
 
 
-def trained_bundle(spark: SparkSession, folder: str) -> training.ModelBundle:
-    """The delay model bundle trained on these tables in this session (trained if needed)."""
-    return _train(spark, folder, reuse=True).bundle
+def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    rejects.set_requests_aside(_requests(spark, folder))
+    return scoring_plan.score_requests(_requests(spark, folder), saved_bundle(spark, folder))
 
 
 def delay_reason_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,11 +164,15 @@ def ingest_snapshots(store: RawFlightStore, snapshots: DataFrame, airports: Data
     spark = store.spark
     expired = store.expire(as_of, days)
     states = snap.parse_snapshot_states(snapshots, keep_fetched_at=landed_first)
-    built = ingest.build_raw_flights(states, airports, outcomes, created_at=as_of, landed_first=landed_first)
-    batch = apply_retention(built, as_of, days)
-    batch = _stage(spark, batch, "ingest-batch")
+    batch = _stage(spark, apply_retention(ingest.first_sightings(states, landed_first), as_of, days),
+                   "ingest-batch")
     attempted = batch.count()
-    fresh = flight_ids(ingest.new_flights(batch, store.read()))
+    # Only flights not stored yet are completed, from their own reports.
+    unseen = _stage(spark, ingest.new_flights(batch, store.read()), "ingest-unseen")
+    if unseen.isEmpty():
+        return IngestReport(attempted, 0, 0, expired, spark.createDataFrame([], schemas.RAW_FLIGHTS))
+    reports_of_unseen = outcomes.join(unseen.select(*ingest.KEY), ingest.KEY, "left_semi")
+    fresh = flight_ids(ingest.complete_sightings(unseen, airports, reports_of_unseen, created_at=as_of))
     if strict:
         quality.assert_conforming(fresh)
     valid, rejected = quality.split_conforming(fresh)
@@ -229,36 +233,31 @@ class MergeReport:
 def merge_late_outcomes(store: RawFlightStore, outcomes: DataFrame) -> MergeReport:
     """Apply the latest outcome report of each stored flight, rewriting changed dates only.
 
-    Only stored dates that the reports cover are read.  A row is updated
-    when its destination, delays or reason differ from the report (NULLs
-    compared as values); only the dates holding such rows are rewritten.
+    A row is updated when its destination, delays or reason differ from the
+    report (NULLs compared as values).  Keys and these values alone, of the
+    dates that the reports cover, tell which dates change; whole rows are
+    read from those dates only.
     """
     spark = store.spark
-    latest = ingest.latest_outcomes(outcomes).withColumn("_reported", F.lit(True))
+    latest = _stage(spark, ingest.latest_outcomes(outcomes), "latest-outcomes")
     bounds = ingest.batch_date_range(latest)
     if bounds is None:
         return MergeReport(0, 0, [])
-    stored = store.read().where(F.col(PARTITION_COLUMN).between(F.lit(bounds[0]),
-                                                                F.lit(bounds[1])))
-    renamed = latest.select(*ingest.KEY, "_reported",
+    renamed = latest.select(*ingest.KEY, F.lit(True).alias("_reported"),
                             *[F.col(c).alias(f"_new_{c}") for c in ingest.OUTCOME_VALUES])
-    joined = stored.join(renamed, ingest.KEY, "left")
-    reported = F.coalesce(F.col("_reported"), F.lit(False))
-    changed = reported & ~F.expr(" AND ".join(
-        f"({c} <=> _new_{c})" for c in ingest.OUTCOME_VALUES))
-    merged = joined.select(
-        *[F.when(reported, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-          if c in ingest.OUTCOME_VALUES else F.col(c) for c in schemas.RAW_FLIGHTS.fieldNames()],
-        reported.alias("_matched"), changed.alias("_changed"))
-    merged = _stage(spark, merged, "merge-outcomes")
-    counts = merged.agg(F.count_if("_matched").alias("m"), F.count_if("_changed").alias("u")) \
-        .first()
-    dates = [r[0] for r in merged.where("_changed").select(PARTITION_COLUMN).distinct()
-             .collect()]
+    changed = ~F.expr(" AND ".join(f"({c} <=> _new_{c})" for c in ingest.OUTCOME_VALUES))
+    by_date = (store.read().where(F.col(PARTITION_COLUMN).between(F.lit(bounds[0]), F.lit(bounds[1])))
+               .select(*ingest.KEY, *ingest.OUTCOME_VALUES).join(renamed, ingest.KEY)
+               .groupBy(PARTITION_COLUMN).agg(F.count("*").alias("matched"), F.count_if(changed).alias("updated"))
+               .collect())
+    dates = sorted(r[PARTITION_COLUMN] for r in by_date if r["updated"])
     if dates:
-        store.replace_partitions(merged.where(F.col(PARTITION_COLUMN).isin(dates))
-                                 .drop("_matched", "_changed"))
-    return MergeReport(int(counts["m"]), int(counts["u"]), sorted(dates))
+        covered = F.col(PARTITION_COLUMN).isin(dates)
+        joined = store.read().where(covered).join(renamed.where(covered), ingest.KEY, "left")
+        store.replace_partitions(joined.select(*[
+            F.when(F.col("_reported"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+            if c in ingest.OUTCOME_VALUES else F.col(c) for c in schemas.RAW_FLIGHTS.fieldNames()]))
+    return MergeReport(sum(r["matched"] for r in by_date), sum(r["updated"] for r in by_date), dates)
 
 
 def enforce_flight_key(store: RawFlightStore) -> int:

@@ -25,7 +25,11 @@ from skylag.operators import evaluation
 from skylag.operators import features as feat
 from skylag.operators import scoring
 from skylag.plans.versions import latest_version, next_version, publish
-from skylag.session import ensure_checkpoint_dir
+from skylag.session import cut_lineage
+
+
+#: Training rows that one task holds while trees grow.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass
@@ -120,6 +124,7 @@ BUNDLE_VOCABULARY_COLUMNS = {
 class TrainingRun:
     metrics: DataFrame
     bundle: ModelBundle
+    bundle_path: str
     test_rows: DataFrame
 
 
@@ -138,21 +143,23 @@ def retrain_delay_model(matrix: DataFrame, vocabularies: DataFrame, bundle_path:
     """
     params = params or TrainingParams()
     spark = matrix.sparkSession
-    ensure_checkpoint_dir(spark)
+    # Written once: the gate, the split, training and evaluation all read it.
+    matrix = cut_lineage(matrix)
     gate = feat.training_gate(matrix, minimum_rows).first()
     if not gate["proceed"]:
         return None
     split = feat.stratified_split(matrix, "id", params.test_share, params.seed)
-    split = split.persist()
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     weight = feat.positive_weight(train)
     weighted = train.withColumn(
         "weight", F.when(F.col("label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
-    weighted = weighted.persist()
+    # Every level of every tree is a job, so small data goes to few tasks.
+    tasks = -(-gate["rows"] // ROWS_PER_TASK)
+    weighted = weighted.repartition(tasks, "id").persist()
     started = dt.datetime.now(dt.timezone.utc)
     model = build_pipeline(params).fit(weighted)
-    scored = positive_probability(model, test).persist()
+    scored = cut_lineage(positive_probability(model, test).select("label", "probability_1"))
     quality = evaluation.classification_metrics(scored, params.threshold, "probability_1") \
         .first()
     auc = evaluation.roc_auc(scored, "probability_1").first()["auc"]
@@ -168,7 +175,7 @@ def retrain_delay_model(matrix: DataFrame, vocabularies: DataFrame, bundle_path:
     metrics = spark.createDataFrame([tuple(row[c] for c in RUN_METRICS)], METRICS_SCHEMA)
     log_run(spark, run_log_path, params, row, started)
     weighted.unpersist()
-    return TrainingRun(metrics, bundle, test)
+    return TrainingRun(metrics, bundle, bundle_path, test)
 
 
 METRICS_SCHEMA = T.StructType([

@@ -46,13 +46,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, setting a local one only when none is set."""
+    """Return the checkpoint folder; without one, a local session gets a temporary folder.
+
+    On a cluster executors could not reach such a folder, so the setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="skylag-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
