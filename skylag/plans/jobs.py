@@ -3,7 +3,8 @@
 Every job takes ``(spark, folder)``, where ``folder`` holds one Parquet table
 per name (``raw_flights.parquet``, ``snapshots.parquet`` ...).  Jobs are thin:
 they read with declared schemas and compose operators; all the work is in
-the operator modules.
+the operator modules.  Jobs with ``options`` pass these filters and limits on
+to the report of the same name.
 """
 
 from __future__ import annotations
@@ -108,28 +109,28 @@ def airport_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.airport_performance(fact(spark, folder))
 
 
-def filter_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.filter_flights(fact(spark, folder))
+def filter_flights(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.filter_flights(fact(spark, folder), **options)
 
 
-def recent_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.recent_flights(fact(spark, folder))
+def recent_flights(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.recent_flights(fact(spark, folder), **options)
 
 
-def most_delayed_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.most_delayed_routes(fact(spark, folder))
+def most_delayed_routes(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.most_delayed_routes(fact(spark, folder), **options)
 
 
-def top_airlines_by_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_airlines_by_rate(fact(spark, folder))
+def top_airlines_by_rate(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.top_airlines_by_rate(fact(spark, folder), **options)
 
 
-def top_airlines_by_avg_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_airlines_by_avg_delay(fact(spark, folder))
+def top_airlines_by_avg_delay(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.top_airlines_by_avg_delay(fact(spark, folder), **options)
 
 
-def top_routes_by_avg_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_routes_by_avg_delay(fact(spark, folder))
+def top_routes_by_avg_delay(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.top_routes_by_avg_delay(fact(spark, folder), **options)
 
 
 # -- reports over the raw table as stored --------------------------------------
@@ -150,12 +151,12 @@ def approx_unique_flights(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_unique_flights(raw(spark, folder))
 
 
-def top_airline_names(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_airline_names(raw(spark, folder))
+def top_airline_names(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.top_airline_names(raw(spark, folder), **options)
 
 
-def sample_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sample_flights(raw(spark, folder))
+def sample_flights(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return reports.sample_flights(raw(spark, folder), **options)
 
 
 # -- ingest: snapshots to raw flight records ------------------------------------
