@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from skylag.functions import flight as fl
 from skylag.functions import ratios as rt
 from skylag.functions import text as tx
 from skylag.operators import airports, ingest, prior
+from skylag.session import ensure_checkpoint_dir
 from skylag.sources import snapshots as snap
 
 
@@ -234,3 +236,11 @@ def test_not_null_and_accepted_values_checks(spark):
     bad = {r["value"]: r["count"] for r in quality.check_accepted_values(
         df, "stg_flights", "flight_type", fl.ACCEPTED_FLIGHT_TYPES).collect()}
     assert bad == {"charter": 2}
+
+
+def test_a_cluster_needs_a_shared_checkpoint_folder():
+    # Stands in for the session of a cluster.
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(session)
