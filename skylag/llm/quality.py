@@ -2,7 +2,8 @@
 
 Documents are described by the forms of their words (letters folded to ``a``
 and ``A``, digits to ``9``, signs kept), which separates prose from tables,
-symbol noise, shouting and stuttering in any language.  A truncated singular
+symbol noise, shouting and stuttering in any language.  Long words, such as
+whole paragraphs of scripts without spaces, are described piece by piece.  A truncated singular
 value decomposition turns form counts into latent-semantic vectors.  The
 labelled vectors are broadcast; every document takes exact cosine products
 with all of them, in blocks, and the nearest ones vote with their similarity
@@ -20,25 +21,32 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.session import work_folder
+
 #: Labelled documents kept as neighbours; bounds what is collected and broadcast.
 LABELLED_SAMPLE = 6000
 MAX_TERMS = 2000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 BLOCK_ROWS = 512
+#: Longer words are cut into pieces of this size, each with a form of its own.
+PIECE_BYTES = 64
 
 _RUNS = re.compile(rb"(a|A|9)\1+")
 _FOLD = bytes(ord("a") if code >= 0x80 or chr(code).islower() else
               ord("A") if chr(code).isupper() else
               ord("9") if chr(code).isdigit() else code for code in range(256))
+_PIECES = re.compile(rb"\S{1,%d}" % PIECE_BYTES)
 _REPEAT = b"="
+#: Stands for all forms that are not terms of the model; no word has an empty form.
+_OTHER = b""
 
 
 class _Forms(dict):
-    """Form of each word, worked out once per worker for frequent words."""
+    """Form of each piece of a word, worked out once per worker for frequent ones."""
 
     def __missing__(self, word: bytes) -> bytes:
-        form = _RUNS.sub(rb"\1", word[:64].translate(_FOLD))
+        form = _RUNS.sub(rb"\1", word.translate(_FOLD))
         if len(self) < 500_000:
             self[word] = form
         return form
@@ -50,19 +58,38 @@ _FORMS = _Forms()
 def word_forms(text: bytes | None) -> Counter:
     """Counts of word forms in a text, and of words that repeat the one before."""
     words = text.split() if text else []
-    counts = Counter(map(_FORMS.__getitem__, words))
+    long = max(map(len, words), default=0) > PIECE_BYTES
+    counts = Counter(map(_FORMS.__getitem__, _PIECES.findall(text) if long else words))
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     if repeats:
         counts[_REPEAT] += repeats
     return counts
 
 
-def _form_counts(texts: pd.Series) -> pd.DataFrame:
-    found = [word_forms(text) for text in texts]
+_COUNTS = "struct<forms: array<binary>, counts: array<long>>"
+
+
+def _as_columns(found: list[Counter]) -> pd.DataFrame:
     return pd.DataFrame({"forms": [list(c) for c in found],
                          "counts": [list(c.values()) for c in found]})
 
 
+def _form_counts(texts: pd.Series) -> pd.DataFrame:
+    return _as_columns([word_forms(text) for text in texts])
+
+
+def _term_counts(terms: dict[bytes, int]):
+    """Function that adds up the counts of all forms outside ``terms``."""
+    def reduce(forms: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        found = []
+        for own, numbers in zip(forms, counts):
+            found.append(Counter())
+            for form, count in zip(own, numbers):
+                found[-1][form if form in terms else _OTHER] += int(count)
+        return _as_columns(found)
+    return reduce
+
+
 @dataclass
 class NeighbourModel:
     """Latent-semantic projection and the labelled vectors that vote."""
@@ -110,21 +137,27 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, label_col: str = "quality
     """Learn from at most ``sample`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1 and labels without a document are ignored.  With
-    no usable label at all, every document later scores 0.5.
+    no usable label at all, every document later scores 0.5.  Terms are chosen
+    before counts are collected, as encoded texts have a new form in every piece.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample))
-    counted = F.pandas_udf(_form_counts, "struct<forms: array<binary>, counts: array<long>>")
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-            .join(F.broadcast(chosen), "_id")
-            .select("_label", counted("_text").alias("found"))
+    counted = F.pandas_udf(_form_counts, _COUNTS)
+    forms = f"{work_folder(docs.sparkSession, 'labelled-forms')}/forms"
+    (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+     .join(F.broadcast(chosen), "_id")
+     .select("_label", counted("_text").alias("found"))
+     .select(F.col("_label").cast("int"), "found.*").write.parquet(forms))
+    found = docs.sparkSession.read.schema("_label int, forms array<binary>, counts array<long>").parquet(forms)
+    frequent = (found.select(F.explode("forms").alias("form")).groupBy("form").agg(F.count("*").alias("n"))
+                .where("n >= 3").orderBy(F.desc("n"), "form").limit(MAX_TERMS).collect())
+    terms = {bytes(r.form): column for column, r in enumerate(frequent)}
+    reduced = F.pandas_udf(_term_counts(terms), _COUNTS)
+    rows = (found.select("_label", reduced("forms", "counts").alias("found"))
             .select("_label", "found.*").limit(2 * sample).collect())
     documents = [dict(zip(map(bytes, r.forms), r.counts)) for r in rows]
     labelled = np.array([r._label for r in rows], float)
-    spread = Counter(form for counts in documents for form in counts)
-    frequent = [form for form, n in sorted(spread.items(), key=lambda x: (-x[1], x[0])) if n >= 3]
-    terms = {form: column for column, form in enumerate(frequent[:MAX_TERMS])}
     model = NeighbourModel(terms, np.eye(len(terms), dtype=np.float32), np.empty((0, 0)),
                            labelled, float(labelled.mean()) if len(rows) else 0.5)
     if terms:

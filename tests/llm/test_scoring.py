@@ -24,6 +24,20 @@ def test_quality_learns_the_form_of_text(spark, table, prose):
     assert all((scores[n] >= 0.5) == (n % 2 == 0) for n in range(80, 120))
 
 
+def test_quality_reads_texts_without_spaces_to_the_end(spark, table):
+    # Made up for the test: all texts start alike and differ only far behind the start.
+    start = "\u6587\u5b57" * 40
+    rows = [(n, start + ("\u7ae0\u8282" * (50 + n) if n % 2 == 0 else "|#9;" * (80 + n))) for n in range(120)]
+    docs = table(rows)
+    model = quality.fit_neighbours(docs, _labelled(spark, [(n, 1 - n % 2) for n in range(80)], "quality"))
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", quality.quality_score(docs, model).alias("s")).collect()}
+    assert all((scores[n] >= 0.5) == (n % 2 == 0) for n in range(80, 120))
+
+
+def test_long_words_count_piece_by_piece():
+    assert quality.word_forms(b"Ab " + b"x" * 130 + b" 12") == {b"Aa": 1, b"a": 3, b"9": 1}
+
+
 def test_quality_of_odd_rows_and_without_labels(spark, table, odd_rows):
     docs = table(odd_rows)
     model = quality.fit_neighbours(docs, _labelled(spark, [(4, 1), (5, 0), (6, None), (99, 1)], "quality"))
