@@ -4,8 +4,9 @@ Texts are equal when they agree after white space is removed.  The leading
 bits of a text's hash name a slot of the directory, and slots share buckets.
 The directory starts with one bucket; while a bucket holds too many distinct
 hashes it is split, and the directory doubles when it has to.  Every bucket is
-a folder of the index.  Texts with the same hash are told apart by their
-bytes and stored one after the other.
+a folder of the index.  Texts are compared, and looked up later, only within
+their bucket; those with the same hash are told apart by their bytes and stored
+one after the other.
 """
 
 from __future__ import annotations
@@ -75,9 +76,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, DataFrame]:
     """Fingerprints of all rows and the index of distinct texts, both read from shared files.
 
-    Fingerprints: ``id``, ``hash``, ``digest``.  Index: ``bucket``, ``hash``,
-    ``digest``, ``keep_id``, ``group_size``.
+    Fingerprints: ``id``, ``hash``, ``digest``, ``bucket``.  Index: ``bucket``,
+    ``hash``, ``digest``, ``keep_id``, ``group_size``.
     """
+    return _build(docs, id_col, text_col, capacity)[:2]
+
+
+def _build(docs: DataFrame, id_col: str, text_col: str, capacity: int
+           ) -> tuple[DataFrame, DataFrame, list[tuple[int, int]]]:
+    """Fingerprints, index and the buckets of its directory."""
     spark = docs.sparkSession
     folder = work_folder(spark, "text-index")
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
@@ -92,16 +99,18 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Longest text first, then smallest id, as one number: such aggregates stay in hash tables.
     order = (F.col("length").cast("decimal(17,0)") * F.lit(_LENGTH_STEP)
              + (F.lit(_LAST_ID).cast("decimal(20,0)") - F.coalesce("id", F.lit(_LAST_ID))))
-    (texts.groupBy(F.xxhash64("plain").alias("hash"), "plain")
+    (texts.withColumn("hash", F.xxhash64("plain")).withColumn("bucket", _bucket(F.col("hash"), buckets))
+     .groupBy("bucket", "hash", "plain")
      .agg(F.max(order.cast("decimal(38,0)")).alias("best"), F.count("*").alias("group_size"))
-     .select(_bucket(F.col("hash"), buckets).alias("bucket"), "hash",
+     .select("bucket", "hash",
              F.unhex(F.sha2("plain", 256)).alias("digest"),
              (F.lit(_LAST_ID).cast("decimal(20,0)") - F.col("best") % F.lit(_LENGTH_STEP))
              .cast("long").alias("keep_id"), "group_size")
      .repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash", "digest")
      .write.partitionBy("bucket").parquet(f"{folder}/index"))
     schema = "hash long, digest binary, keep_id long, group_size long, bucket int"
-    return fingerprints, spark.read.schema(schema).parquet(f"{folder}/index")
+    return (fingerprints.withColumn("bucket", _bucket(F.col("hash"), buckets)),
+            spark.read.schema(schema).parquet(f"{folder}/index"), buckets)
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -115,7 +124,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     fingerprints, index = build_index(docs, id_col, text_col, capacity)
     keep = F.nullif("keep_id", F.lit(_LAST_ID))
-    return (fingerprints.join(index, ["hash", "digest"])
+    return (fingerprints.join(index, ["bucket", "hash", "digest"])
             .select(F.col("id").alias(id_col), keep.alias("keep_id"), "group_size",
                     F.col("id").eqNullSafe(keep).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
@@ -124,9 +133,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged."""
-    _, index = build_index(docs, id_col, text_col, capacity)
-    stays = index.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"))
-    keyed = (docs.withColumn("_digest", F.unhex(F.sha2(without_white_space(F.col(text_col)), 256)))
-             .withColumn("_keep", F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))))
-    return (keyed.join(stays, ["_digest", "_keep"], "left_semi")
+    _, index, buckets = _build(docs, id_col, text_col, capacity)
+    key = ["_bucket", "_hash", "_digest", "_keep"]
+    stays = index.select(*[F.col(c).alias(k) for c, k in zip(["bucket", "hash", "digest", "keep_id"], key)])
+    plain = without_white_space(F.col(text_col))
+    keyed = (docs.withColumns({"_hash": F.xxhash64(plain), "_digest": F.unhex(F.sha2(plain, 256)),
+                               "_keep": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))})
+             .withColumn("_bucket", _bucket(F.col("_hash"), buckets)))
+    return (keyed.join(stays, key, "left_semi")
             .dropDuplicates(["_digest", "_keep"]).select(*[F.col(f"`{c}`") for c in docs.columns]))

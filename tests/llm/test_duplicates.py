@@ -115,3 +115,12 @@ def test_every_hash_lies_in_its_bucket(spark, table):
     sizes = index.groupBy("bucket").agg(F.count("*").alias("n"), F.min(exact_duplicates._slot(F.col("hash"))).alias("low"))
     found = sizes.collect()
     assert len(found) > 10 and all(r.n <= 20 and r.low >= r.bucket for r in found)
+
+
+def test_texts_are_looked_up_in_their_own_bucket(table):
+    docs = table([(n, f"text {n % 200}") for n in range(300)])
+    fingerprints, index = exact_duplicates.build_index(docs, capacity=20)
+    found = fingerprints.join(index, ["bucket", "hash", "digest"])
+    assert found.count() == 300 and found.select("bucket").distinct().count() > 5
+    dropped = exact_duplicates.drop_copies(docs, capacity=20)
+    assert sorted(r.doc_id for r in dropped.collect()) == list(range(200))
