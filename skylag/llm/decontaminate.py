@@ -10,25 +10,52 @@ than the shortest phrase cannot match, so the index holds only the rest.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.fm_index import FMIndex
 from skylag.llm.words import plain_words
+from skylag.session import work_folder
 
 WINDOW_WORDS = 13
-#: Benchmark text searched in one pass over the documents, which bounds the
-#: phrases sent to every task; larger benchmarks take several passes.
+#: Distinct phrases, with the ids of their items, searched in one pass over the
+#: documents.  This bounds what the driver and every task hold; larger
+#: benchmarks take several passes.
 PASS_BYTES = 16_000_000
+#: Phrases that a task cuts from items before it hands them on.
+CUT_PHRASES = 20_000
 #: A document is contaminated when at least one word in so many is matched.
 CONTAMINATED_ONE_IN = 20
 
 _SEPARATOR = 1
-_HITS = "struct<n_words: long, starts: array<long>, ends: array<long>, items: array<string>>"
+_HITS = "n_words long, starts array<long>, ends array<long>, items array<string>"
+_ROW = "_passages_row"
+
+
+def _cut_phrases(window: int):
+    """Function that cuts items into windows of words, joined by spaces."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        items, phrases = [], []
+        for batch in batches:
+            for item, text in zip(batch["item"], batch["text"]):
+                words = plain_words(text)
+                length = min(window, len(words))
+                for start in range(len(words) - length + 1 if words else 0):
+                    items.append(item)
+                    phrases.append(b" ".join(words[start:start + length]))
+                    if len(phrases) == CUT_PHRASES:
+                        yield pd.DataFrame({"item": items, "phrase": phrases})
+                        items, phrases = [], []
+        if phrases:
+            yield pd.DataFrame({"item": items, "phrase": phrases})
+    return cut
 
 
 @dataclass
@@ -40,17 +67,15 @@ class Phrases:
     items: dict[int, list[list[str]]]
 
     @classmethod
-    def of(cls, items: list[tuple[str, bytes | None]], window: int) -> Phrases:
+    def of(cls, phrases: Iterable[tuple[bytes, list[str]]]) -> Phrases:
         symbols: dict[bytes, int] = {}
-        owners: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for item, text in items:
-            words = [symbols.setdefault(w, len(symbols) + 2) for w in plain_words(text)]
-            length = min(window, len(words))
-            for start in range(len(words) - length + 1 if words else 0):
-                phrase = tuple(words[start:start + length])
-                owners.setdefault(length, {}).setdefault(phrase, set()).add(item)
-        return cls(symbols, {n: np.array(list(found), np.int64) for n, found in owners.items()},
-                   {n: [sorted(x) for x in found.values()] for n, found in owners.items()})
+        coded: dict[int, array] = {}
+        items: dict[int, list[list[str]]] = {}
+        for phrase, owners in phrases:
+            words = [symbols.setdefault(w, len(symbols) + 2) for w in phrase.split()]
+            coded.setdefault(len(words), array("q")).extend(words)
+            items.setdefault(len(words), []).append(owners)
+        return cls(symbols, {n: np.array(c, np.int64).reshape(-1, n) for n, c in coded.items()}, items)
 
     def find(self, texts: pd.Series) -> pd.DataFrame:
         """Matched spans (in words, merged, end exclusive) and items of each text."""
@@ -111,13 +136,37 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _search(docs: DataFrame, phrases: Phrases, text_col: str) -> Column:
+def _search(docs: DataFrame, phrases: Phrases, text_col: str) -> tuple[Column, Broadcast]:
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
 
     def search(texts: pd.Series) -> pd.DataFrame:
         return shared.value.find(texts)
 
-    return F.pandas_udf(search, _HITS)(F.col(text_col).cast("binary"))
+    return F.pandas_udf(search, f"struct<{_HITS}>")(F.col(text_col).cast("binary")), shared
+
+
+def _search_in_passes(docs: DataFrame, parts: Iterable[Phrases], text_col: str, folder: str,
+                      into: str) -> DataFrame:
+    """``docs`` with the hits of all parts; each part's are stored before the next is sent out."""
+    spark = docs.sparkSession
+    numbered = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    numbered.write.parquet(f"{folder}/documents")
+    stored = spark.read.schema(numbered.schema).parquet(f"{folder}/documents")
+    written = []
+    for number, phrases in enumerate(parts):
+        hits, shared = _search(stored, phrases, text_col)
+        written.append(f"{folder}/hits-{number}")
+        # The first pass keeps all documents, for their numbers of words.
+        (stored.select(_ROW, hits.alias("hits")).select(_ROW, "hits.*")
+         .where((F.size("items") > 0) | F.lit(number == 0)).write.parquet(written[-1]))
+        shared.destroy()
+    spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
+    hits = (spark.read.schema(f"{_ROW} long, {_HITS}").parquet(*written).groupBy(_ROW)
+            .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list(spans)).alias("spans"),
+                 F.flatten(F.collect_list("items")).alias("items"))
+            .select(_ROW, F.struct("n_words", _merged(F.array_sort("spans")).alias("spans"),
+                                   F.array_sort(F.array_distinct("items")).alias("items")).alias(into)))
+    return stored.join(hits, _ROW).drop(_ROW)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, into: str = "passages",
@@ -130,31 +179,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, into: str = "passages",
     nor overlap, end exclusive; ``n_hit``, words inside them; ``items``, sorted
     ids of the items found; ``contaminated``.  Null and empty texts have no
     words and match nothing; items without words are ignored; an item without
-    id is reported as an empty string.
+    id is reported as an empty string.  A benchmark that takes several passes
+    is searched at once, over a stored copy of ``docs``.
     """
     queries = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
                                F.col(item_text_col).cast("binary").alias("text"))
-    size = queries.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = int(size // pass_bytes) + 1
-    found = []
-    for number in range(passes):
-        part = queries.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number)
-        phrases = Phrases.of([(r.item, r.text) for r in part.collect()], window)
-        found.append(f"_passages_{number}")
-        docs = docs.withColumn(found[-1], _search(docs, phrases, text_col))
-    spans = F.arrays_zip(F.col(f"{found[0]}.starts").alias("start"), F.col(f"{found[0]}.ends").alias("end"))
-    items = F.col(f"{found[0]}.items")
-    if passes > 1:
-        spans = _merged(F.array_sort(F.concat(*[F.arrays_zip(
-            F.col(f"{c}.starts").alias("start"), F.col(f"{c}.ends").alias("end")) for c in found])))
-        items = F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.items") for c in found])))
-    docs = docs.withColumn(into, F.struct(F.col(f"{found[0]}.n_words").alias("n_words"),
-                                          spans.alias("spans"), items.alias("items")))
+    folder = work_folder(docs.sparkSession, "passages")
+    (queries.mapInPandas(_cut_phrases(window), "item string, phrase binary")
+     .groupBy("phrase").agg(F.array_sort(F.collect_set("item")).alias("items"))
+     .write.parquet(f"{folder}/phrases"))
+    stored = docs.sparkSession.read.schema("phrase binary, items array<string>").parquet(f"{folder}/phrases")
+    held = F.length("phrase") + F.aggregate("items", F.lit(0).cast("long"), lambda n, i: n + F.length(i))
+    passes = int((stored.agg(F.sum(held)).first()[0] or 0) // pass_bytes) + 1
+
+    def part(number: int) -> Phrases:
+        chosen = stored.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == number)
+        return Phrases.of((bytes(r.phrase), r["items"]) for r in chosen.collect())
+
+    if passes == 1:
+        found, _ = _search(docs, part(0), text_col)
+        docs = docs.withColumn("_passages", found)
+        spans = F.arrays_zip(F.col("_passages.starts").alias("start"), F.col("_passages.ends").alias("end"))
+        docs = docs.withColumn(into, F.struct("_passages.n_words", spans.alias("spans"), "_passages.items"))
+    else:
+        found = _search_in_passes(docs, map(part, range(passes)), text_col, folder, "_passages")
+        docs = found.withColumn(into, F.col("_passages"))
     hit = F.aggregate(F.col(f"{into}.spans"), F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     docs = docs.withColumn(into, F.col(into).withField("n_hit", hit))
     contaminated = (F.col(f"{into}.n_hit") > 0) & (
         F.col(f"{into}.n_hit") * CONTAMINATED_ONE_IN >= F.col(f"{into}.n_words"))
-    return docs.withColumn(into, F.col(into).withField("contaminated", contaminated)).drop(*found)
+    return docs.withColumn(into, F.col(into).withField("contaminated", contaminated)).drop("_passages")
 
 
 def _merged(spans: Column) -> Column:

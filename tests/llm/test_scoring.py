@@ -113,6 +113,22 @@ def test_passages_equal_brute_force_in_one_pass_and_in_several(spark, table, pro
             assert all(a.end < b.start for a, b in zip(row.spans, row.spans[1:]))
 
 
+def test_a_long_item_is_spread_over_passes(spark, table, prose, monkeypatch):
+    sizes, search = [], decontaminate._search
+
+    def counted(docs, phrases, text_col):
+        sizes.append(sum(map(len, phrases.by_length.values())))
+        return search(docs, phrases, text_col)
+
+    monkeypatch.setattr(decontaminate, "_search", counted)
+    item = prose(300, 5000)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = table([(1, " ".join(item)), (1, " ".join(item[100:150])), (None, "other words")])
+    found = decontaminate.find_passages(docs, benchmark, pass_bytes=5000).collect()
+    assert sorted((r.passages.n_words, r.passages.n_hit) for r in found) == [(2, 0), (50, 50), (300, 300)]
+    assert len(sizes) > 2 and sum(sizes) == 288 and max(sizes) < 144
+
+
 def test_passages_of_odd_rows_and_an_empty_benchmark(spark, table, odd_rows):
     nothing = spark.createDataFrame([], "item_id long, text string")
     found = decontaminate.find_passages(table(odd_rows), nothing).collect()
