@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.llm.words import plain_words, word_hashes
+from skylag.session import work_folder
 
 #: Labelled documents of either class used to fit the model.
-LABELLED_SAMPLE = 1500
+LABELLED_SAMPLE = 5000
 GRADES = 3
 MAX_TERMS = 5000
 #: Standard errors by which a word's rate must differ between the classes.
@@ -39,6 +40,17 @@ def _distinct_words(texts: pd.Series) -> pd.Series:
                      dtype=object)
 
 
+def _places(kept: np.ndarray):
+    """Function that gives the places in ``kept`` (sorted) of the words of each document."""
+    def find(words: pd.Series) -> pd.Series:
+        found = []
+        for own in words:
+            at = np.minimum(np.searchsorted(kept, own), len(kept) - 1)
+            found.append(at[kept[at] == own])
+        return pd.Series(found, dtype=object)
+    return find
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -92,7 +104,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     """Fit on at most ``sample`` labelled documents of each class, chosen by id hash.
 
     Without documents of both classes nothing can be learnt, and every
-    document later has severity 0.
+    document later has severity 0.  Words are counted in Spark, and only those
+    that tell the classes apart are collected.
     """
     chosen = None
     for label in (0, 1):
@@ -101,35 +114,37 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
                 .orderBy(F.xxhash64("_id"), "_id").limit(sample))
         chosen = part if chosen is None else chosen.unionAll(part)
     distinct = F.pandas_udf(_distinct_words, "array<long>")
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-            .join(F.broadcast(chosen), "_id")
-            .select("_label", distinct("_text").alias("_words"))
-            .limit(4 * sample).toPandas())
-    toxic = rows["_label"].to_numpy() == 1
+    words = f"{work_folder(docs.sparkSession, 'labelled-words')}/words"
+    (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+     .join(F.broadcast(chosen), "_id")
+     .select("_label", distinct("_text").alias("_words")).write.parquet(words))
+    found = docs.sparkSession.read.schema("_label int, _words array<long>").parquet(words)
+    sizes = {r["_label"]: r["n"] for r in found.groupBy("_label").agg(F.count("*").alias("n")).collect()}
     never = SeverityModel({}, np.full(GRADES, np.inf))
-    if toxic.all() or not toxic.any():
+    if len(sizes) < 2:
         return never
-    words = [np.asarray(w, np.int64).view(np.uint64) for w in rows["_words"]]
-    terms, column = np.unique(np.concatenate(words), return_inverse=True)
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    in_toxic = np.bincount(column[toxic[owner]], minlength=len(terms))
-    in_clean = np.bincount(column[~toxic[owner]], minlength=len(terms))
-    share = (in_toxic + in_clean) / len(words)
-    common = np.maximum(in_toxic / toxic.sum(), in_clean / (~toxic).sum()) >= LEAST_SHARE
-    error = np.sqrt(share * (1 - share) * (1 / toxic.sum() + 1 / (~toxic).sum())) + 1e-12
-    deviation = (in_toxic / toxic.sum() - in_clean / (~toxic).sum()) / error
+    common = (found.select("_label", F.explode("_words").alias("word")).groupBy("word")
+              .agg(F.count_if(F.col("_label") == 1).alias("toxic"), F.count_if(F.col("_label") == 0).alias("clean"))
+              .where(F.greatest(F.col("toxic") / sizes[1], F.col("clean") / sizes[0]) >= LEAST_SHARE)
+              .toPandas().sort_values("word"))
+    in_toxic, in_clean = common["toxic"].to_numpy(), common["clean"].to_numpy()
+    share = (in_toxic + in_clean) / (sizes[0] + sizes[1])
+    error = np.sqrt(share * (1 - share) * (1 / sizes[1] + 1 / sizes[0])) + 1e-12
+    deviation = (in_toxic / sizes[1] - in_clean / sizes[0]) / error
     strongest = np.argsort(-np.abs(deviation), kind="stable")[:MAX_TERMS]
-    kept = strongest[(common & (np.abs(deviation) >= LEAST_DEVIATION))[strongest]]
+    kept = np.sort(strongest[np.abs(deviation[strongest]) >= LEAST_DEVIATION])
     if not len(kept):
         return never
-    place = np.full(len(terms), -1)
-    place[kept] = np.arange(len(kept))
-    used = place[column] >= 0
-    present, columns = owner[used], place[column[used]]
-    markers = np.bincount(present, (deviation[kept] > 0)[columns], len(words)).astype(int)
+    terms = common["word"].to_numpy(np.int64)[kept]
+    rows = (found.select("_label", F.pandas_udf(_places(terms), "array<long>")("_words").alias("_places"))
+            .limit(4 * sample).toPandas())
+    toxic = rows["_label"].to_numpy() == 1
+    columns = np.concatenate([np.asarray(p, np.int64) for p in rows["_places"]])
+    present = np.repeat(np.arange(len(rows)), [len(p) for p in rows["_places"]])
+    markers = np.bincount(present, (deviation[kept] > 0)[columns], len(rows)).astype(int)
     grades = np.where(toxic, np.clip(markers, 1, GRADES), 0)
     weights, thresholds = fit_cumulative_link(present, columns, grades, len(kept), GRADES)
-    return SeverityModel(dict(zip(terms[kept].tolist(), weights.tolist())), thresholds)
+    return SeverityModel(dict(zip(terms.view(np.uint64).tolist(), weights.tolist())), thresholds)
 
 
 def severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> Column:

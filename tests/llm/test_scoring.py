@@ -59,6 +59,20 @@ def test_toxicity_grades_rise_with_markers(spark, table, prose):
         assert abs(found[n].expected - n % 4) < 0.6
 
 
+def test_toxicity_learns_from_thousands_of_documents_by_their_telling_words(spark, table, prose, monkeypatch):
+    seen, fit = [], toxicity.fit_cumulative_link
+
+    def watched(rows, columns, grades, width, levels):
+        seen.append((len(grades), width))
+        return fit(rows, columns, grades, width, levels, steps=5)
+
+    monkeypatch.setattr(toxicity, "fit_cumulative_link", watched)
+    # "vilea" stands for an insult; made up for the test.
+    docs = table([(n, " ".join(prose(3) + ["vilea"] * (n % 2) + [f"own{n}"])) for n in range(4000)])
+    toxicity.fit_severity(docs, _labelled(spark, [(n, n % 2) for n in range(4000)], "toxic"))
+    assert seen == [(4000, 1)]
+
+
 def test_toxicity_of_odd_rows_and_of_one_class(spark, table, odd_rows):
     docs = table(odd_rows)
     model = toxicity.fit_severity(docs, _labelled(spark, [(4, 0), (5, 0)], "toxic"))
