@@ -77,7 +77,8 @@ def pack(documents: Iterator[tuple[int | None, np.ndarray]], window: int) -> Ite
         for start in range(0, whole, window):
             yield [(document, start, len(ids), ids[start:start + window])]
         if whole < len(ids):
-            full = packer.place((document, whole, len(ids), ids[whole:]))
+            # A copy, so an open window does not hold on to the whole document.
+            full = packer.place((document, whole, len(ids), ids[whole:].copy()))
             if full:
                 yield full
     yield from packer.finish()

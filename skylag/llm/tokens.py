@@ -12,8 +12,10 @@ import struct
 
 import numpy as np
 
-#: Words a worker process remembers; it meets the frequent ones first.
-CACHED_WORDS = 1_000_000
+from skylag.llm.word_cache import WordCache
+
+#: Bytes of words and their ids that a worker process remembers for each tokenizer.
+CACHE_BYTES = 96_000_000
 
 #: A character that is a token of its own between pieces encoded in one call.
 MARK = "\x01"
@@ -34,7 +36,7 @@ class TokenEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.words: dict[str, bytes | None] = {}
+        self.words = WordCache(CACHE_BYTES)
         self.line_break = self._encode("\n")
         self.mark = np.frombuffer(self._encode(" " + MARK), "<u4")
 
@@ -64,9 +66,7 @@ class TokenEncoder:
         except TypeError:
             return self._encode(text)
         finally:
-            if unseen and len(words) > CACHED_WORDS:
-                for piece in unseen:
-                    del words[piece]
+            words.settle(unseen)
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces; None where white space meets white space (or a mark)."""

@@ -9,8 +9,10 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from skylag.llm.word_cache import LONGEST_WORD
+
 #: Words kept by a worker process between documents before the table starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,7 +27,9 @@ class WordHashes(dict):
     """64-bit hash of each word, computed once per worker for frequent words."""
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = value
         return value
 
 
