@@ -7,10 +7,10 @@ subpackage with its production parameters and returns one row per document
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.llm import (decontaminate, exact_duplicates, near_duplicates, packing, quality,
+from skylag.llm import (clustering, decontaminate, exact_duplicates, near_duplicates, packing, pieces, quality,
                         secret_scan, token_counts, token_files, toxicity)
 from skylag.llm.tokens import tokenizer_path
 from skylag.session import work_folder
@@ -102,3 +102,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
                                   end_id=0).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the squared distances summed by cluster and over all."""
+    def shuffled(vec_id):
+        return F.sha2(F.concat(F.lit("2:"), vec_id.cast("string")).cast("binary"), 256)
+
+    labels, centroids = clustering.cluster_vectors(_table(spark, folder, "embeddings"), shuffled)
+    sums = labels.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each of the few clusters.
+    described = centroids.join(sums, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
+    return labels.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into pieces and decoded again; ``n_bytes`` of its text lie in their spans."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    found = pieces.encode_pieces(_table(spark, folder, "documents"), model)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"))
