@@ -57,7 +57,7 @@ class TokenEncoder:
             return b""
         # Pieces follow a space, or begin with the line break they follow; so does the first.
         pieces = ("\n" + text.replace("\n", " \n")).split(" ")
-        words = self.words
+        words = self.words.known
         unseen = set(pieces).difference(words)
         if unseen:
             self._learn(unseen)
@@ -66,16 +66,16 @@ class TokenEncoder:
         except TypeError:
             return self._encode(text)
         finally:
-            words.settle(unseen)
+            self.words.settle(unseen)
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces; None where white space meets white space (or a mark)."""
-        self.words.update(dict.fromkeys(pieces))
+        self.words.known.update(dict.fromkeys(pieces))
         known = [p for p in pieces if p and p.strip() == p.removeprefix("\n") != "" and MARK not in p]
         joined = "".join([f"{p if p[0] == '\n' else ' ' + p} {MARK}" for p in known])
         ids = self._encode(joined)
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[-1]) + 1
         start = 0
         for piece, end in zip(known, (4 * ends).tolist()):
-            self.words[piece] = ids[start:end - self.mark.nbytes]
+            self.words.known[piece] = ids[start:end - self.mark.nbytes]
             start = end

@@ -10,21 +10,23 @@ LONGEST_WORD = 48
 _OVERHEAD = 200
 
 
-class WordCache(dict):
-    """Values by word, up to about ``room`` bytes; frequent words come first, so they stay.
+class WordCache:
+    """``known`` values by word, up to about ``room`` bytes; frequent words come first, so they stay.
 
-    Add the values of a text's new words, use them, then call ``settle``.
+    Add the values of a text's new words to ``known``, use them, then call ``settle``.
     """
 
     def __init__(self, room: int):
-        super().__init__()
+        # A plain dict: sets subtract those quickly.
+        self.known: dict = {}
         self.room = room
 
     def settle(self, added: Iterable) -> None:
         """Keep the short words among those just added while there is room, and forget the others."""
+        known = self.known
         for word in added:
-            size = _OVERHEAD + len(word) + len(self[word] or b"")
+            size = _OVERHEAD + len(word) + len(known[word] or b"")
             if len(word) > LONGEST_WORD or size > self.room:
-                del self[word]
+                del known[word]
             else:
                 self.room -= size
