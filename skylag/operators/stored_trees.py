@@ -28,10 +28,12 @@ LEAF = "leaf"
 
 @dataclass
 class StoredTrees:
-    """Compared input (-1 at leaves) and value of every node, by tree and position."""
+    """All nodes of a model in one list: compared input (-1 at leaves), value, and the two nodes below."""
 
+    roots: np.ndarray
     inputs: np.ndarray
     values: np.ndarray
+    below: np.ndarray
 
     @classmethod
     def load(cls, nodes: DataFrame) -> StoredTrees:
@@ -39,25 +41,24 @@ class StoredTrees:
         rows = collect_bounded(nodes.select("tree", "position", "feature", "value"), MAX_NODES, "model")
         if not rows:
             raise ValueError("no delay model is stored")
-        trees = {tree: i for i, tree in enumerate(sorted({r.tree for r in rows}))}
-        shape = (len(trees), max(r.position for r in rows) + 1)
-        inputs, values = np.full(shape, -1), np.full(shape, np.nan)
-        for r in rows:
-            place = trees[r.tree], r.position
-            inputs[place] = -1 if r.feature == LEAF else schemas.MODEL_FEATURES.index(r.feature)
-            values[place] = r.value
-        return cls(inputs, values)
+        rows = sorted(rows)
+        index = {(r.tree, r.position): i for i, r in enumerate(rows)}
+        below = [(i, i) if r.feature == LEAF else (index[r.tree, 2 * r.position], index[r.tree, 2 * r.position + 1])
+                 for i, r in enumerate(rows)]
+        return cls(np.array([i for i, r in enumerate(rows) if r.position == 1]),
+                   np.array([-1 if r.feature == LEAF else schemas.MODEL_FEATURES.index(r.feature) for r in rows]),
+                   np.array([r.value for r in rows]), np.array(below))
 
     def probability(self, encoded: pd.DataFrame) -> pd.Series:
         """Chance of a delay for each row of encoded model inputs."""
         x = encoded[schemas.MODEL_FEATURES].to_numpy(float)
         rows, total = np.arange(len(x)), np.zeros(len(x))
-        for inputs, values in zip(self.inputs, self.values):
-            at = np.ones(len(x), np.int64)
-            while (inner := inputs[at] >= 0).any():
-                right = x[rows, inputs[at]] >= values[at]
-                at = np.where(inner, 2 * at + right, at)
-            total += values[at]
+        for root in self.roots:
+            at = np.full(len(x), root)
+            while (self.inputs[at] >= 0).any():
+                # A leaf leads to itself.
+                at = self.below[at, (x[rows, self.inputs[at]] >= self.values[at]).astype(int)]
+            total += self.values[at]
         return pd.Series(1 / (1 + np.exp(-total)))
 
     def score(self, encoded: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from skylag.operators import evaluation, features, ingest, prior, quality, scori
 from skylag.operators import reports, stored_trees
 from skylag.operators import warehouse as wh
 from skylag.plans import rejects, scoring_plan, storage, training
+from skylag.operators.boosting import NODES
 from skylag.session import cut_lineage, work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
@@ -462,6 +463,12 @@ def retrain_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([], training.METRICS_SCHEMA) if run is None else run.metrics
 
 
+def publish_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees of a newly trained model, one row per node; none when there are too few features."""
+    run = _train(spark, folder, reuse=False)
+    return spark.createDataFrame([], NODES) if run is None else run.bundle.nodes
+
+
 def model_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     run = _train(spark, folder, reuse=True)
     if run is None:

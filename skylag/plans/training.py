@@ -1,9 +1,8 @@
 """Gate, split, weight, train, evaluate, save and log the delay classifier.
 
-Training uses MLlib's gradient-boosted trees on the eleven numeric inputs.
-Only vocabularies, trees and metrics ever reach the driver; the training
-rows stay distributed and are cached for the boosting iterations, with
-periodic checkpoints to the shared checkpoint folder cutting the lineage.
+Only vocabularies, trees, metrics and sums over the training rows ever reach
+the driver.  A model is a table of tree nodes, saved with its threshold, feature
+order and vocabularies.
 """
 
 from __future__ import annotations
@@ -12,10 +11,6 @@ import datetime as dt
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,59 +19,31 @@ from skylag import schemas
 from skylag.operators import evaluation
 from skylag.operators import features as feat
 from skylag.operators import scoring
+from skylag.operators.boosting import BoostingParams, grow_trees
+from skylag.operators.stored_trees import StoredTrees
 from skylag.plans.versions import latest_version, next_version, publish
 from skylag.session import cut_lineage
 
 
-#: Training rows that one task holds while trees grow.
-ROWS_PER_TASK = 50_000
-
-
 @dataclass
 class TrainingParams:
-    """Boosted-tree settings; defaults follow the delay model's published configuration."""
-
-    max_iter: int = 200
-    max_depth: int = 5
-    step_size: float = 0.05
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    min_instances_per_node: int = 3
-    seed: int = 42
+    """Settings of a training run; defaults follow the delay model's published configuration."""
+
+    boosting: BoostingParams = field(default_factory=BoostingParams)
+    split_seed: int = feat.SPLIT_SEED
     threshold: float = 0.3
     test_share: float = feat.TEST_SHARE
-    checkpoint_interval: int = 10
 
     def as_strings(self) -> dict[str, str]:
-        return {k: str(v) for k, v in self.__dict__.items()}
-
-
-def build_pipeline(params: TrainingParams) -> Pipeline:
-    assembler = VectorAssembler(inputCols=schemas.MODEL_FEATURES, outputCol="features",
-                                handleInvalid="keep")
-    gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", weightCol="weight",
-        maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, seed=params.seed,
-        lossType="logistic", checkpointInterval=params.checkpoint_interval)
-    return Pipeline(stages=[assembler, gbt])
-
-
-def positive_probability(model: PipelineModel, rows: DataFrame,
-                         out: str = "probability_1") -> DataFrame:
-    """Score rows with the pipeline; the probability of the delayed class."""
-    scored = model.transform(rows)
-    p = vector_to_array(F.col("probability")).getItem(1)
-    kept = [c for c in rows.columns if c != out]
-    return scored.select(*kept, p.alias(out))
+        own = {k: str(v) for k, v in self.__dict__.items() if k != "boosting"}
+        return own | {k: str(v) for k, v in self.boosting.__dict__.items()}
 
 
 @dataclass
 class ModelBundle:
-    """Model, threshold, feature order and vocabularies, kept and saved together."""
+    """Tree nodes, threshold, feature order and vocabularies, kept and saved together."""
 
-    model: PipelineModel
+    nodes: DataFrame
     threshold: float
     feature_columns: list[str]
     vocabularies: DataFrame
@@ -86,7 +53,7 @@ class ModelBundle:
         """Save as the newest version at ``path``."""
         spark = self.vocabularies.sparkSession
         version = next_version(spark, path)
-        self.model.write().save(f"{version}/model")
+        self.nodes.coalesce(1).write.parquet(f"{version}/nodes")
         self.vocabularies.write.parquet(f"{version}/vocabulary")
         meta = dict(self.metadata, threshold=self.threshold, feature_columns=self.feature_columns)
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
@@ -98,9 +65,9 @@ class ModelBundle:
         """The newest bundle saved at ``path``, by this or any earlier process."""
         version = latest_version(spark, path)
         meta = json.loads(spark.read.text(f"{version}/metadata").first()[0])
-        model = PipelineModel.load(f"{version}/model")
+        nodes = spark.read.parquet(f"{version}/nodes")
         vocab = spark.read.parquet(f"{version}/vocabulary")
-        return cls(model, float(meta["threshold"]), list(meta["feature_columns"]), vocab, meta)
+        return cls(nodes, float(meta["threshold"]), list(meta["feature_columns"]), vocab, meta)
 
     def encode(self, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Encode typed requests with this bundle's vocabularies; unseen -> vocabulary size."""
@@ -110,7 +77,8 @@ class ModelBundle:
                                               columns=BUNDLE_VOCABULARY_COLUMNS, keep=keep)
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        return positive_probability(self.model, encoded, "probability")
+        """Add the ``probability`` of a delay to encoded rows."""
+        return StoredTrees.load(self.nodes).score(encoded)
 
 
 # Model input -> training vocabulary it is coded with.
@@ -148,33 +116,29 @@ def retrain_delay_model(matrix: DataFrame, vocabularies: DataFrame, bundle_path:
     gate = feat.training_gate(matrix, minimum_rows).first()
     if not gate["proceed"]:
         return None
-    split = feat.stratified_split(matrix, "id", params.test_share, params.seed)
+    split = feat.stratified_split(matrix, "id", params.test_share, params.split_seed)
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     weight = feat.positive_weight(train)
     weighted = train.withColumn(
         "weight", F.when(F.col("label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
-    # Every level of every tree is a job, so small data goes to few tasks.
-    tasks = -(-gate["rows"] // ROWS_PER_TASK)
-    weighted = weighted.repartition(tasks, "id").persist()
+    sizes = split.groupBy("side").count().collect()
+    size = {r["side"]: int(r["count"]) for r in sizes}
     started = dt.datetime.now(dt.timezone.utc)
-    model = build_pipeline(params).fit(weighted)
-    scored = cut_lineage(positive_probability(model, test).select("label", "probability_1"))
+    nodes = grow_trees(weighted, schemas.MODEL_FEATURES, size["train"], params.boosting)
+    bundle = ModelBundle(nodes, params.threshold, list(schemas.MODEL_FEATURES), vocabularies,
+                         {"trained_at": started.isoformat(), "params": params.as_strings()})
+    scored = cut_lineage(bundle.score(test).select("label", F.col("probability").alias("probability_1")))
     quality = evaluation.classification_metrics(scored, params.threshold, "probability_1") \
         .first()
     auc = evaluation.roc_auc(scored, "probability_1").first()["auc"]
-    sizes = split.groupBy("side").count().collect()
-    size = {r["side"]: int(r["count"]) for r in sizes}
     row = {"train_size": size.get("train", 0), "test_size": size.get("test", 0),
            "scale_pos_weight": float(weight), "threshold": float(params.threshold),
            "accuracy": float(quality["accuracy"]), "precision": float(quality["precision"]),
            "recall": float(quality["recall"]), "f1": float(quality["f1"]), "auc": float(auc)}
-    bundle = ModelBundle(model, params.threshold, list(schemas.MODEL_FEATURES), vocabularies,
-                         {"trained_at": started.isoformat(), "params": params.as_strings()})
     bundle.save(bundle_path)
     metrics = spark.createDataFrame([tuple(row[c] for c in RUN_METRICS)], METRICS_SCHEMA)
     log_run(spark, run_log_path, params, row, started)
-    weighted.unpersist()
     return TrainingRun(metrics, bundle, bundle_path, test)
 
 

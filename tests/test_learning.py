@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.operators import evaluation, features, ranking
+from skylag.operators.boosting import BoostingParams
 from skylag.plans import training
 
 
@@ -111,7 +112,7 @@ def _planted(spark, n=1500):
 def test_training_finds_planted_signal_and_bundle_roundtrips(spark, tmp_path):
     matrix = _planted(spark)
     vocab = spark.createDataFrame([("airline", "AA", 0)], "column string, value string, code int")
-    params = training.TrainingParams(max_iter=15)
+    params = training.TrainingParams(BoostingParams(trees=15))
     run = training.retrain_delay_model(matrix, vocab, str(tmp_path / "bundle"),
                                        str(tmp_path / "log"), params)
     m = run.metrics.first()
@@ -123,7 +124,7 @@ def test_training_finds_planted_signal_and_bundle_roundtrips(spark, tmp_path):
     assert same["rows_scored"] == 300 and same["max_abs_difference"] == 0.0
     assert same["same_threshold"]
     log = spark.read.parquet(str(tmp_path / "log")).collect()
-    assert len(log) == 1 and log[0]["params"]["max_iter"] == "15"
+    assert len(log) == 1 and log[0]["params"]["trees"] == "15"
 
 
 def test_gate_blocks_small_inputs(spark, tmp_path):

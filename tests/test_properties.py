@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skylag.operators import features, reports
+from skylag.operators.boosting import BoostingParams
 from skylag.plans import jobs, training
 from skylag.plans.scoring_plan import score_requests
 from skylag.sources.tables import read_table
@@ -28,7 +29,7 @@ def test_scores_are_probabilities_and_equal_inputs_score_equally(spark, small, t
     matrix = jobs.keyed_matrix(spark, small)
     vocab = features.category_codes(jobs.fact(spark, small))
     run = training.retrain_delay_model(matrix, vocab, str(tmp_path / "b"), str(tmp_path / "l"),
-                                       training.TrainingParams(max_iter=5))
+                                       training.TrainingParams(BoostingParams(trees=5)))
     requests = read_table(spark, small, "predict_requests")
     scored = score_requests(requests, run.bundle)
     rows = scored.collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skylag.operators import ingest, reports
 from skylag.operators import warehouse as wh
 from skylag.plans.versions import latest_version
+from skylag.operators.boosting import BoostingParams
 from skylag.plans import storage
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
@@ -80,7 +81,7 @@ def test_stream_scores_equal_batch_scores(spark, small, tmp_path):
     matrix = jobs.keyed_matrix(spark, small)
     vocab = features.category_codes(jobs.fact(spark, small))
     run = training.retrain_delay_model(matrix, vocab, str(tmp_path / "bundle"),
-                                       str(tmp_path / "log"), training.TrainingParams(max_iter=5))
+                                       str(tmp_path / "log"), training.TrainingParams(BoostingParams(trees=5)))
     requests = read_table(spark, small, "predict_requests").withColumn(
         "_day", F.to_date("received_at"))
     landing = str(tmp_path / "requests")
