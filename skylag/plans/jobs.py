@@ -10,6 +10,7 @@ to the report of the same name.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
 from skylag.operators import reports, stored_trees
 from skylag.operators import warehouse as wh
-from skylag.plans import rejects, scoring_plan, storage, training
+from skylag.plans import indexed_fact, rejects, scoring_plan, storage, training
 from skylag.operators.boosting import NODES
 from skylag.session import cut_lineage, work_folder
 from skylag.sources import requests as requests_src
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_flights")
@@ -313,8 +316,7 @@ def health_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with its verdict; valid and rejected rows are also written apart."""
-    rejects.write_conforming(raw(spark, folder))
-    return quality.conform_raw_flights(raw(spark, folder))
+    return rejects.write_conforming(raw(spark, folder)).select("id", "valid", "reasons")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,8 +343,7 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every request; invalid ones are also set aside."""
-    rejects.set_requests_aside(_requests(spark, folder))
-    return requests_src.validate_requests(_requests(spark, folder))
+    return rejects.write_validated(_requests(spark, folder)).select("request_id", "valid", "failed")
 
 
 def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,7 +401,8 @@ def merge_late_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_flight_key(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after repeated loads of a flight are removed."""
     store = _store(spark, folder)
-    storage.enforce_flight_key(store)
+    removed = storage.enforce_flight_key(store)
+    _LOG.info("%d repeated rows removed", removed)
     return store.read()
 
 
@@ -430,6 +432,27 @@ def cluster_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_fact(spark, path)
 
 
+def index_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per filter value, how many rows of the indexed fact table a reader has to read."""
+    path = f"{work_folder(spark, 'indexed-fact')}/fact_flights"
+    indexed_fact.write_indexed(fact(spark, folder), path)
+    return indexed_fact.rows_read(spark, path)
+
+
+def compact_flight_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a reader opens per date before and after compaction of a store filled load by load."""
+    flights = raw(spark, folder)
+    store = storage.RawFlightStore(spark, work_folder(spark, "flights-by-load"))
+    store.append(flights, F.to_date("created_at"))
+    before = store.files_by_date()
+    loads = flights.groupBy("flight_date").agg(
+        (F.count_distinct(F.to_date("created_at")) + F.max(F.col("created_at").isNull().cast("int"))).alias("loads"),
+        F.count("*").alias("flights"))
+    store.compact()
+    return (loads.join(before.withColumnRenamed("files", "files_before"), "flight_date")
+            .join(store.files_by_date().withColumnRenamed("files", "files_after"), "flight_date"))
+
+
 def refresh_features(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_folder(spark, 'features')}/features"
     storage.write_features(features.engineer_features(fact(spark, folder)), path)

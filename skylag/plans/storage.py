@@ -1,30 +1,36 @@
 """Stored tables: the raw flight store, warehouse layers, clustered fact, features.
 
-The raw store is Parquet partitioned by ``flight_date``.  Every load is a
-revision of its own that counts once it is complete: it adds rows, or replaces
-the dates it holds.  Retention moves the first date that readers see.  So any
-later process can load into, prune and correct the store, and none of them
-deletes a file; superseded revisions may be removed by the storage's own
-lifecycle rules.  Other layers are replaced as whole versions.
+The raw store is Parquet partitioned by ``flight_date``.  A manifest names the
+folders that hold the current rows of each date.  Loads, corrections, retention
+and compaction write new folders first and then one new manifest, so readers
+see the table before or after a change, and a stopped one changes nothing.  Any
+later process can continue, and none of them deletes a file; folders that no
+recent manifest names may be removed by the storage's own lifecycle rules.
+Other layers are replaced as whole versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.operators import features as feat
 from skylag.operators import ingest, quality, reports
 from skylag.operators import warehouse as wh
-from skylag.plans.versions import children, hadoop_path, latest_version, next_version, publish
+from skylag.plans.versions import Manifests, children, latest_version, next_version, publish
 from skylag.session import claim_output, work_folder
 from skylag.sources import snapshots as snap
 
 RETENTION_DAYS = 60
+#: Rows of one file after compaction.
+FILE_ROWS = 1_000_000
+#: Name of a load that needs none; it sorts before dates and numbers.
+ONE_LOAD = "-"
 PARTITION_COLUMN = "flight_date"
 
 
@@ -57,7 +63,7 @@ class RawFlightStore:
     def open(cls, spark: SparkSession, root: str) -> "RawFlightStore":
         """The store that an earlier process created at ``root``."""
         store = cls(spark, root)
-        if not store._revisions():
+        if not store.manifests.latest():
             raise FileNotFoundError(f"no raw flight store at {root}")
         return store
 
@@ -65,55 +71,105 @@ class RawFlightStore:
     def table(self) -> str:
         return f"{self.root}/raw_flights"
 
-    def _revisions(self) -> list[str]:
-        """Complete revisions, oldest first."""
-        return [name for name in children(self.spark, self.table)
-                if "_SUCCESS" in children(self.spark, f"{self.table}/{name}")]
+    @property
+    def manifests(self) -> Manifests:
+        return Manifests(self.spark, f"{self.root}/manifests")
 
     def _current(self) -> dict[dt.date, list[str]]:
         """Folders that hold the current rows of each date that is kept."""
-        kept = children(self.spark, f"{self.root}/kept_from")
-        first = dt.date.fromisoformat(kept[-1]) if kept else dt.date.min
         folders: dict[dt.date, list[str]] = {}
-        for revision in self._revisions():
-            for name in children(self.spark, f"{self.table}/{revision}"):
-                if name.startswith(f"{PARTITION_COLUMN}="):
-                    day = dt.date.fromisoformat(name.split("=", 1)[1])
-                    held = [] if revision.endswith("replace") else folders.get(day, [])
-                    folders[day] = [*held, f"{self.table}/{revision}/{name}"]
-        return {day: folders[day] for day in sorted(folders) if day >= first}
-
-    def read(self) -> DataFrame:
-        folders = [folder for held in self._current().values() for folder in held]
+        for line in self.manifests.read().splitlines():
+            day = dt.date.fromisoformat(line.rsplit("=", 1)[1])
+            folders.setdefault(day, []).append(f"{self.table}/{line}")
+        return folders
+
+    def _commit(self, folders: dict[dt.date, list[str]], since: int) -> None:
+        """Make these folders the table's, unless another process changed it after manifest ``since``."""
+        lines = [folder.removeprefix(f"{self.table}/") for day in sorted(folders) for folder in folders[day]]
+        self.manifests.add(since + 1, "\n".join(lines))
+
+    def read(self, days: list[dt.date] | None = None) -> DataFrame:
+        """All current rows, or those of some dates."""
+        folders = [folder for day, held in self._current().items() if days is None or day in days for folder in held]
         if not folders:
             return self.spark.createDataFrame([], schemas.RAW_FLIGHTS)
         return self.spark.read.schema(schemas.RAW_FLIGHTS).option("basePath", self.table) \
             .parquet(*folders).select(*schemas.RAW_FLIGHTS.fieldNames())
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        names = children(self.spark, self.table)
-        number = int(names[-1].split("=")[1].split("-")[0]) + 1 if names else 1
-        layout_by_date(rows.select(*schemas.RAW_FLIGHTS.fieldNames())) \
-            .write.partitionBy(PARTITION_COLUMN).parquet(f"{self.table}/revision={number:08d}-{kind}")
+    def _write(self, rows: DataFrame) -> dict[dt.date, list[str]]:
+        """Write rows, each with its ``load``, to a new revision and return its folders of each date."""
+        revision = f"{self.table}/revision={uuid.uuid4().hex}"
+        rows.write.partitionBy("load", PARTITION_COLUMN).parquet(revision)
+        folders: dict[dt.date, list[str]] = {}
+        for load in children(self.spark, revision):
+            for name in children(self.spark, f"{revision}/{load}") if load.startswith("load=") else []:
+                folders.setdefault(dt.date.fromisoformat(name.split("=", 1)[1]), []).append(f"{revision}/{load}/{name}")
+        return folders
 
     def partition_dates(self) -> list[dt.date]:
         return list(self._current())
 
     def expire(self, as_of: dt.datetime, days: int = RETENTION_DAYS) -> int:
-        """Hide dates older than ``as_of`` minus ``days`` from readers; returns how many."""
-        cutoff = retention_cutoff(as_of, days)
-        expired = [day for day in self._current() if day < cutoff]
-        if expired:
-            files, marker = hadoop_path(self.spark, f"{self.root}/kept_from/{cutoff.isoformat()}")
-            files.mkdirs(marker)
-        return len(expired)
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        """Remove dates older than ``as_of`` minus ``days`` from the table; returns how many."""
+        since, cutoff, current = self.manifests.latest(), retention_cutoff(as_of, days), self._current()
+        kept = {day: held for day, held in current.items() if day >= cutoff}
+        if len(kept) < len(current):
+            self._commit(kept, since)
+        return len(current) - len(kept)
+
+    def append(self, rows: DataFrame, load: Column | None = None) -> None:
+        """Add rows to the table.
+
+        A backlog of several loads is added in one pass: ``load`` tells them
+        apart, and each gets files of its own, those without a value first.  All
+        become visible together.
+        """
+        since, folders = self.manifests.latest(), self._current()
+        for day, added in self._write(_by_load(rows, load)).items():
+            folders[day] = [*folders.get(day, []), *added]
+        self._commit(folders, since)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the dates present in ``rows``."""
-        self._write(rows, "replace")
+        since = self.manifests.latest()
+        self._commit(self._current() | self._write(_by_load(rows)), since)
+
+    def files_by_date(self) -> DataFrame:
+        """``(flight_date, files)``: how many data files a reader of each date opens."""
+        rows = [(day, sum(name.endswith(".parquet") for folder in held for name in children(self.spark, folder)))
+                for day, held in self._current().items()]
+        return self.spark.createDataFrame(rows, "flight_date date, files long")
+
+    def compact(self, file_rows: int = FILE_ROWS) -> list[dt.date]:
+        """Merge the files of dates that have more than one per started ``file_rows`` rows; returns these dates.
+
+        Rows stay as they are.  Compacting again finds nothing to merge.
+        """
+        since, folders = self.manifests.latest(), self._current()
+        files = {r["flight_date"]: r["files"] for r in self.files_by_date().collect()}
+        several = [day for day, n in files.items() if n > 1]
+        if not several:
+            return []
+        sizes = {r[0]: -(-r[1] // file_rows) for r in
+                 self.read(several).groupBy(PARTITION_COLUMN).count().collect()}
+        scattered = {day: n for day, n in sizes.items() if files[day] > n}
+        if scattered:
+            # All rows of a part go to one task, which writes one file for them.
+            parts = F.create_map(*[F.lit(x) for item in scattered.items() for x in item])[F.col(PARTITION_COLUMN)]
+            rows = self.read(list(scattered))
+            placed = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+            merged = (placed.repartition(sum(scattered.values()), PARTITION_COLUMN, "part")
+                      .sortWithinPartitions(PARTITION_COLUMN, "part", "flight_number").drop("part")
+                      .withColumn("load", F.lit(ONE_LOAD)))
+            self._commit(folders | self._write(merged), since)
+        return sorted(scattered)
+
+
+def _by_load(rows: DataFrame, load: Column | None = None) -> DataFrame:
+    """Raw flight rows with the name of their load, laid out by load and date."""
+    name = F.lit(ONE_LOAD) if load is None else F.coalesce(load.cast("string"), F.lit(ONE_LOAD))
+    return (rows.select(*schemas.RAW_FLIGHTS.fieldNames(), name.alias("load")).hint("rebalance", "load", PARTITION_COLUMN)
+            .sortWithinPartitions("load", PARTITION_COLUMN, "flight_number"))
 
 
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.date:

@@ -8,6 +8,8 @@ storage's own lifecycle rules.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _PREFIX, _READY = "version=", "_READY"
@@ -47,3 +49,47 @@ def latest_version(spark: SparkSession, path: str) -> str:
         if name.startswith(_PREFIX) and files.exists(marker):
             return f"{path}/{name}"
     raise FileNotFoundError(f"no complete version at {path}")
+
+
+class Manifests:
+    """Numbered texts, of which the newest counts; each appears whole, or not at all.
+
+    They lie in folders of a thousand, so finding the newest lists few names
+    however many there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/{number // 1000:06d}/{number:09d}"
+
+    def latest(self) -> int:
+        """Number of the newest manifest; 0 when there is none."""
+        for group in reversed(children(self.spark, self.path)):
+            numbers = [int(name) for name in children(self.spark, f"{self.path}/{group}") if name.isdigit()]
+            if numbers:
+                return max(numbers)
+        return 0
+
+    def read(self) -> str:
+        """The newest text; empty when there is none."""
+        number = self.latest()
+        if not number:
+            return ""
+        files, path = hadoop_path(self.spark, self._file(number))
+        stream = files.open(path)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def add(self, number: int, text: str) -> None:
+        """Publish a manifest under its number; fails when another process was first."""
+        files, draft = hadoop_path(self.spark, f"{self._file(number)}.{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        _, target = hadoop_path(self.spark, self._file(number))
+        if files.exists(target) or not files.rename(draft, target):
+            raise RuntimeError(f"{self.path}: another process changed the table; read it again and retry")

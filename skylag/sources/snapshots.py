@@ -21,6 +21,8 @@ from skylag.functions import text as tx
 # Positions read from a state vector.
 CALLSIGN, COUNTRY, LONGITUDE, LATITUDE, ON_GROUND, VELOCITY = 1, 2, 5, 6, 8, 9
 MIN_VECTOR_LENGTH = 10
+#: First and last second of the years 1 to 9999, from 1970 on.
+TIME_RANGE = (-62_135_596_800, 253_402_300_799)
 
 _NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 STATE_COLUMNS = ["snapshot_id", "seq", "snapshot_ts", "callsign", "origin_country",
@@ -43,15 +45,19 @@ def explode_states(snapshots: DataFrame) -> DataFrame:
     """Parse bodies and emit ``(snapshot_id, fetched_at, snapshot_ts, seq, state, v)`` per vector.
 
     Each state is parsed on its own, so one that is not an array (its ``v`` is
-    null) does not cost the others of its body.
+    null) does not cost the others of its body.  A time that is no second of the
+    years 1 to 9999 counts as missing.
     """
     body = F.from_json(F.col("payload"), schemas.SNAPSHOT_BODY, {"mode": "PERMISSIVE"})
     parsed = snapshots.select("snapshot_id", "fetched_at", body.alias("b"))
-    return parsed.select(
-        "snapshot_id", "fetched_at", epoch_to_utc(number("b.time").cast("long")).alias("snapshot_ts"),
-        F.posexplode(F.col("b.states")).alias("seq", "state"),
-    ).select("snapshot_id", "fetched_at", "snapshot_ts", F.col("seq").cast("long").alias("seq"), "state",
-             F.from_json("state", "array<string>").alias("v"))
+    seconds = number("b.time")
+    known = F.when(seconds.between(*TIME_RANGE), seconds).cast("long")
+    states = parsed.select(
+        "snapshot_id", "fetched_at", epoch_to_utc(known).alias("snapshot_ts"),
+        F.posexplode(F.col("b.states")).alias("seq", "state"))
+    # Made by a generator, the parsed state is kept; as a plain column, filters would parse it again.
+    return states.select("snapshot_id", "fetched_at", "snapshot_ts", F.col("seq").cast("long").alias("seq"), "state",
+                         F.explode(F.array(F.from_json("state", "array<string>"))).alias("v"))
 
 
 def parse_snapshot_states(snapshots: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
@@ -103,7 +109,9 @@ def rejected_states(snapshots: DataFrame) -> DataFrame:
         F.when(whole, faults).otherwise(F.array(F.lit("vector"))).alias("reasons"),
         F.col("state").alias("record")).where(F.size("reasons") > 0)
     is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
-    bodies = snapshots.where(~is_object).select(
+    # A body that some reader accepts is no reject, so states found in it count.
+    states = F.from_json("payload", schemas.SNAPSHOT_BODY)["states"]
+    bodies = snapshots.where(~is_object & states.isNull()).select(
         "snapshot_id", F.lit(None).cast("long"), F.array(F.lit("body")), "payload")
     return vectors.unionAll(bodies)
 

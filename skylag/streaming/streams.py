@@ -33,7 +33,8 @@ from skylag.plans.training import ModelBundle
 from skylag.plans.versions import next_version, publish as publish_version
 from skylag.sources import snapshots as snap
 
-DEDUP_DELAY = "2 days"
+#: Spark also drops rows that are exactly as old as the delay; these are kept.
+DEDUP_DELAY = "2 days 1 millisecond"
 _SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 

@@ -139,6 +139,20 @@ def test_parse_snapshot_states(spark):
     assert rows["AB123"]["snapshot_ts"] == dt.datetime(2026, 6, 16, 2, 38, 35)
 
 
+def test_an_absurd_time_costs_only_its_own_body(spark):
+    # Bodies made up for this test.
+    state = '["a","AB1","X",1,1,80,20,1,false,9]'
+    times = {1: "1781577600", 2: "1e300", 3: "100000000000000000", 4: '"soon"', 5: "null", 6: "-1e18"}
+    bodies = [(i, dt.datetime(2026, 6, 16), f'{{"time": {t}, "states": [{state}]}}') for i, t in times.items()]
+    bodies.append((7, dt.datetime(2026, 6, 16), f'{{"states": [{state}]}}'))
+    bodies.append((8, dt.datetime(2026, 6, 16), f'{{"time": 1, "time": 2, "states": [{state}]}}'))
+    table = spark.createDataFrame(bodies, "snapshot_id long, fetched_at timestamp_ntz, payload string")
+    found = {r.snapshot_id: r.snapshot_ts for r in snap.parse_snapshot_states(table).collect()}
+    assert found.pop(1) == dt.datetime(2026, 6, 16, 2, 40) and found.pop(8) is not None
+    assert set(found.values()) <= {None}
+    assert snap.rejected_states(table).count() == 0
+
+
 def test_nearest_airport_prefers_domestic_airports_for_domestic_flights(spark):
     # Made-up airports: a domestic one, and two foreign ones half a degree apart.
     dims = spark.createDataFrame(

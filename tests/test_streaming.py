@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from skylag.operators import ingest, reports
 from skylag.operators import warehouse as wh
-from skylag.plans.versions import latest_version
 from skylag.operators.boosting import BoostingParams
 from skylag.plans import storage
+from skylag.plans.versions import latest_version
 from skylag.sources import snapshots as snap
 from skylag.sources.tables import read_table
 from skylag.streaming import streams
@@ -40,6 +40,17 @@ def test_stream_dedup_emits_each_key_once(spark, small, tmp_path):
     assert len(keys) >= 0.9 * len(batch)
 
 
+def test_rows_exactly_at_the_watermark_are_kept(spark, tmp_path):
+    # Bodies made up for this test: the newest, one two days older, one a second older still.
+    newest = 1781577600
+    bodies = [(i, dt.datetime(2026, 6, 16, i), f'{{"time": {t}, "states": [["a","AB{i}","X",1,1,80,20,1,false,9]]}}')
+              for i, t in enumerate([newest, newest - 172_800, newest - 172_801])]
+    table = spark.createDataFrame(bodies, "snapshot_id long, fetched_at timestamp_ntz, payload string")
+    _land(table, "snapshot_id", str(tmp_path / "landing"))
+    streams.stream_dedup_flights(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert {r[0] for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"AB0", "AB1"}
+
+
 def test_stream_carrier_report_equals_batch(spark, small, tmp_path):
     raw = read_table(spark, small, "raw_flights").withColumn("_day", F.to_date("created_at"))
     landing = str(tmp_path / "raw")
