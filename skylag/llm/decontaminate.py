@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm.fm_index import FMIndex
 from skylag.llm.words import plain_words
+from skylag.llm.columns import free_name
 from skylag.session import work_folder
 
 WINDOW_WORDS = 13
@@ -148,8 +149,9 @@ def _search(docs: DataFrame, phrases: Phrases, text_col: str) -> tuple[Column, B
 def _search_in_passes(docs: DataFrame, parts: Iterable[Phrases], text_col: str, folder: str,
                       into: str) -> DataFrame:
     """``docs`` with the hits of all parts; each part's are stored before the next is sent out."""
+    row = free_name(docs, _ROW)
     spark = docs.sparkSession
-    numbered = docs.withColumn(_ROW, F.monotonically_increasing_id())
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
     numbered.write.parquet(f"{folder}/documents")
     stored = spark.read.schema(numbered.schema).parquet(f"{folder}/documents")
     written = []
@@ -157,16 +159,16 @@ def _search_in_passes(docs: DataFrame, parts: Iterable[Phrases], text_col: str,
         hits, shared = _search(stored, phrases, text_col)
         written.append(f"{folder}/hits-{number}")
         # The first pass keeps all documents, for their numbers of words.
-        (stored.select(_ROW, hits.alias("hits")).select(_ROW, "hits.*")
+        (stored.select(row, hits.alias("hits")).select(row, "hits.*")
          .where((F.size("items") > 0) | F.lit(number == 0)).write.parquet(written[-1]))
         shared.destroy()
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
-    hits = (spark.read.schema(f"{_ROW} long, {_HITS}").parquet(*written).groupBy(_ROW)
+    hits = (spark.read.schema(f"{row} long, {_HITS}").parquet(*written).groupBy(row)
             .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list(spans)).alias("spans"),
                  F.flatten(F.collect_list("items")).alias("items"))
-            .select(_ROW, F.struct("n_words", _merged(F.array_sort("spans")).alias("spans"),
+            .select(row, F.struct("n_words", _merged(F.array_sort("spans")).alias("spans"),
                                    F.array_sort(F.array_distinct("items")).alias("items")).alias(into)))
-    return stored.join(hits, _ROW).drop(_ROW)
+    return stored.join(hits, row).drop(row)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, into: str = "passages",
@@ -196,19 +198,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, into: str = "passages",
         chosen = stored.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == number)
         return Phrases.of((bytes(r.phrase), r["items"]) for r in chosen.collect())
 
+    hits = free_name(docs, "_passages")
     if passes == 1:
         found, _ = _search(docs, part(0), text_col)
-        docs = docs.withColumn("_passages", found)
-        spans = F.arrays_zip(F.col("_passages.starts").alias("start"), F.col("_passages.ends").alias("end"))
-        docs = docs.withColumn(into, F.struct("_passages.n_words", spans.alias("spans"), "_passages.items"))
+        docs = docs.withColumn(hits, found)
+        spans = F.arrays_zip(F.col(f"{hits}.starts").alias("start"), F.col(f"{hits}.ends").alias("end"))
+        docs = docs.withColumn(into, F.struct(f"{hits}.n_words", spans.alias("spans"), f"{hits}.items"))
     else:
-        found = _search_in_passes(docs, map(part, range(passes)), text_col, folder, "_passages")
-        docs = found.withColumn(into, F.col("_passages"))
+        found = _search_in_passes(docs, map(part, range(passes)), text_col, folder, hits)
+        docs = found.withColumn(into, F.col(hits))
     hit = F.aggregate(F.col(f"{into}.spans"), F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     docs = docs.withColumn(into, F.col(into).withField("n_hit", hit))
     contaminated = (F.col(f"{into}.n_hit") > 0) & (
         F.col(f"{into}.n_hit") * CONTAMINATED_ONE_IN >= F.col(f"{into}.n_words"))
-    return docs.withColumn(into, F.col(into).withField("contaminated", contaminated)).drop("_passages")
+    return docs.withColumn(into, F.col(into).withField("contaminated", contaminated)).drop(hits)
 
 
 def _merged(spans: Column) -> Column:

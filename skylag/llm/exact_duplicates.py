@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.llm.columns import free_name
 from skylag.session import work_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -134,11 +135,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged."""
     _, index, buckets = _build(docs, id_col, text_col, capacity)
-    key = ["_bucket", "_hash", "_digest", "_keep"]
+    key = bucket, hashed, digest, keep = [free_name(docs, c) for c in ("_bucket", "_hash", "_digest", "_keep")]
     stays = index.select(*[F.col(c).alias(k) for c, k in zip(["bucket", "hash", "digest", "keep_id"], key)])
     plain = without_white_space(F.col(text_col))
-    keyed = (docs.withColumns({"_hash": F.xxhash64(plain), "_digest": F.unhex(F.sha2(plain, 256)),
-                               "_keep": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))})
-             .withColumn("_bucket", _bucket(F.col("_hash"), buckets)))
-    return (keyed.join(stays, key, "left_semi")
-            .dropDuplicates(["_digest", "_keep"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    keyed = (docs.withColumns({hashed: F.xxhash64(plain), digest: F.unhex(F.sha2(plain, 256)),
+                               keep: F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))})
+             .withColumn(bucket, _bucket(F.col(hashed), buckets)))
+    return (keyed.join(stays, list(key), "left_semi")
+            .dropDuplicates([digest, keep]).select(*[F.col(f"`{c}`") for c in docs.columns]))

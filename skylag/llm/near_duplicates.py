@@ -19,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylag.llm.columns import free_name
 from skylag.llm.components import connected_components
 from skylag.llm.words import shingles, spaced_words
 from skylag.session import work_folder
@@ -142,6 +143,23 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 "id", "size", F.lit(None).cast("long"), F.lit(True))))
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
+
+    Where rows share an id, all rows are numbered anew in the order of their ids
+    (rows without one last), so that each is judged on its own.
+    """
+    row, numbered = id_col, docs
+    if not docs.groupBy(id_col).count().where("count > 1").isEmpty():
+        row, tie = free_name(docs, "_row"), free_name(docs, "_tie")
+        path = f"{work_folder(docs.sparkSession, 'numbered')}/documents"
+        (docs.withColumn(tie, F.monotonically_increasing_id()).orderBy(F.col(id_col).asc_nulls_last(), tie).drop(tie)
+         .withColumn(row, F.monotonically_increasing_id()).write.parquet(path))
+        numbered = docs.sparkSession.read.parquet(path)
+    copies = find_near_duplicates(numbered, row, text_col).where("not kept").select(row)
+    return numbered.join(copies, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def _confirm(texts: DataFrame, members: DataFrame, shingle_words: int,
              least_percent: int) -> DataFrame:
     """Links ``(id, other)`` that connect the truly similar documents of each candidate group."""
