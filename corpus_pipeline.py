@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.llm import (decontaminate, exact_duplicates, near_duplicates, packing, toxicity)
+from skylag.llm.columns import free_name
 from skylag.llm.tokens import tokenizer_path
 from skylag.session import work_folder
 
@@ -27,15 +28,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates.find_near_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.drop_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_passages(docs, benchmark, into="_found_passages")
-    return found.where("not _found_passages.contaminated").select(docs.columns)
+    passages = free_name(docs, "_found_passages")
+    found = decontaminate.find_passages(docs, benchmark, into=passages)
+    return found.where(f"not {passages}.contaminated").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
