@@ -168,7 +168,8 @@ class RawFlightStore:
 def _by_load(rows: DataFrame, load: Column | None = None) -> DataFrame:
     """Raw flight rows with the name of their load, laid out by load and date."""
     name = F.lit(ONE_LOAD) if load is None else F.coalesce(load.cast("string"), F.lit(ONE_LOAD))
-    return (rows.select(*schemas.RAW_FLIGHTS.fieldNames(), name.alias("load")).hint("rebalance", "load", PARTITION_COLUMN)
+    return (rows.select(*schemas.RAW_FLIGHTS.fieldNames(), name.alias("load"))
+            .hint("rebalance", "load", PARTITION_COLUMN)
             .sortWithinPartitions("load", PARTITION_COLUMN, "flight_number"))
 
 
