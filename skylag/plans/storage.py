@@ -3,8 +3,9 @@
 The raw store is Parquet partitioned by ``flight_date``.  A manifest names the
 folders that hold the current rows of each date.  Loads, corrections, retention
 and compaction write new folders first and then one new manifest, so readers
-see the table before or after a change, and a stopped one changes nothing.  Any
-later process can continue, and none of them deletes a file; folders that no
+see the table before or after a change, and a stopped one changes nothing.  Late
+outcomes are small correction files, laid over the rows of their date on reading
+until compaction folds them in.  Any later process can continue, and none of them deletes a file; folders that no
 recent manifest names may be removed by the storage's own lifecycle rules.
 Other layers are replaced as whole versions.
 """
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skylag import schemas
 from skylag.operators import features as feat
@@ -32,6 +34,8 @@ FILE_ROWS = 1_000_000
 #: Name of a load that needs none; it sorts before dates and numbers.
 ONE_LOAD = "-"
 PARTITION_COLUMN = "flight_date"
+#: Part of a revision that holds corrected outcomes instead of flights.
+CORRECTIONS = "kind=corrections"
 
 
 def layout_by_date(df: DataFrame, *sort_cols: str) -> DataFrame:
@@ -88,22 +92,39 @@ class RawFlightStore:
         lines = [folder.removeprefix(f"{self.table}/") for day in sorted(folders) for folder in folders[day]]
         self.manifests.add(since + 1, "\n".join(lines))
 
-    def read(self, days: list[dt.date] | None = None) -> DataFrame:
-        """All current rows, or those of some dates."""
-        folders = [folder for day, held in self._current().items() if days is None or day in days for folder in held]
+    def read(self, days: list[dt.date] | None = None, corrected: bool = True) -> DataFrame:
+        """All current rows, or those of some dates.
+
+        Only dates with corrections are joined with them.  Readers that need no
+        outcomes save that join with ``corrected=False``.
+        """
+        current = {day: held for day, held in self._current().items() if days is None or day in days}
+        changes = {day: [f for f in held if _is_correction(f)] for day, held in current.items()} if corrected else {}
+        plain = [f for day, held in current.items() if not changes.get(day) for f in held if not _is_correction(f)]
+        rows = self._load(plain, schemas.RAW_FLIGHTS).select(*schemas.RAW_FLIGHTS.fieldNames())
+        changed = [day for day, found in changes.items() if found]
+        if not changed:
+            return rows
+        merged = _lay_over(self._load([f for day in changed for f in current[day] if not _is_correction(f)],
+                                      schemas.RAW_FLIGHTS),
+                           self._load([f for day in changed for f in changes[day]], CORRECTED_OUTCOMES))
+        return rows.unionByName(merged) if plain else merged
+
+    def _load(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        """Rows of these folders, each with the ``revision`` that wrote it."""
+        typed = T.StructType([*schema.fields, T.StructField("revision", T.StringType())])
         if not folders:
-            return self.spark.createDataFrame([], schemas.RAW_FLIGHTS)
-        return self.spark.read.schema(schemas.RAW_FLIGHTS).option("basePath", self.table) \
-            .parquet(*folders).select(*schemas.RAW_FLIGHTS.fieldNames())
-
-    def _write(self, rows: DataFrame) -> dict[dt.date, list[str]]:
-        """Write rows, each with its ``load``, to a new revision and return its folders of each date."""
-        revision = f"{self.table}/revision={uuid.uuid4().hex}"
-        rows.write.partitionBy("load", PARTITION_COLUMN).parquet(revision)
+            return self.spark.createDataFrame([], typed)
+        return self.spark.read.schema(typed).option("basePath", self.table).parquet(*folders)
+
+    def _write(self, rows: DataFrame, since: int, part: str = "load") -> dict[dt.date, list[str]]:
+        """Write rows to a revision that follows manifest ``since``; returns its folders of each date."""
+        revision = f"{self.table}/revision={since + 1:09d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(part, PARTITION_COLUMN).parquet(revision)
         folders: dict[dt.date, list[str]] = {}
-        for load in children(self.spark, revision):
-            for name in children(self.spark, f"{revision}/{load}") if load.startswith("load=") else []:
-                folders.setdefault(dt.date.fromisoformat(name.split("=", 1)[1]), []).append(f"{revision}/{load}/{name}")
+        for group in children(self.spark, revision):
+            for name in children(self.spark, f"{revision}/{group}") if group.startswith(f"{part}=") else []:
+                folders.setdefault(dt.date.fromisoformat(name.split("=", 1)[1]), []).append(f"{revision}/{group}/{name}")
         return folders
 
     def partition_dates(self) -> list[dt.date]:
@@ -124,15 +145,28 @@ class RawFlightStore:
         apart, and each gets files of its own, those without a value first.  All
         become visible together.
         """
+        self._add(_by_load(rows, load))
+
+    def correct(self, outcomes: DataFrame) -> None:
+        """Give flights stored so far new outcomes: one row per flight number and date.
+
+        Only these rows are written.  They replace all four outcome values,
+        NULLs included; flights added later keep their own.
+        """
+        name, value = CORRECTIONS.split("=")
+        self._add(outcomes.select(*ingest.KEY, *ingest.OUTCOME_VALUES, F.lit(value).alias(name))
+                  .hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "flight_number"), name)
+
+    def _add(self, rows: DataFrame, part: str = "load") -> None:
         since, folders = self.manifests.latest(), self._current()
-        for day, added in self._write(_by_load(rows, load)).items():
+        for day, added in self._write(rows, since, part).items():
             folders[day] = [*folders.get(day, []), *added]
         self._commit(folders, since)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the dates present in ``rows``."""
         since = self.manifests.latest()
-        self._commit(self._current() | self._write(_by_load(rows)), since)
+        self._commit(self._current() | self._write(_by_load(rows), since), since)
 
     def files_by_date(self) -> DataFrame:
         """``(flight_date, files)``: how many data files a reader of each date opens."""
@@ -143,7 +177,8 @@ class RawFlightStore:
     def compact(self, file_rows: int = FILE_ROWS) -> list[dt.date]:
         """Merge the files of dates that have more than one per started ``file_rows`` rows; returns these dates.
 
-        Rows stay as they are.  Compacting again finds nothing to merge.
+        Corrections are folded into the rows of their date.  What readers see
+        stays as it is.  Compacting again finds nothing to merge.
         """
         since, folders = self.manifests.latest(), self._current()
         files = {r["flight_date"]: r["files"] for r in self.files_by_date().collect()}
@@ -151,8 +186,8 @@ class RawFlightStore:
         if not several:
             return []
         sizes = {r[0]: -(-r[1] // file_rows) for r in
-                 self.read(several).groupBy(PARTITION_COLUMN).count().collect()}
-        scattered = {day: n for day, n in sizes.items() if files[day] > n}
+                 self.read(several, corrected=False).groupBy(PARTITION_COLUMN).count().collect()}
+        scattered = {day: n for day, n in sizes.items() if files[day] > n or any(map(_is_correction, folders[day]))}
         if scattered:
             # All rows of a part go to one task, which writes one file for them.
             parts = F.create_map(*[F.lit(x) for item in scattered.items() for x in item])[F.col(PARTITION_COLUMN)]
@@ -161,10 +196,27 @@ class RawFlightStore:
             merged = (placed.repartition(sum(scattered.values()), PARTITION_COLUMN, "part")
                       .sortWithinPartitions(PARTITION_COLUMN, "part", "flight_number").drop("part")
                       .withColumn("load", F.lit(ONE_LOAD)))
-            self._commit(folders | self._write(merged), since)
+            self._commit(folders | self._write(merged, since), since)
         return sorted(scattered)
 
 
+CORRECTED_OUTCOMES = T.StructType([schemas.RAW_FLIGHTS[c] for c in [*ingest.KEY, *ingest.OUTCOME_VALUES]])
+
+
+def _is_correction(folder: str) -> bool:
+    return f"/{CORRECTIONS}/" in folder
+
+
+def _lay_over(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Rows with the newest correction of their flight that is younger than they are."""
+    newest = corrections.groupBy(*ingest.KEY).agg(
+        F.max(F.struct("revision", *ingest.OUTCOME_VALUES)).alias("newest"))
+    applies = F.coalesce(F.col("newest.revision") > F.col("revision"), F.lit(False))
+    return rows.join(newest, ingest.KEY, "left").select(*[
+        F.when(applies, F.col(f"newest.{c}")).otherwise(F.col(c)).alias(c) if c in ingest.OUTCOME_VALUES else F.col(c)
+        for c in schemas.RAW_FLIGHTS.fieldNames()])
+
+
 def _by_load(rows: DataFrame, load: Column | None = None) -> DataFrame:
     """Raw flight rows with the name of their load, laid out by load and date."""
     name = F.lit(ONE_LOAD) if load is None else F.coalesce(load.cast("string"), F.lit(ONE_LOAD))
@@ -225,7 +277,7 @@ def ingest_snapshots(store: RawFlightStore, snapshots: DataFrame, airports: Data
                    "ingest-batch")
     attempted = batch.count()
     # Only flights not stored yet are completed, from their own reports.
-    unseen = _stage(spark, ingest.new_flights(batch, store.read()), "ingest-unseen")
+    unseen = _stage(spark, ingest.new_flights(batch, store.read(corrected=False)), "ingest-unseen")
     if unseen.isEmpty():
         return IngestReport(attempted, 0, 0, expired, spark.createDataFrame([], schemas.RAW_FLIGHTS))
     reports_of_unseen = outcomes.join(unseen.select(*ingest.KEY), ingest.KEY, "left_semi")
@@ -284,36 +336,31 @@ def replay_scheduled_loads(spark: SparkSession, root: str, snapshots: DataFrame,
 class MergeReport:
     matched: int
     updated: int
-    rewritten_partitions: list
+    changed_dates: list
 
 
 def merge_late_outcomes(store: RawFlightStore, outcomes: DataFrame) -> MergeReport:
-    """Apply the latest outcome report of each stored flight, rewriting changed dates only.
+    """Apply the latest outcome report of each stored flight.
 
     A row is updated when its destination, delays or reason differ from the
-    report (NULLs compared as values).  Keys and these values alone, of the
-    dates that the reports cover, tell which dates change; whole rows are
-    read from those dates only.
+    report (NULLs compared as values).  Keys and these values alone are read,
+    of the dates that the reports cover, and one correction is written per
+    flight that changes; no stored file is rewritten.
     """
-    spark = store.spark
-    latest = _stage(spark, ingest.latest_outcomes(outcomes), "latest-outcomes")
+    latest = _stage(store.spark, ingest.latest_outcomes(outcomes), "latest-outcomes")
     bounds = ingest.batch_date_range(latest)
     if bounds is None:
         return MergeReport(0, 0, [])
-    renamed = latest.select(*ingest.KEY, F.lit(True).alias("_reported"),
-                            *[F.col(c).alias(f"_new_{c}") for c in ingest.OUTCOME_VALUES])
-    changed = ~F.expr(" AND ".join(f"({c} <=> _new_{c})" for c in ingest.OUTCOME_VALUES))
-    by_date = (store.read().where(F.col(PARTITION_COLUMN).between(F.lit(bounds[0]), F.lit(bounds[1])))
-               .select(*ingest.KEY, *ingest.OUTCOME_VALUES).join(renamed, ingest.KEY)
-               .groupBy(PARTITION_COLUMN).agg(F.count("*").alias("matched"), F.count_if(changed).alias("updated"))
-               .collect())
+    changed = ~F.expr(" AND ".join(f"(stored.{c} <=> report.{c})" for c in ingest.OUTCOME_VALUES))
+    stored = store.read().where(F.col(PARTITION_COLUMN).between(F.lit(bounds[0]), F.lit(bounds[1])))
+    flights = _stage(store.spark, stored.alias("stored").join(latest.alias("report"), ingest.KEY)
+                     .groupBy(*ingest.KEY, *[F.col(f"report.{c}").alias(c) for c in ingest.OUTCOME_VALUES])
+                     .agg(F.count("*").alias("matched"), F.count_if(changed).alias("updated")), "matched-outcomes")
+    by_date = (flights.groupBy(PARTITION_COLUMN)
+               .agg(F.sum("matched").alias("matched"), F.sum("updated").alias("updated")).collect())
     dates = sorted(r[PARTITION_COLUMN] for r in by_date if r["updated"])
     if dates:
-        covered = F.col(PARTITION_COLUMN).isin(dates)
-        joined = store.read().where(covered).join(renamed.where(covered), ingest.KEY, "left")
-        store.replace_partitions(joined.select(*[
-            F.when(F.col("_reported"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-            if c in ingest.OUTCOME_VALUES else F.col(c) for c in schemas.RAW_FLIGHTS.fieldNames()]))
+        store.correct(flights.where("updated > 0"))
     return MergeReport(sum(r["matched"] for r in by_date), sum(r["updated"] for r in by_date), dates)
 
 

@@ -101,3 +101,34 @@ def test_checked_rows_are_stored_by_verdict(spark, small):
 def test_dates_without_rows_are_no_part_of_the_store(spark):
     store = storage.RawFlightStore.create(spark, spark.createDataFrame([], storage.schemas.RAW_FLIGHTS))
     assert store.read().count() == 0 and store.compact() == [] and store.expire(dt.datetime(2026, 1, 1)) == 0
+
+
+def test_late_outcomes_are_corrections_until_compaction(spark, small):
+    raw = read_table(spark, small, "raw_flights").where("flight_number IS NOT NULL")
+    store = storage.RawFlightStore.create(spark, raw)
+    flight = raw.orderBy("id").first()
+    others = store.read().where(F.col("id") != flight.id)
+    expected, files = _rows(others), set(store.read().inputFiles())
+
+    def report(minutes, hour):
+        return spark.createDataFrame(
+            [(flight.flight_number, flight.flight_date, None, 5, minutes, None, dt.datetime(2026, 6, 1, hour))],
+            storage.schemas.OUTCOMES)
+
+    def outcomes():
+        return [(r.destination_airport, r.departure_delay, r.arrival_delay, r.delay_reason)
+                for r in store.read().where(F.col("id") == flight.id).collect()]
+
+    assert storage.merge_late_outcomes(store, report(40, 1)).changed_dates == [flight.flight_date]
+    assert outcomes() == [(None, 5, 40, None)]
+    written = set(store.read().inputFiles()) - files
+    assert len(written) == 1 and spark.read.parquet(*written).count() == 1
+    storage.merge_late_outcomes(store, report(-3, 2))
+    assert outcomes() == [(None, 5, -3, None)]
+    # The same flight loaded once more keeps its own outcome.
+    store.append(raw.where(F.col("id") == flight.id).withColumn("arrival_delay", F.lit(77)))
+    assert sorted(o[2] for o in outcomes()) == [-3, 77]
+    before = _rows(store.read())
+    assert flight.flight_date in store.compact() and store.compact() == []
+    assert _rows(store.read()) == before
+    assert _rows(store.read().where(F.col("id") != flight.id)) == expected

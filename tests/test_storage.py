@@ -58,7 +58,7 @@ def test_merge_late_outcomes_is_repeatable(spark, small):
     once = sorted(map(repr, store.read().collect()))
     second = storage.merge_late_outcomes(store, outcomes)
     assert store.read().count() == n
-    assert second.updated == 0 and second.rewritten_partitions == []
+    assert second.updated == 0 and second.changed_dates == []
     assert sorted(map(repr, store.read().collect())) == once
     assert first.matched >= first.updated
 
