@@ -192,6 +192,24 @@ def airline_performance(fact: DataFrame) -> DataFrame:
                        F.col("airline_code").asc_nulls_first())
 
 
+def airline_totals(fact: DataFrame, *keys: str) -> DataFrame:
+    """Sums per carrier (and further keys) that add up to the carrier report."""
+    return fact.groupBy(*keys, "airline_code").agg(
+        F.count(F.lit(1)).alias("total_flights"),
+        F.count_if(F.col("is_delayed")).alias("delayed_flights"),
+        F.sum(F.col("arrival_delay").cast("long")).alias("delay_sum"),
+        F.count("arrival_delay").alias("delay_n"))
+
+
+def finish_airline_report(totals: DataFrame) -> DataFrame:
+    """Ratios and order of the carrier report from its running sums."""
+    return totals.select(
+        "airline_code", "total_flights", "delayed_flights",
+        rt.exact_mean("delay_sum", "delay_n").alias("avg_delay_mins"),
+        rt.exact_percent("delayed_flights", "total_flights").alias("delay_rate_pct"),
+    ).orderBy(F.col("delay_rate_pct").desc_nulls_last(), F.col("airline_code").asc_nulls_first())
+
+
 AIRLINE_PERFORMANCE_SQL = FACT_CTE_SQL + f"""
 SELECT airline_code, CAST({_N} AS BIGINT) AS total_flights,
        CAST({_D} AS BIGINT) AS delayed_flights, {_AVG_EXACT} AS avg_delay_mins,

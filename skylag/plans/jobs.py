@@ -19,7 +19,7 @@ from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
 from skylag.operators import reports, stored_trees
 from skylag.operators import warehouse as wh
-from skylag.plans import indexed_fact, rejects, scoring_plan, storage, training
+from skylag.plans import carrier_reports, indexed_fact, outcome_history, rejects, scoring_plan, storage, training
 from skylag.operators.boosting import NODES
 from skylag.session import cut_lineage, work_folder
 from skylag.sources import requests as requests_src
@@ -413,6 +413,20 @@ def replay_scheduled_loads(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "airports"), read_table(spark, folder, "outcomes"))
 
 
+def carrier_report_per_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The carrier delay report as it stood after each twice-daily load."""
+    return carrier_reports.report_scheduled_loads(
+        spark, _store(spark, folder).root, read_table(spark, folder, "snapshots"),
+        read_table(spark, folder, "airports"), read_table(spark, folder, "outcomes"))
+
+
+def flight_outcome_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each stored flight's outcome, with its period of validity."""
+    history = outcome_history.OutcomeHistory(spark, work_folder(spark, "outcome-history"))
+    history.update(raw(spark, folder), read_table(spark, folder, "outcomes"))
+    return history.read()
+
+
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a whole daily run on the stored tables."""
     built = storage.daily_update(

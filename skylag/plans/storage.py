@@ -5,18 +5,18 @@ folders that hold the current rows of each date.  Loads, corrections, retention
 and compaction write new folders first and then one new manifest, so readers
 see the table before or after a change, and a stopped one changes nothing.  Late
 outcomes are small correction files, laid over the rows of their date on reading
-until compaction folds them in.  Any later process can continue, and none of them deletes a file; folders that no
-recent manifest names may be removed by the storage's own lifecycle rules.
+until compaction folds them in.  Any later process can continue, and none of
+them deletes a file; folders that no recent manifest names may be removed by the
+storage's own lifecycle rules.
 Other layers are replaced as whole versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ from skylag import schemas
 from skylag.operators import features as feat
 from skylag.operators import ingest, quality, reports
 from skylag.operators import warehouse as wh
-from skylag.plans.versions import Manifests, children, latest_version, next_version, publish
+from skylag.plans.dated import PARTITION_COLUMN, DatedTable
+from skylag.plans.versions import children, latest_version, next_version, publish
 from skylag.session import claim_output, work_folder
 from skylag.sources import snapshots as snap
 
@@ -33,7 +34,6 @@ RETENTION_DAYS = 60
 FILE_ROWS = 1_000_000
 #: Name of a load that needs none; it sorts before dates and numbers.
 ONE_LOAD = "-"
-PARTITION_COLUMN = "flight_date"
 #: Part of a revision that holds corrected outcomes instead of flights.
 CORRECTIONS = "kind=corrections"
 
@@ -48,12 +48,10 @@ def layout_by_date(df: DataFrame, *sort_cols: str) -> DataFrame:
     return df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(*keys)
 
 
-@dataclass
-class RawFlightStore:
+class RawFlightStore(DatedTable):
     """A raw flight table under ``root``, partitioned by revision and ``flight_date``."""
 
-    spark: SparkSession
-    root: str
+    name = "raw_flights"
 
     @classmethod
     def create(cls, spark: SparkSession, rows: DataFrame, purpose: str = "raw-flights",
@@ -71,27 +69,6 @@ class RawFlightStore:
             raise FileNotFoundError(f"no raw flight store at {root}")
         return store
 
-    @property
-    def table(self) -> str:
-        return f"{self.root}/raw_flights"
-
-    @property
-    def manifests(self) -> Manifests:
-        return Manifests(self.spark, f"{self.root}/manifests")
-
-    def _current(self) -> dict[dt.date, list[str]]:
-        """Folders that hold the current rows of each date that is kept."""
-        folders: dict[dt.date, list[str]] = {}
-        for line in self.manifests.read().splitlines():
-            day = dt.date.fromisoformat(line.rsplit("=", 1)[1])
-            folders.setdefault(day, []).append(f"{self.table}/{line}")
-        return folders
-
-    def _commit(self, folders: dict[dt.date, list[str]], since: int) -> None:
-        """Make these folders the table's, unless another process changed it after manifest ``since``."""
-        lines = [folder.removeprefix(f"{self.table}/") for day in sorted(folders) for folder in folders[day]]
-        self.manifests.add(since + 1, "\n".join(lines))
-
     def read(self, days: list[dt.date] | None = None, corrected: bool = True) -> DataFrame:
         """All current rows, or those of some dates.
 
@@ -110,26 +87,6 @@ class RawFlightStore:
                            self._load([f for day in changed for f in changes[day]], CORRECTED_OUTCOMES))
         return rows.unionByName(merged) if plain else merged
 
-    def _load(self, folders: list[str], schema: T.StructType) -> DataFrame:
-        """Rows of these folders, each with the ``revision`` that wrote it."""
-        typed = T.StructType([*schema.fields, T.StructField("revision", T.StringType())])
-        if not folders:
-            return self.spark.createDataFrame([], typed)
-        return self.spark.read.schema(typed).option("basePath", self.table).parquet(*folders)
-
-    def _write(self, rows: DataFrame, since: int, part: str = "load") -> dict[dt.date, list[str]]:
-        """Write rows to a revision that follows manifest ``since``; returns its folders of each date."""
-        revision = f"{self.table}/revision={since + 1:09d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(part, PARTITION_COLUMN).parquet(revision)
-        folders: dict[dt.date, list[str]] = {}
-        for group in children(self.spark, revision):
-            for name in children(self.spark, f"{revision}/{group}") if group.startswith(f"{part}=") else []:
-                folders.setdefault(dt.date.fromisoformat(name.split("=", 1)[1]), []).append(f"{revision}/{group}/{name}")
-        return folders
-
-    def partition_dates(self) -> list[dt.date]:
-        return list(self._current())
-
     def expire(self, as_of: dt.datetime, days: int = RETENTION_DAYS) -> int:
         """Remove dates older than ``as_of`` minus ``days`` from the table; returns how many."""
         since, cutoff, current = self.manifests.latest(), retention_cutoff(as_of, days), self._current()
@@ -157,17 +114,15 @@ class RawFlightStore:
         self._add(outcomes.select(*ingest.KEY, *ingest.OUTCOME_VALUES, F.lit(value).alias(name))
                   .hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "flight_number"), name)
 
-    def _add(self, rows: DataFrame, part: str = "load") -> None:
-        since, folders = self.manifests.latest(), self._current()
-        for day, added in self._write(rows, since, part).items():
-            folders[day] = [*folders.get(day, []), *added]
-        self._commit(folders, since)
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the dates present in ``rows``."""
         since = self.manifests.latest()
         self._commit(self._current() | self._write(_by_load(rows), since), since)
 
+    def contents(self) -> dict[dt.date, str]:
+        """For each date, a text that changes with its rows."""
+        return {day: "\n".join(held) for day, held in self._current().items()}
+
     def files_by_date(self) -> DataFrame:
         """``(flight_date, files)``: how many data files a reader of each date opens."""
         rows = [(day, sum(name.endswith(".parquet") for folder in held for name in children(self.spark, folder)))
@@ -245,8 +200,11 @@ def _stage(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
 
 def flight_ids(rows: DataFrame) -> DataFrame:
     """Row ids derived from the flight key, so a reload of the same key gets the same id."""
-    key_hash = F.xxhash64(F.col("flight_number"), F.col("flight_date"))
-    return rows.withColumn("id", key_hash.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
+    return rows.withColumn("id", _flight_id())
+
+
+def _flight_id() -> Column:
+    return F.xxhash64("flight_number", "flight_date").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 @dataclass
@@ -305,31 +263,39 @@ def replay_scheduled_loads(spark: SparkSession, root: str, snapshots: DataFrame,
     Each run takes the bodies that landed since the run before, reopens the
     store and adds a row to the log beside it; runs already logged are skipped,
     so a later process continues the sequence.  Runs without a valid sighting
-    change nothing.  Returns the log.
+    change nothing.  Flights that a run stored before it was stopped count as its
+    own when it is repeated.  Returns the log.
     """
     log = f"{root}/load_log"
+    done = spark.read.schema(LOAD_LOG).parquet(log).agg(F.max("run_at")).first()[0] if children(spark, log) else None
+    for run in scheduled_runs(snapshots, done):
+        store = RawFlightStore.open(spark, root)
+        own = F.coalesce((F.col("created_at") == F.lit(run["run_at"])) & (F.col("id") == _flight_id()), F.lit(False))
+        before = store.read(corrected=False).where(~own).count()
+        ingest_snapshots(store, landed_for(snapshots, run["run_at"]), airports, outcomes, run["run_at"])
+        kept, inserted = store.read(corrected=False).agg(F.count_if(~own), F.count_if(own)).first()
+        row = (run["run_at"], run["count"], inserted, before - kept, kept + inserted)
+        spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(LOAD_LOG).parquet(log) if children(spark, log) else spark.createDataFrame([], LOAD_LOG)
+
+
+def scheduled_runs(snapshots: DataFrame, done: dt.datetime | None = None) -> list[Row]:
+    """Runs after ``done`` that have valid sightings: ``run_at`` and the ``count`` of their flights, in order."""
     half_day = 12 * 3600 * 1_000_000
     since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:30:00").cast("timestamp_ntz"), F.col("fetched_at"))
     run_at = F.timestamp_add("HOUR", (F.ceil(since / half_day) * 12).cast("int"),
                              F.lit("1970-01-01 00:30:00").cast("timestamp_ntz"))
     sightings = snap.parse_snapshot_states(snapshots, keep_fetched_at=True)
     # One row per half day of landed bodies.
-    runs = (sightings.groupBy(run_at.alias("run_at"), "callsign", F.to_date("snapshot_ts")).agg(F.lit(1))
-            .groupBy("run_at").count().orderBy("run_at").collect())
-    done = spark.read.schema(LOAD_LOG).parquet(log).agg(F.max("run_at")).first()[0] if children(spark, log) else None
-    for run in runs:
-        if done is not None and run["run_at"] <= done:
-            continue
-        store = RawFlightStore.open(spark, root)
-        before = store.read().count()
-        store.expire(run["run_at"])
-        kept = store.read().count()
-        landed = snapshots.where((F.col("fetched_at") > F.lit(run["run_at"] - dt.timedelta(hours=12)))
-                                 & (F.col("fetched_at") <= F.lit(run["run_at"])))
-        loaded = ingest_snapshots(store, landed, airports, outcomes, run["run_at"])
-        row = (run["run_at"], run["count"], loaded.inserted, before - kept, kept + loaded.inserted)
-        spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(log)
-    return spark.read.schema(LOAD_LOG).parquet(log) if children(spark, log) else spark.createDataFrame([], LOAD_LOG)
+    flights = sightings.groupBy(run_at.alias("run_at"), "callsign", F.to_date("snapshot_ts")).agg(F.lit(1))
+    later = F.lit(True) if done is None else F.col("run_at") > F.lit(done)
+    return flights.where(later).groupBy("run_at").count().orderBy("run_at").collect()
+
+
+def landed_for(snapshots: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """Bodies that landed in the half day up to a run."""
+    return snapshots.where((F.col("fetched_at") > F.lit(run_at - dt.timedelta(hours=12)))
+                           & (F.col("fetched_at") <= F.lit(run_at)))
 
 
 @dataclass

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skylag import schemas
-from skylag.functions import ratios as rt
+from skylag.operators import reports
 from skylag.operators import warehouse as wh
 from skylag.plans import storage
 from skylag.plans.scoring_plan import score_requests
@@ -120,30 +120,17 @@ def stream_airline_performance(spark: SparkSession, landing: str, output: str,
     """
     raw = _source(spark, landing, "raw_flights", files_per_batch)
     fact = wh.fact_from_raw(raw)
-    totals = fact.groupBy("airline_code").agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count_if(F.col("is_delayed")).alias("delayed_flights"),
-        F.sum(F.col("arrival_delay").cast("long")).alias("delay_sum"),
-        F.count("arrival_delay").alias("delay_n"))
+    totals = reports.airline_totals(fact)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = next_version(spark, output)
-        finish_airline_report(batch).coalesce(1).write.parquet(f"{version}/report")
+        reports.finish_airline_report(batch).coalesce(1).write.parquet(f"{version}/report")
         publish_version(spark, version)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, processing_time)
 
 
-def finish_airline_report(totals: DataFrame) -> DataFrame:
-    """Ratios and order of the carrier report from its running sums."""
-    return totals.select(
-        "airline_code", "total_flights", "delayed_flights",
-        rt.exact_mean("delay_sum", "delay_n").alias("avg_delay_mins"),
-        rt.exact_percent("delayed_flights", "total_flights").alias("delay_rate_pct"),
-    ).orderBy(F.col("delay_rate_pct").desc_nulls_last(), F.col("airline_code").asc_nulls_first())
-
-
 def stream_score_requests(spark: SparkSession, landing: str, bundle: ModelBundle, output: str,
                           checkpoint: str, files_per_batch: int | None = 1,
                           processing_time: str | None = None) -> StreamingQuery:
