@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from skylag.operators import airports as airports_op
 from skylag.operators import evaluation, features, ingest, prior, quality, scoring
-from skylag.operators import reports, stored_trees
+from skylag.operators import reconcile, reports, stored_trees
 from skylag.operators import warehouse as wh
-from skylag.plans import carrier_reports, indexed_fact, outcome_history, rejects, scoring_plan, storage, training
+from skylag.plans import (carrier_reports, column_profile, indexed_fact, outcome_history, rejects, scoring_plan,
+                          storage, training)
 from skylag.operators.boosting import NODES
 from skylag.session import cut_lineage, work_folder
 from skylag.sources import requests as requests_src
@@ -427,6 +428,21 @@ def flight_outcome_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read()
 
 
+def profile_columns_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """What every stored column holds per flight date, to find the day a feed or loader changed."""
+    root = work_folder(spark, "column-profile")
+    counts = column_profile.ValueCounts(spark, f"{root}/counts")
+    counts.update(_store(spark, folder))
+    column_profile.column_profile(counts.read()).write.parquet(f"{root}/profile")
+    return spark.read.parquet(f"{root}/profile")
+
+
+def reconcile_flight_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """What feed, stored flights and outcome reports hold of each flight."""
+    sightings = ingest.first_sightings(snap.parse_snapshot_states(read_table(spark, folder, "snapshots")))
+    return reconcile.reconcile_sources(sightings, raw(spark, folder), read_table(spark, folder, "outcomes"))
+
+
 def daily_update(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after a whole daily run on the stored tables."""
     built = storage.daily_update(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skylag import schemas
 from skylag.operators import reports
 from skylag.operators import warehouse as wh
-from skylag.plans import carrier_reports, jobs, outcome_history, storage
+from skylag.plans import carrier_reports, column_profile, jobs, outcome_history, storage
 from skylag.sources.tables import read_table
 from tests.conftest import duck_for, same_rows
 from tests.test_late_feed import body
@@ -81,3 +81,17 @@ def test_carriers_are_reported_after_every_load(spark, small):
         expected = reports.airline_performance(wh.fact_from_raw(plain.read())).collect()
         assert same_rows([tuple(r)[1:] for r in got if r.run_at == run_at], expected)
     assert carrier_reports.CarrierTotals(spark, f"{root}/totals").update(storage.RawFlightStore.open(spark, root)) == []
+
+
+def test_only_changed_dates_are_counted_again(spark, small, tmp_path):
+    stored = read_table(spark, small, "raw_flights")
+    store = storage.RawFlightStore.create(spark, stored)
+    counts = column_profile.ValueCounts(spark, str(tmp_path / "counts"))
+    assert counts.update(store) == sorted(store.partition_dates())
+    day = max(store.partition_dates())
+    store.append(stored.where(F.col("flight_date") == F.lit(day)).limit(1).withColumn("airline_name", F.lit("Zephyr")))
+    assert counts.update(store) == [day] and counts.update(store) == []
+    profile = {r.column: r for r in column_profile.column_profile(counts.read()).where(
+        F.col("flight_date") == F.lit(day)).collect()}
+    assert profile["airline_name"].new_values >= 1
+    assert profile["airline_name"].row_count == stored.where(F.col("flight_date") == F.lit(day)).count() + 1
