@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -34,9 +35,14 @@ def mounted(folder: str) -> Path:
     return Path("/" + folder.removeprefix("file:").lstrip("/"))
 
 
+def part_number(names: pd.Series) -> pd.Series:
+    """Numbers of parts by name; as text, ``part-100000`` would come before ``part-99999``."""
+    return names.astype(str).str.removeprefix("part-").astype("int64")
+
+
 def _write_whole(path: Path, chunks) -> None:
     """Write a file under a name of its own first, so repeated tasks never leave half a file."""
-    draft = path.with_name(f"{path.name}.{os.getpid()}.draft")
+    draft = path.with_name(f"{path.name}.{uuid.uuid4().hex}.draft")
     with draft.open("wb") as out:
         for chunk in chunks:
             out.write(chunk)
@@ -76,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     parts = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
              .repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInPandas(write, "name string, docs long, ids long").where("docs > 0")
-             .toPandas().sort_values("name"))
+             .toPandas().sort_values("name", key=part_number))
     listed = parts.assign(base=parts["ids"].cumsum() - parts["ids"]).to_dict("records")
     _write_whole(target / "parts.json", [json.dumps({"type": kind, "parts": listed}).encode()])
 
