@@ -79,6 +79,39 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert linked.count() == len(rows)
 
 
+def test_calls_follow_the_results_they_name(spark):
+    # Invented calls: a waits for b, b for c; d and e wait for each other, f for d.
+    needs = {"a": "b", "b": "c", "c": None, "d": "e", "e": "d", "f": "d", "g": "c"}
+    rows = [(1, turn, "assistant", None, name, "find", json.dumps({"query": needs[name] or "x"}))
+            for turn, name in enumerate(needs)]
+    rows += [(1, 10, "tool", "found", "c", None, None), (1, 3, "tool", "found", "b", None, None)]
+    linked = link_tool_calls(spark.createDataFrame(rows, MESSAGES), spark.createDataFrame(
+        SCHEMAS, "tool string, parameter string, type string, required boolean"))
+    found = linked.orderBy("place", "step", "turn").collect()
+    order = [(r.role == "tool", r.call_id) for r in found]
+    assert len(order) == len(set(order)) == len(rows)
+    for name in "abg":
+        need = needs[name]
+        assert order.index((False, name)) > order.index((False, need))
+        if need in "bc":
+            assert order.index((True, need)) < order.index((False, name))
+    assert order.index((True, "b")) > order.index((False, "b"))
+    assert {r.call_id for r in found if "circular reference" in r.problems} == set("def")
+    assert [r.place for r in found if r.call_id in set("def")] == [3, 4, 5]
+
+
+def test_numbers_and_repeated_keys_are_kept_exactly(spark):
+    # Invented arguments that a JSON value could not hold as they are.
+    texts = ['{"query": "x", "limit": ' + "1234567890" * 5 + "}", '{"query": "x", "query": "y"}',
+             '{"query": "' + "1234567890" * 5 + '\\"", "limit": ' + "9" * 18 + "}"]
+    rows = [(1, turn, "assistant", None, str(turn), "find", text) for turn, text in enumerate(texts)]
+    found = link_tool_calls(spark.createDataFrame(rows, MESSAGES), spark.createDataFrame(
+        SCHEMAS, "tool string, parameter string, type string, required boolean")).orderBy("turn").collect()
+    kept = [json.loads(r.line)["tool_call"]["arguments"] for r in found]
+    assert kept == [texts[0], texts[1], json.loads(texts[2])]
+    assert "number too long" in found[0].problems and "repeated key" in found[1].problems and found[2].problems == []
+
+
 def test_no_messages_give_no_rows(spark):
     empty = spark.createDataFrame([], MESSAGES)
     assert link_tool_calls(empty, spark.createDataFrame(
