@@ -4,8 +4,8 @@
   loaded into the raw flight store by the batch ingest rules.  The store is
   the state: a key already stored is never inserted again, so replaying a
   body or restarting from the checkpoint adds nothing.
-* ``stream_dedup_flights``: emits each (flight, UTC day) once, with a
-  two-day event-time watermark bounding the deduplication state.
+* ``stream_dedup_flights``: emits each (flight, UTC day) once; a two-day
+  watermark over the times of the bodies bounds what is compared.
 * ``stream_airline_performance``: a stateful carrier aggregate kept current
   as raw flights land; ratios are finished from the running sums.
 * ``stream_score_requests``: scores requests as they land with a saved model
@@ -14,13 +14,15 @@
 All jobs run with ``trigger(availableNow=True)`` by default: they process
 everything landed so far, commit their checkpoint and stop, which is how a
 scheduled run uses them.  Pass ``processing_time`` for a continuous stream.
+A backlog is read in large micro-batches, since each has a fixed cost; no result
+depends on how files are grouped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,12 +32,15 @@ from skylag.operators import warehouse as wh
 from skylag.plans import storage
 from skylag.plans.scoring_plan import score_requests
 from skylag.plans.training import ModelBundle
-from skylag.plans.versions import next_version, publish as publish_version
+from skylag.plans.versions import Manifests, children, next_version, publish as publish_version
+from skylag.session import cut_lineage
 from skylag.sources import snapshots as snap
 
-#: Spark also drops rows that are exactly as old as the delay; these are kept.
-DEDUP_DELAY = "2 days 1 millisecond"
-_SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
+#: Most landed files of one micro-batch.
+FILES_PER_BATCH = 10_000
+#: How much older than the newest body before it a body may be.
+DEDUP_DELAY = "2 days"
+_FLIGHTS = "flight_number string, flight_date date"
 
 
 def _source(spark: SparkSession, path: str, name: str, files_per_batch: int | None
@@ -76,39 +81,55 @@ def stream_ingest_snapshots(spark: SparkSession, landing: str, store: storage.Ra
     return _run(bodies.writeStream.foreachBatch(load), checkpoint, processing_time)
 
 
-def dedup_flights(states: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each (callsign, UTC day) once; rows behind the event-time watermark are dropped.
+def timely_flights(states: DataFrame, newest: str | None, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Each (callsign, UTC day) with a state that is not late, once.
 
-    The state for a key lives until the watermark passes its first sighting
-    plus ``delay``; with a delay above one day every later sighting of the
-    same day is either deduplicated or already behind the watermark.
+    Bodies are judged one by one in landing order: a body is late when it is
+    older than the newest time of all before it, or than ``newest``, by more
+    than ``delay``.
     """
-    keyed = states.select(
-        F.col("callsign").alias("flight_number"),
-        F.to_date("snapshot_ts").alias("flight_date"),
-        F.col("snapshot_ts").cast("timestamp").alias("event_time"))
-    return keyed.withWatermark("event_time", delay) \
-        .dropDuplicatesWithinWatermark(["flight_number", "flight_date"])
+    bodies = states.groupBy(F.col("snapshot_id").alias("body")).agg(
+        F.min("fetched_at").alias("landed"), F.max("snapshot_ts").alias("latest"))
+    # One row per body of a micro-batch.
+    before = Window.partitionBy().orderBy("landed", "body").rowsBetween(Window.unboundedPreceding, -1)
+    limits = bodies.select("body", (F.greatest(F.max("latest").over(before), F.lit(newest).cast("timestamp_ntz"))
+                                    - F.expr(f"INTERVAL {delay}")).alias("oldest"))
+    late = F.coalesce(F.col("snapshot_ts") < F.col("oldest"), F.lit(False))
+    return (states.join(limits, F.col("snapshot_id").eqNullSafe(F.col("body"))).where(~late)
+            .select(F.col("callsign").alias("flight_number"), F.to_date("snapshot_ts").alias("flight_date")).distinct())
 
 
 def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                         delay: str = DEDUP_DELAY, files_per_batch: int | None = 1,
+                         delay: str = DEDUP_DELAY, files_per_batch: int | None = FILES_PER_BATCH,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Write each flight and day once to ``output`` (an exactly-once file sink).
+    """Write each flight and day once to ``output``, partitioned by day.
 
-    Late rows are judged by the watermark of all earlier batches.  Spark does so
-    only for plans limited to one stateful operator; otherwise its watermark for
-    late rows is one batch behind.
+    The newest time seen is kept beside the checkpoint.  Only days that a timely
+    body can still have are compared with a batch, so what is read stays bounded.
+    A batch that was stopped and runs again adds just the flights it still lacks.
     """
-    states = snap.parse_snapshot_states(_source(spark, landing, "snapshots", files_per_batch))
-    flights = dedup_flights(states, delay).select("flight_number", "flight_date")
-    writer = flights.writeStream.format("parquet").option("path", output).outputMode("append")
-    several = spark.conf.get(_SEVERAL_STATEFUL)
-    spark.conf.set(_SEVERAL_STATEFUL, "false")
-    try:
-        return _run(writer, checkpoint, processing_time)
-    finally:
-        spark.conf.set(_SEVERAL_STATEFUL, several)
+    seen = Manifests(spark, f"{checkpoint}/newest")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        newest = (seen.read(batch_id) or None) if batch_id else None
+        states = cut_lineage(snap.parse_snapshot_states(batch, keep_fetched_at=True).select(
+            "snapshot_id", "fetched_at", "snapshot_ts", "callsign"))
+        flights = timely_flights(states, newest, delay)
+        if children(spark, output):
+            oldest = F.to_date(F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay}"))
+            written = spark.read.schema(_FLIGHTS).parquet(output).where(
+                F.coalesce(F.col("flight_date") >= oldest, F.lit(True))).alias("written")
+            flights = flights.alias("found").join(
+                written, (F.col("found.flight_number") == F.col("written.flight_number"))
+                & F.col("found.flight_date").eqNullSafe(F.col("written.flight_date")), "left_anti")
+        flights.repartition("flight_date").write.mode("append").partitionBy("flight_date").parquet(output)
+        if seen.latest() <= batch_id:
+            latest = states.agg(F.greatest(F.max("snapshot_ts"), F.lit(newest).cast("timestamp_ntz"))
+                                .cast("string")).first()[0]
+            seen.add(batch_id + 1, latest or "")
+
+    bodies = _source(spark, landing, "snapshots", files_per_batch)
+    return _run(bodies.writeStream.foreachBatch(emit), checkpoint, processing_time)
 
 
 def stream_airline_performance(spark: SparkSession, landing: str, output: str,

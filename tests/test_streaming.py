@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def _land(table, group_col, path):
         table.where(F.col(group_col) == F.lit(g)).coalesce(1).write.mode("append").parquet(path)
 
 
+def _batches(checkpoint) -> int:
+    """Micro-batches that a stream has finished."""
+    return len(list((Path(checkpoint) / "commits").glob("[0-9]*")))
+
+
 def test_stream_dedup_emits_each_key_once(spark, small, tmp_path):
     bodies = read_table(spark, small, "snapshots")
     landing = str(tmp_path / "landing")
@@ -51,6 +57,29 @@ def test_rows_exactly_at_the_watermark_are_kept(spark, tmp_path):
     assert {r[0] for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {"AB0", "AB1"}
 
 
+def test_a_backlog_of_bodies_is_one_batch_with_the_result_of_single_ones(spark, tmp_path):
+    # Bodies made up for this test, a day apart but for one that lands four days late.
+    days = [1, 2, 3, 4, 5, 1, 6]
+    bodies = [(i, dt.datetime(2026, 6, 16, i), f'{{"time": {1781500000 + 86400 * day}, "states": '
+               f'[["a","AB{i}","X",1,1,80,20,1,false,9],["a","ZZ{day}","X",1,1,80,20,1,false,9]]}}')
+              for i, day in enumerate(days)]
+    table = spark.createDataFrame(bodies, "snapshot_id long, fetched_at timestamp_ntz, payload string")
+    _land(table, "snapshot_id", str(tmp_path / "landing"))
+    found = {}
+    for name, options in (("single", {"files_per_batch": 1}), ("all", {})):
+        out, checkpoint = str(tmp_path / name), tmp_path / f"{name}-checkpoint"
+        streams.stream_dedup_flights(spark, str(tmp_path / "landing"), out, str(checkpoint), **options)
+        assert _batches(checkpoint) == (len(days) if options else 1)
+        # As after a stop between a batch's output and its commit: the last batch runs again.
+        last = _batches(checkpoint) - 1
+        for name_of_last in (str(last), f".{last}.crc"):
+            (checkpoint / "commits" / name_of_last).unlink()
+        streams.stream_dedup_flights(spark, str(tmp_path / "landing"), out, str(checkpoint), **options)
+        found[name] = sorted(r[0] for r in spark.read.parquet(out).collect())
+    assert found["all"] == found["single"] == sorted(
+        [f"AB{i}" for i in (0, 1, 2, 3, 4, 6)] + [f"ZZ{day}" for day in range(1, 7)])
+
+
 def test_stream_carrier_report_equals_batch(spark, small, tmp_path):
     raw = read_table(spark, small, "raw_flights").withColumn("_day", F.to_date("created_at"))
     landing = str(tmp_path / "raw")
