@@ -65,7 +65,7 @@ def _run(writer, checkpoint: str, processing_time: str | None) -> StreamingQuery
 
 def stream_ingest_snapshots(spark: SparkSession, landing: str, store: storage.RawFlightStore,
                             airports: DataFrame, outcomes: DataFrame, checkpoint: str,
-                            as_of: dt.datetime, files_per_batch: int | None = 1,
+                            as_of: dt.datetime, files_per_batch: int | None = FILES_PER_BATCH,
                             processing_time: str | None = None,
                             landed_first: bool = False) -> StreamingQuery:
     """Load landed snapshot bodies into ``store`` batch by batch, in landing order.

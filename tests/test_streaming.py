@@ -105,6 +105,7 @@ def test_stream_ingest_equals_batch_ingest(spark, small, tmp_path):
     for _ in range(2):
         streams.stream_ingest_snapshots(spark, landing, streamed_store, airports, outcomes, ckpt,
                                         AS_OF)
+    assert _batches(ckpt) == 1
     batch_store = storage.RawFlightStore.create(spark, raw)
     storage.ingest_snapshots(batch_store, bodies, airports, outcomes, AS_OF)
     key = ["flight_number", "flight_date"]
