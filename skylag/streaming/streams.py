@@ -133,7 +133,7 @@ def stream_dedup_flights(spark: SparkSession, landing: str, output: str, checkpo
 
 
 def stream_airline_performance(spark: SparkSession, landing: str, output: str,
-                               checkpoint: str, files_per_batch: int | None = 1,
+                               checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH,
                                processing_time: str | None = None) -> StreamingQuery:
     """Keep the carrier delay report at ``output`` current as raw flights land.
 

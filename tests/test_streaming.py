@@ -93,6 +93,17 @@ def test_stream_carrier_report_equals_batch(spark, small, tmp_path):
     assert streamed.collect() == batch.collect()
 
 
+def test_landed_flights_of_many_files_are_reported_once(spark, small, tmp_path):
+    raw = read_table(spark, small, "raw_flights").withColumn("_part", F.pmod("id", F.lit(12)))
+    raw.repartition(12, "_part").drop("_part").write.parquet(str(tmp_path / "raw"))
+    out, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
+    streams.stream_airline_performance(spark, str(tmp_path / "raw"), out, ckpt)
+    assert _batches(ckpt) == 1
+    batch = reports.airline_performance(wh.fact_from_raw(read_table(spark, small, "raw_flights")))
+    assert sorted(spark.read.parquet(f"{latest_version(spark, out)}/report").collect(), key=str) == sorted(
+        batch.collect(), key=str)
+
+
 def test_stream_ingest_equals_batch_ingest(spark, small, tmp_path):
     bodies = read_table(spark, small, "snapshots")
     landing = str(tmp_path / "bodies")
