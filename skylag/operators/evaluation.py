@@ -8,6 +8,9 @@ distinct scores rather than a single-task window.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,10 +119,12 @@ def roc_auc_binned(scored: DataFrame, score: str = "score", bins: int = 1000,
     """
     probs = [i / bins for i in range(1, bins)]
     edges = sorted(set(scored.approxQuantile(score, probs, relative_error)))
-    lit_edges = F.array(*[F.lit(float(e)) for e in edges]) if edges else \
-        F.array().cast("array<double>")
-    binned = scored.select(
-        F.size(F.filter(lit_edges, lambda e: e <= F.col(score))).alias("b"), "label")
+    # Looked up by halving; a row without score belongs to the lowest bin.
+    lowest = float("-inf")
+    bounds = [lowest, *[e for e in edges if math.isfinite(e)], float("inf")]
+    finder = Bucketizer(splits=bounds if len(bounds) > 2 else [lowest, 0.0, float("inf")],
+                        inputCol="s", outputCol="b", handleInvalid="keep")
+    binned = finder.transform(scored.select(F.coalesce(F.col(score).cast("double"), F.lit(lowest)).alias("s"), "label"))
     per_bin = binned.groupBy("b").agg(
         F.count_if(F.col("label") == 1.0).alias("pos"),
         F.count_if(F.col("label") != 1.0).alias("neg"))

@@ -157,3 +157,11 @@ def test_features_can_fit_on_other_rows_and_carry_the_hour(spark):
     default = features.engineer_features(fact).collect()
     assert {r["avg_route_delay"] for r in default} == {20.0}
     assert {r["departure_hour"] for r in default} == {0}
+
+
+def test_bins_are_found_without_comparing_every_edge(spark, monkeypatch):
+    rows = [(i % 97 / 97, float(i % 5 == 0)) for i in range(2000)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    assert abs(evaluation.roc_auc_binned(df).first()["auc"] - evaluation.roc_auc(df).first()["auc"]) <= 0.01
+    monkeypatch.delattr(F, "filter")
+    assert evaluation.roc_auc_binned(df.where("label = 1")).first()["auc"] == 0.0
