@@ -2,8 +2,8 @@
 
 Inputs are binned once, and the rows are kept as blocks of a few bytes a row
 spread over the executors.  For each level of a tree, every task sums gradient,
-curvature and row count by node, input and bin; only these sums are added up and
-reach the driver, which picks the splits.  A row's score is worked out from the
+curvature and row count of its blocks by node, input and bin; only these sums are
+added up and reach the driver, which picks the splits.  A row's score is worked out from the
 trees, so nothing is written back to the rows, and a lost block is made again
 from the stored ones.  Few rows are one block, and all trees grow in its task,
 which saves a job for every level.
@@ -27,7 +27,9 @@ BLOCK_ROWS, SINGLE_BLOCK_ROWS = 50_000, 500_000
 #: Bins of an input; one with fewer values has a bin for each.
 BINS = 256
 #: Trees grown before the scores of all rows are kept anew.
-KEPT_EVERY = 8
+KEPT_EVERY = 3
+#: Most tasks whose sums go straight to the driver; those of more are added up on the executors first.
+DIRECT_SUMS = 48
 LEAF = "leaf"
 NODES = ("tree int, position int, feature string, value double, row_count long, gradient double, hessian double")
 
@@ -73,9 +75,14 @@ class Tree:
 
     def places(self, bins: np.ndarray) -> np.ndarray:
         """Position of the deepest node that each row reaches."""
-        at, rows = np.ones(bins.shape[1], np.int64), np.arange(bins.shape[1])
-        while (inner := self.inputs[at] >= 0).any():
-            at = np.where(inner, 2 * at + (bins[self.inputs[at], rows] > self.cuts[at]), at)
+        count = bins.shape[1]
+        cells, rows, at = bins.ravel(), np.arange(count), np.ones(count, np.int64)
+        # Where a row's value in one flat array begins; a leaf leads back to itself.
+        starts, inner = np.maximum(self.inputs, 0) * count, self.inputs >= 0
+        below = np.where(inner, 2, 1) * np.arange(len(inner))
+        cuts = np.where(inner, self.cuts, BINS)
+        while inner[at].any():
+            at = below[at] + (cells[starts[at] + rows] > cuts[at])
         return at
 
 
@@ -122,8 +129,8 @@ def level_sums(block: Block, growing: Tree, level: int, inputs: np.ndarray, numb
     """Gradient, curvature and row count by input, node of a level and bin, over the rows drawn for a tree."""
     drawn = np.random.default_rng([params.seed, number, block.number]).random(len(block.label)) < params.row_share
     at = growing.places(block.bins)
-    drawn &= at >= 1 << level
-    bins, score = block.bins[:, drawn], block.score[drawn]
+    drawn = np.flatnonzero(drawn & (at >= 1 << level))
+    bins, score = block.bins.take(drawn, axis=1), block.score[drawn]
     for tree in recent:
         score = score + tree.weights[tree.places(bins)]
     p = 1 / (1 + np.exp(-score))
@@ -160,9 +167,9 @@ class SpreadBlocks:
         self.kept, self.recent, self.params = [blocks.persist()], (), params
 
     def sums(self, growing: Tree, level: int, inputs: np.ndarray, number: int) -> np.ndarray:
-        recent, params = self.recent, self.params
-        return self.kept[-1].map(lambda block: level_sums(block, growing, level, inputs, number, params, recent)
-                                 ).treeReduce(np.add)
+        recent, params, blocks = self.recent, self.params, self.kept[-1]
+        return blocks.map(lambda block: level_sums(block, growing, level, inputs, number, params, recent)
+                          ).treeReduce(np.add, 1 if blocks.getNumPartitions() <= DIRECT_SUMS else 2)
 
     def add(self, tree: Tree) -> None:
         self.recent += (tree,)
@@ -205,8 +212,8 @@ def grow(rows: SingleBlock | SpreadBlocks, features: list[str], edges: list[np.n
         rows.add(tree)
 
 
-def _blocks(rows: DataFrame, features: list[str], edges: list[np.ndarray], tasks: int) -> RDD:
-    """Training rows as blocks, stored in the checkpoint folder."""
+def _blocks(rows: DataFrame, features: list[str], edges: list[np.ndarray], tasks: int, size: int) -> RDD:
+    """Training rows as blocks of about ``size`` rows, stored in the checkpoint folder."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             inputs = np.nan_to_num(batch[features].to_numpy(float), nan=-np.inf, posinf=np.inf, neginf=-np.inf)
@@ -218,12 +225,21 @@ def _blocks(rows: DataFrame, features: list[str], edges: list[np.ndarray], tasks
               .mapInPandas(pack, "bins binary, label array<double>, weight array<double>")
               .withColumn("number", F.monotonically_increasing_id()))
 
+    def block(parts: list) -> Block:
+        bins = np.concatenate([np.frombuffer(p.bins, np.uint8).reshape(len(features), -1) for p in parts], axis=1)
+        label = np.concatenate([p.label for p in parts])
+        return Block(parts[0].number, bins, label, np.concatenate([p.weight for p in parts]), np.zeros(len(label)))
+
     def join(parts: Iterator) -> Iterator[Block]:
-        parts = list(parts)
-        if parts:
-            bins = np.concatenate([np.frombuffer(p.bins, np.uint8).reshape(len(features), -1) for p in parts], axis=1)
-            label = np.concatenate([p.label for p in parts])
-            yield Block(parts[0].number, bins, label, np.concatenate([p.weight for p in parts]), np.zeros(len(label)))
+        held, count = [], 0
+        for part in parts:
+            held.append(part)
+            count += len(part.label)
+            if count >= size:
+                yield block(held)
+                held, count = [], 0
+        if held:
+            yield block(held)
 
     return cut_lineage(packed).rdd.mapPartitions(join)
 
@@ -243,9 +259,11 @@ def grow_trees(rows: DataFrame, features: list[str], count: int, params: Boostin
             for block in blocks:
                 yield from grow(SingleBlock(block, params), features, edges, params)
 
-        nodes = _blocks(rows, features, edges, 1).mapPartitions(grow_here).collect()
+        nodes = _blocks(rows, features, edges, 1, count + 1).mapPartitions(grow_here).collect()
     else:
-        spread = SpreadBlocks(_blocks(rows, features, edges, -(-count // BLOCK_ROWS)), params)
+        # One task for each core, since every level of a tree waits for all of them.
+        tasks = min(-(-count // BLOCK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+        spread = SpreadBlocks(_blocks(rows, features, edges, tasks, BLOCK_ROWS), params)
         nodes = list(grow(spread, features, edges, params))
         spread.release()
     return rows.sparkSession.createDataFrame(nodes, NODES)

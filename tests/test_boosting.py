@@ -88,3 +88,17 @@ def test_drawn_rows_and_inputs_follow_the_shares(spark):
         own = [n for n in nodes if n.tree == tree]
         assert 1500 < max(n.row_count for n in own) < 1700
         assert len({n.feature for n in own} - {"leaf"}) <= 1
+
+
+def test_large_tables_are_spread_over_one_task_a_core(spark):
+    rows = spark.range(900).selectExpr("double(id % 7) AS a", "double(id % 2) AS label", "1.0D AS weight")
+    edges = boosting.bin_edges(rows, ["a"])
+    cores = spark.sparkContext.defaultParallelism
+    blocks = boosting._blocks(rows, ["a"], edges, cores, 50)
+    params = BoostingParams(depth=2)
+    spread = boosting.SpreadBlocks(blocks, params)
+    found = spread.sums(boosting.Tree.empty(2), 0, [0], 0)
+    assert blocks.getNumPartitions() == cores
+    assert sum(blocks.map(lambda block: len(block.label)).collect()) == 900
+    assert 600 < found[0, 0, :, 2].sum() < 840
+    spread.release()
