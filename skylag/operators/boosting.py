@@ -1,7 +1,9 @@
 """Boosted trees for a 0/1 label, split by gradient and curvature of the log loss.
 
-Inputs are binned once, and the rows are kept as blocks of a few bytes a row
-spread over the executors.  For each level of a tree, every task sums gradient,
+Rows that are equal in every input, label and weight gain the same score in
+every tree, so they are kept as one with the number of its copies.  Inputs are
+binned once, and the rows are kept as blocks of a few bytes a row spread over
+the executors.  For each level of a tree, every task sums gradient,
 curvature and row count of its blocks by node, input and bin; only these sums are
 added up and reach the driver, which picks the splits.  A row's score is worked out from the
 trees, so nothing is written back to the rows, and a lost block is made again
@@ -12,7 +14,7 @@ which saves a job for every level.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -51,15 +53,25 @@ class BoostingParams:
 
 @dataclass
 class Block:
-    """Binned inputs (one row each), labels, weights and present scores of some training rows."""
+    """Binned inputs (one row each), labels, weights, copies and present scores of different training rows."""
 
     number: int
     bins: np.ndarray
     label: np.ndarray
     weight: np.ndarray
+    copies: np.ndarray
     score: np.ndarray
 
 
+@dataclass
+class Sample:
+    """Rows drawn for a tree: binned inputs; gradient, curvature and number of drawn copies; nodes reached so far."""
+
+    bins: np.ndarray
+    values: list[np.ndarray]
+    at: np.ndarray
+
+
 @dataclass
 class Tree:
     """Nodes by position: compared input (-1 at leaves), last bin of the left side, leaf weight."""
@@ -73,10 +85,11 @@ class Tree:
         size = 2 << depth
         return cls(np.full(size, -1), np.zeros(size, np.int64), np.zeros(size))
 
-    def places(self, bins: np.ndarray) -> np.ndarray:
-        """Position of the deepest node that each row reaches."""
+    def places(self, bins: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Position of the deepest node that each row reaches, from the nodes ``at`` on if they are known."""
         count = bins.shape[1]
-        cells, rows, at = bins.ravel(), np.arange(count), np.ones(count, np.int64)
+        cells, rows = bins.ravel(), np.arange(count)
+        at = np.ones(count, np.int64) if at is None else at
         # Where a row's value in one flat array begins; a leaf leads back to itself.
         starts, inner = np.maximum(self.inputs, 0) * count, self.inputs >= 0
         below = np.where(inner, 2, 1) * np.arange(len(inner))
@@ -124,27 +137,49 @@ def best_split(sums: np.ndarray, inputs: np.ndarray, params: BoostingParams
     return int(inputs[row]), int(cut), left[row, cut], right[row, cut]
 
 
-def level_sums(block: Block, growing: Tree, level: int, inputs: np.ndarray, number: int, params: BoostingParams,
-               recent: tuple[Tree, ...] = ()) -> np.ndarray:
-    """Gradient, curvature and row count by input, node of a level and bin, over the rows drawn for a tree."""
-    drawn = np.random.default_rng([params.seed, number, block.number]).random(len(block.label)) < params.row_share
-    at = growing.places(block.bins)
-    drawn = np.flatnonzero(drawn & (at >= 1 << level))
-    bins, score = block.bins.take(drawn, axis=1), block.score[drawn]
+def draw_copies(block: Block, number: int, params: BoostingParams) -> np.ndarray:
+    """How many copies of each row are drawn for a tree, each by itself."""
+    draw = np.random.default_rng([params.seed, number, block.number])
+    drawn = (draw.random(len(block.copies)) < params.row_share).astype(np.int64)
+    several = np.flatnonzero(block.copies > 1)
+    drawn[several] += draw.binomial(block.copies[several] - 1, params.row_share)
+    return drawn
+
+
+def draw_sample(block: Block, number: int, params: BoostingParams, recent: tuple[Tree, ...] = ()) -> Sample:
+    """The rows drawn for a tree, with what they add to the sums of their nodes."""
+    copies = draw_copies(block, number, params)
+    drawn = np.flatnonzero(copies)
+    bins, score, copies = block.bins.take(drawn, axis=1), block.score[drawn], copies[drawn].astype(float)
     for tree in recent:
         score = score + tree.weights[tree.places(bins)]
     p = 1 / (1 + np.exp(-score))
-    weight = block.weight[drawn]
-    values = weight * (p - block.label[drawn]), weight * p * (1 - p), None
-    cells, size = (at[drawn] - (1 << level)) * BINS, BINS << level
-    return np.stack([np.stack([np.bincount(cells + bins[i], v, size) for v in values], axis=-1)
-                     for i in inputs]).reshape(len(inputs), 1 << level, BINS, 3)
+    weight = block.weight[drawn] * copies
+    return Sample(bins, [weight * (p - block.label[drawn]), weight * p * (1 - p), copies],
+                  np.ones(len(drawn), np.int64))
+
+
+def level_sums(sample: Sample, growing: Tree, level: int, inputs: np.ndarray) -> np.ndarray:
+    """Gradient, curvature and row count by input, node of a level and bin, over the rows drawn for a tree."""
+    sample.at = growing.places(sample.bins, sample.at)
+    here = np.flatnonzero(sample.at >= 1 << level)
+    if len(here) < len(sample.at):
+        # Rows in leaves add nothing to deeper levels.
+        sample.bins, sample.at = sample.bins.take(here, axis=1), sample.at[here]
+        sample.values = [v[here] for v in sample.values]
+    nodes, size = (sample.at - (1 << level)) * BINS, BINS << level
+    found = np.empty((len(inputs), size, 3))
+    for row, i in enumerate(inputs):
+        cells = nodes + sample.bins[i]
+        for column, v in enumerate(sample.values):
+            found[row, :, column] = np.bincount(cells, v, size)
+    return found.reshape(len(inputs), 1 << level, BINS, 3)
 
 
 def advance(block: Block, trees: Iterable[Tree]) -> Block:
     """The block with the scores that further trees lead to."""
     score = block.score + sum(tree.weights[tree.places(block.bins)] for tree in trees)
-    return Block(block.number, block.bins, block.label, block.weight, score)
+    return replace(block, score=score)
 
 
 class SingleBlock:
@@ -154,7 +189,9 @@ class SingleBlock:
         self.block, self.params = block, params
 
     def sums(self, growing: Tree, level: int, inputs: np.ndarray, number: int) -> np.ndarray:
-        return level_sums(self.block, growing, level, inputs, number, self.params)
+        if not level:
+            self.sample = draw_sample(self.block, number, self.params)
+        return level_sums(self.sample, growing, level, inputs)
 
     def add(self, tree: Tree) -> None:
         self.block = advance(self.block, [tree])
@@ -168,7 +205,7 @@ class SpreadBlocks:
 
     def sums(self, growing: Tree, level: int, inputs: np.ndarray, number: int) -> np.ndarray:
         recent, params, blocks = self.recent, self.params, self.kept[-1]
-        return blocks.map(lambda block: level_sums(block, growing, level, inputs, number, params, recent)
+        return blocks.map(lambda block: level_sums(draw_sample(block, number, params, recent), growing, level, inputs)
                           ).treeReduce(np.add, 1 if blocks.getNumPartitions() <= DIRECT_SUMS else 2)
 
     def add(self, tree: Tree) -> None:
@@ -213,22 +250,27 @@ def grow(rows: SingleBlock | SpreadBlocks, features: list[str], edges: list[np.n
 
 
 def _blocks(rows: DataFrame, features: list[str], edges: list[np.ndarray], tasks: int, size: int) -> RDD:
-    """Training rows as blocks of about ``size`` rows, stored in the checkpoint folder."""
+    """Training rows as blocks of about ``size`` rows, stored in the checkpoint folder.
+
+    ``copies`` tells how many equal rows each stands for; without that column it is one.
+    """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             inputs = np.nan_to_num(batch[features].to_numpy(float), nan=-np.inf, posinf=np.inf, neginf=-np.inf)
             bins = np.stack([np.searchsorted(e, inputs[:, i], "right") for i, e in enumerate(edges)])
             yield pd.DataFrame({"bins": [bins.astype(np.uint8).tobytes()], "label": [batch["label"].to_numpy(float)],
-                                "weight": [batch["weight"].to_numpy(float)]})
+                                "weight": [batch["weight"].to_numpy(float)],
+                                "copies": [batch["copies"].to_numpy(np.int64)]})
 
-    packed = (rows.select(*features, "label", "weight").repartition(tasks)
-              .mapInPandas(pack, "bins binary, label array<double>, weight array<double>")
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    packed = (rows.select(*features, "label", "weight", copies.alias("copies")).repartition(tasks)
+              .mapInPandas(pack, "bins binary, label array<double>, weight array<double>, copies array<long>")
               .withColumn("number", F.monotonically_increasing_id()))
 
     def block(parts: list) -> Block:
         bins = np.concatenate([np.frombuffer(p.bins, np.uint8).reshape(len(features), -1) for p in parts], axis=1)
-        label = np.concatenate([p.label for p in parts])
-        return Block(parts[0].number, bins, label, np.concatenate([p.weight for p in parts]), np.zeros(len(label)))
+        label, weight, copies = (np.concatenate([p[c] for p in parts]) for c in ("label", "weight", "copies"))
+        return Block(parts[0].number, bins, label, weight, copies, np.zeros(len(label)))
 
     def join(parts: Iterator) -> Iterator[Block]:
         held, count = [], 0
@@ -254,6 +296,9 @@ def grow_trees(rows: DataFrame, features: list[str], count: int, params: Boostin
     """
     params = params or BoostingParams()
     edges = bin_edges(rows, features)
+    if count > SINGLE_BLOCK_ROWS:
+        rows = cut_lineage(rows.groupBy(*features, "label", "weight").agg(F.count("*").alias("copies")))
+        count = rows.count()
     if count <= SINGLE_BLOCK_ROWS:
         def grow_here(blocks: Iterator[Block]) -> Iterator[tuple]:
             for block in blocks:

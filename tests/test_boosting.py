@@ -102,3 +102,13 @@ def test_large_tables_are_spread_over_one_task_a_core(spark):
     assert sum(blocks.map(lambda block: len(block.label)).collect()) == 900
     assert 600 < found[0, 0, :, 2].sum() < 840
     spread.release()
+
+
+def test_many_equal_rows_grow_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "SINGLE_BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting, "SpreadBlocks", None)
+    table = spark.range(2100).selectExpr("double(id % 7) AS a", "double(id % 3 = 0) AS label", "1.0D AS weight")
+    for share, least, most in ((1.0, 2100, 2100), (0.8, 1580, 1780)):
+        nodes = boosting.grow_trees(table, ["a"], 2100, BoostingParams(trees=2, row_share=share, feature_share=1.0))
+        roots = nodes.where("position = 1").collect()
+        assert len(roots) == 2 and all(least <= n.row_count <= most for n in roots)
