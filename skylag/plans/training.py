@@ -111,12 +111,12 @@ def retrain_delay_model(matrix: DataFrame, vocabularies: DataFrame, bundle_path:
     """
     params = params or TrainingParams()
     spark = matrix.sparkSession
-    # Written once: the gate, the split, training and evaluation all read it.
+    # Both are written once: the gate and the split read the one, weights, training and evaluation the other.
     matrix = cut_lineage(matrix)
     gate = feat.training_gate(matrix, minimum_rows).first()
     if not gate["proceed"]:
         return None
-    split = feat.stratified_split(matrix, "id", params.test_share, params.split_seed)
+    split = cut_lineage(feat.stratified_split(matrix, "id", params.test_share, params.split_seed))
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     weight = feat.positive_weight(train)
