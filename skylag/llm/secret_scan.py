@@ -42,6 +42,17 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def unseen_texts(texts: DataFrame, seen: DataFrame, rules: list[str]) -> DataFrame:
+    """Each content once, with the rules still ``open`` for it; ``seen`` lists those done by content.
+
+    Texts are grouped by their digest alone, the key of the ledger too, so they are shuffled only once.
+    """
+    done = F.coalesce("seen", F.array().cast("array<string>"))
+    return (texts.dropDuplicates(["content"]).join(seen, "content", "left")
+            .withColumn("open", F.array_except(F.array(*[F.lit(n) for n in rules]), done))
+            .where(F.size("open") > 0))
+
+
 def scan_unseen(texts: DataFrame, ledger: str, rules: dict = RULES) -> DataFrame:
     """Scan contents the ledger lacks, append them to it, and return the whole ledger.
 
@@ -52,10 +63,7 @@ def scan_unseen(texts: DataFrame, ledger: str, rules: dict = RULES) -> DataFrame
     current = spark.createDataFrame(wanted, "rule string, version int")
     seen = (read_ledger(spark, ledger).join(F.broadcast(current), ["rule", "version"], "left_semi")
             .groupBy("content").agg(F.collect_set("rule").alias("seen")))
-    unseen = (texts.distinct().join(seen, "content", "left")
-              .withColumn("open", F.array_except(F.array(*[F.lit(n) for n, _ in wanted]),
-                                                 F.coalesce("seen", F.array().cast("array<string>"))))
-              .where(F.size("open") > 0))
+    unseen = unseen_texts(texts, seen, list(rules))
 
     def scan(values: pd.Series, open_rules: pd.Series) -> pd.Series:
         patterns = {name: (re.compile(p), group, least) for name, (_, p, group, least) in rules.items()}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from skylag.llm import secret_scan
 from skylag.llm.tool_calls import link_tool_calls
 
@@ -48,6 +50,15 @@ def test_ledger_scans_only_new_texts_and_new_rule_versions(spark, table, tmp_pat
     assert [f.end - f.start for f in found[12]] == [32, 30]
 
 
+def test_texts_are_shuffled_once(spark):
+    texts = spark.range(40).selectExpr("unhex(sha2(string(id % 20), 256)) AS content", "string(id % 20) AS text")
+    seen = texts.where("text < '2'").groupBy("content").agg(F.array(F.lit("hex")).alias("seen"))
+    found = secret_scan.unseen_texts(texts, seen.hint("merge"), ["hex", "access"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line for line in plan.splitlines()) == 2
+    assert {r.text: len(r.open) for r in found.collect()} == {str(i): 1 if str(i) < "2" else 2 for i in range(20)}
+
+
 MESSAGES = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string"
 SCHEMAS = [("find", "query", "string", True), ("find", "limit", "integer", False), ("find", "exact", "boolean", None)]
 
