@@ -73,3 +73,14 @@ def test_scheduled_loads_log_what_they_did_and_continue(spark, small):
         log = storage.replay_scheduled_loads(
             spark, root, spark.createDataFrame(feed[:upto], schemas.SNAPSHOTS), airports, outcomes)
         assert sorted(map(tuple, log.collect())) == expected[:2 if upto == 3 else 3]
+
+
+def test_bodies_are_read_once_for_all_loads(spark, small, monkeypatch):
+    at, parse, calls = dt.datetime(2026, 6, 24), snap.parse_snapshot_states, []
+    monkeypatch.setattr(snap, "parse_snapshot_states", lambda *a, **k: calls.append(1) or parse(*a, **k))
+    feed = [body(n, at + n * storage.HALF_DAY, at, f"ZZ{n}") for n in range(3)]
+    log = storage.replay_scheduled_loads(
+        spark, storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights")).root,
+        spark.createDataFrame(feed, schemas.SNAPSHOTS), read_table(spark, small, "airports"),
+        read_table(spark, small, "outcomes"))
+    assert [r.inserted for r in log.orderBy("run_at").collect()] == [1, 1, 1] and len(calls) == 1
