@@ -5,9 +5,10 @@ every tree, so they are kept as one with the number of its copies.  Inputs are
 binned once, and the rows are kept as blocks of a few bytes a row spread over
 the executors.  For each level of a tree, every task sums gradient,
 curvature and row count of its blocks by node, input and bin; only these sums are
-added up and reach the driver, which picks the splits.  A row's score is worked out from the
-trees, so nothing is written back to the rows, and a lost block is made again
-from the stored ones.  Few rows are one block, and all trees grow in its task,
+added up and reach the driver, which picks the splits.  Of two nodes below a
+split only the one with fewer rows is summed; the other holds what its parent
+has besides.  A row's score is worked out from the trees, so nothing is written
+back to the rows, and a lost block is made again from the stored ones.  Few rows are one block, and all trees grow in its task,
 which saves a job for every level.
 """
 
@@ -65,7 +66,7 @@ class Block:
 
 @dataclass
 class Sample:
-    """Rows drawn for a tree: binned inputs; gradient, curvature and number of drawn copies; nodes reached so far."""
+    """A block while a tree grows: binned inputs; gradient, curvature and drawn copies; nodes reached so far."""
 
     bins: np.ndarray
     values: list[np.ndarray]
@@ -74,16 +75,20 @@ class Sample:
 
 @dataclass
 class Tree:
-    """Nodes by position: compared input (-1 at leaves), last bin of the left side, leaf weight."""
+    """Nodes by position: compared input (-1 at leaves), last bin of the left side, leaf weight.
+
+    ``summed`` lists the nodes of each level whose rows are summed.
+    """
 
     inputs: np.ndarray
     cuts: np.ndarray
     weights: np.ndarray
+    summed: list[list[int]]
 
     @classmethod
     def empty(cls, depth: int) -> Tree:
         size = 2 << depth
-        return cls(np.full(size, -1), np.zeros(size, np.int64), np.zeros(size))
+        return cls(np.full(size, -1), np.zeros(size, np.int64), np.zeros(size), [[1]])
 
     def places(self, bins: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
         """Position of the deepest node that each row reaches, from the nodes ``at`` on if they are known."""
@@ -99,15 +104,17 @@ class Tree:
         return at
 
 
-def bin_edges(rows: DataFrame, features: list[str], bins: int = BINS) -> list[np.ndarray]:
+def bin_edges(rows: DataFrame, features: list[str], bins: int = BINS,
+              different: DataFrame | None = None) -> list[np.ndarray]:
     """Ascending values at which a new bin of each input starts.
 
     Half of them follow the rows and half the distinct values, so common and
-    rare values both get bins of their own where there are few.
+    rare values both get bins of their own where there are few.  ``different``
+    holds each row at least once, if there is such a table with fewer copies.
     """
     shares = [i / (bins // 2 - 1) for i in range(bins // 2)]
     by_row = rows.agg(*[F.percentile_approx(F.col(f).cast("double"), shares).alias(f) for f in features]).first()
-    values = rows.select(F.explode(F.array(*[
+    values = (rows if different is None else different).select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("input"), F.col(f).cast("double").alias("value")) for i, f in enumerate(features)]))
         .alias("v")).select("v.*").distinct()
     by_value = dict(values.groupBy("input").agg(F.percentile_approx("value", shares)).collect())
@@ -119,6 +126,12 @@ def gain(gradient: np.ndarray, hessian: np.ndarray, ridge: float) -> np.ndarray:
     return gradient ** 2 / (hessian + ridge)
 
 
+def without(sums: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Sums by input and bin after some rows left; bins without rows are exactly 0."""
+    rest = sums - part
+    return np.where(rest[..., 2:] > 0, rest, 0.0)
+
+
 def best_split(sums: np.ndarray, inputs: np.ndarray, params: BoostingParams
                ) -> tuple[int, int, np.ndarray, np.ndarray] | None:
     """Input, last left bin and sums of both sides of the allowed split with the highest gain.
@@ -147,38 +160,39 @@ def draw_copies(block: Block, number: int, params: BoostingParams) -> np.ndarray
 
 
 def draw_sample(block: Block, number: int, params: BoostingParams, recent: tuple[Tree, ...] = ()) -> Sample:
-    """The rows drawn for a tree, with what they add to the sums of their nodes."""
-    copies = draw_copies(block, number, params)
-    drawn = np.flatnonzero(copies)
-    bins, score, copies = block.bins.take(drawn, axis=1), block.score[drawn], copies[drawn].astype(float)
-    for tree in recent:
-        score = score + tree.weights[tree.places(bins)]
-    p = 1 / (1 + np.exp(-score))
-    weight = block.weight[drawn] * copies
-    return Sample(bins, [weight * (p - block.label[drawn]), weight * p * (1 - p), copies],
-                  np.ones(len(drawn), np.int64))
+    """What the rows add to the sums of their nodes in a tree; those not drawn add nothing."""
+    copies = draw_copies(block, number, params).astype(float)
+    p = 1 / (1 + np.exp(-advance(block, recent).score))
+    weight = block.weight * copies
+    return Sample(block.bins, [weight * (p - block.label), weight * p * (1 - p), copies],
+                  np.ones(len(copies), np.int64))
 
 
 def level_sums(sample: Sample, growing: Tree, level: int, inputs: np.ndarray) -> np.ndarray:
-    """Gradient, curvature and row count by input, node of a level and bin, over the rows drawn for a tree."""
-    sample.at = growing.places(sample.bins, sample.at)
-    here = np.flatnonzero(sample.at >= 1 << level)
-    if len(here) < len(sample.at):
-        # Rows in leaves add nothing to deeper levels.
-        sample.bins, sample.at = sample.bins.take(here, axis=1), sample.at[here]
-        sample.values = [v[here] for v in sample.values]
-    nodes, size = (sample.at - (1 << level)) * BINS, BINS << level
+    """Gradient, curvature and row count by input, summed node of a level and bin."""
+    sample.at, nodes = growing.places(sample.bins, sample.at), growing.summed[level]
+    places = np.full(len(growing.inputs), -1)
+    places[nodes] = np.arange(len(nodes)) * BINS
+    firsts, bins, values = places[sample.at], sample.bins, sample.values
+    here = np.flatnonzero(firsts >= 0)
+    if len(here) < len(firsts):
+        firsts, values = firsts[here], [v[here] for v in values]
+    else:
+        here = slice(None)
+    size, cells = BINS * len(nodes), np.empty_like(firsts)
     found = np.empty((len(inputs), size, 3))
     for row, i in enumerate(inputs):
-        cells = nodes + sample.bins[i]
-        for column, v in enumerate(sample.values):
+        np.add(firsts, bins[i][here], out=cells)
+        for column, v in enumerate(values):
             found[row, :, column] = np.bincount(cells, v, size)
-    return found.reshape(len(inputs), 1 << level, BINS, 3)
+    return found.reshape(len(inputs), len(nodes), BINS, 3)
 
 
 def advance(block: Block, trees: Iterable[Tree]) -> Block:
     """The block with the scores that further trees lead to."""
-    score = block.score + sum(tree.weights[tree.places(block.bins)] for tree in trees)
+    score = block.score
+    for tree in trees:
+        score = score + tree.weights[tree.places(block.bins)]
     return replace(block, score=score)
 
 
@@ -194,7 +208,8 @@ class SingleBlock:
         return level_sums(self.sample, growing, level, inputs)
 
     def add(self, tree: Tree) -> None:
-        self.block = advance(self.block, [tree])
+        reached = tree.places(self.block.bins, self.sample.at)
+        self.block = replace(self.block, score=self.block.score + tree.weights[reached])
 
 
 class SpreadBlocks:
@@ -227,18 +242,23 @@ def grow(rows: SingleBlock | SpreadBlocks, features: list[str], edges: list[np.n
     for number in range(params.trees):
         draw = np.random.default_rng([params.seed, number])
         inputs = np.sort(draw.choice(len(features), int(params.feature_share * len(features)), replace=False))
-        tree, totals = Tree.empty(params.depth), {}
+        tree = Tree.empty(params.depth)
+        sums = {1: rows.sums(tree, 0, inputs, number)[:, 0]}
+        totals = {1: sums[1][0].sum(axis=0)}
         for level in range(params.depth):
-            found = rows.sums(tree, level, inputs, number)
-            if not level:
-                totals[1] = found[0, 0].sum(axis=0)
-            for node in range(1 << level):
-                position = node + (1 << level)
-                split = best_split(found[:, node], inputs, params) if position in totals else None
+            lighter = []
+            for position, found in sums.items():
+                split = best_split(found, inputs, params)
                 if split:
-                    tree.inputs[position], tree.cuts[position], totals[2 * position], totals[2 * position + 1] = split
-            if not (tree.inputs[1 << level:2 << level] >= 0).any():
+                    low, high = 2 * position, 2 * position + 1
+                    tree.inputs[position], tree.cuts[position], totals[low], totals[high] = split
+                    lighter.append(low if totals[low][2] <= totals[high][2] else high)
+            if not lighter or level + 1 == params.depth:
                 break
+            tree.summed.append(lighter)
+            found = rows.sums(tree, level + 1, inputs, number)
+            below = {position: found[:, i] for i, position in enumerate(lighter)}
+            sums = below | {position ^ 1: without(sums[position // 2], part) for position, part in below.items()}
         for position, (gradient, hessian, size) in sorted(totals.items()):
             chosen = tree.inputs[position]
             if chosen < 0:
@@ -295,10 +315,11 @@ def grow_trees(rows: DataFrame, features: list[str], count: int, params: Boostin
     tree's rows reach it, and their summed gradient and curvature.
     """
     params = params or BoostingParams()
-    edges = bin_edges(rows, features)
+    every = rows
     if count > SINGLE_BLOCK_ROWS:
         rows = cut_lineage(rows.groupBy(*features, "label", "weight").agg(F.count("*").alias("copies")))
         count = rows.count()
+    edges = bin_edges(every, features, different=rows)
     if count <= SINGLE_BLOCK_ROWS:
         def grow_here(blocks: Iterator[Block]) -> Iterator[tuple]:
             for block in blocks:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from skylag.operators import boosting
@@ -112,3 +113,25 @@ def test_many_equal_rows_grow_in_one_block(spark, monkeypatch):
         nodes = boosting.grow_trees(table, ["a"], 2100, BoostingParams(trees=2, row_share=share, feature_share=1.0))
         roots = nodes.where("position = 1").collect()
         assert len(roots) == 2 and all(least <= n.row_count <= most for n in roots)
+
+
+def test_only_the_lighter_side_of_a_split_is_summed():
+    draw = np.random.default_rng(5)
+    bins = draw.integers(0, 20, (3, 4000)).astype(np.uint8)
+    label = (draw.random(4000) < 0.1 + 0.5 * (bins[0] > 15) + 0.2 * (bins[1] > 12)).astype(float)
+    ones = np.ones(4000)
+    summed = []
+
+    class Counted(boosting.SingleBlock):
+        def sums(self, growing, level, inputs, number):
+            found = super().sums(growing, level, inputs, number)
+            summed.append((level, found[0, ..., 2].sum()))
+            return found
+
+    block = boosting.Block(0, bins, label, ones, ones.astype(np.int64), np.zeros(4000))
+    params = BoostingParams(trees=2, depth=4, row_share=1.0, feature_share=1.0)
+    nodes = list(boosting.grow(Counted(block, params), ["a", "b", "c"], [np.arange(1.0, 20)] * 3, params))
+    assert max(level for level, _ in summed) == 3
+    assert all(rows == 4000 if level == 0 else rows <= 2000 for level, rows in summed)
+    for tree in range(2):
+        assert sum(n[4] for n in nodes if n[0] == tree and n[2] == boosting.LEAF) == 4000
