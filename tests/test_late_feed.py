@@ -84,3 +84,31 @@ def test_bodies_are_read_once_for_all_loads(spark, small, monkeypatch):
         spark.createDataFrame(feed, schemas.SNAPSHOTS), read_table(spark, small, "airports"),
         read_table(spark, small, "outcomes"))
     assert [r.inserted for r in log.orderBy("run_at").collect()] == [1, 1, 1] and len(calls) == 1
+
+
+def test_bodies_of_one_file_are_parsed_by_all_cores(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 6, 24)
+    spark.createDataFrame([body(n, at, at, f"ZZ{n}") for n in range(40)], schemas.SNAPSHOTS) \
+        .coalesce(1).write.parquet(str(tmp_path / "feed"))
+    parts, parse = [], snap.parse_snapshot_states
+
+    def parse_counted(bodies, **options):
+        parts.append(bodies.rdd.getNumPartitions())
+        return parse(bodies, **options)
+
+    monkeypatch.setattr(snap, "parse_snapshot_states", parse_counted)
+    states = storage.states_by_run(spark.read.parquet(str(tmp_path / "feed")))
+    assert parts[0] >= spark.sparkContext.defaultParallelism
+    assert sorted(r[0] for r in states.select("callsign").collect()) == sorted(f"ZZ{n}" for n in range(40))
+
+
+def test_corrected_rows_of_listed_flights(spark, small):
+    store = storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights"))
+    keys = store.read().where("flight_number IS NOT NULL").select("flight_number", "flight_date").distinct()
+    listed = keys.orderBy("flight_date", "flight_number").limit(30).localCheckpoint()
+    store.correct(listed.limit(10).selectExpr("*", "'QQQ' AS destination_airport", "7 AS departure_delay",
+                                              "8 AS arrival_delay", "'late' AS delay_reason"))
+    expected = store.read().join(listed, ["flight_number", "flight_date"], "left_semi")
+    got = store.read(flights=listed)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.select(*got.columns).collect()))
+    assert got.where("destination_airport = 'QQQ'").count() >= 10
