@@ -2,12 +2,18 @@
 
 White space never shares a token with the word before it, so a text can be cut
 before each single space or line break and the ids of the pieces joined.  Texts
-where white space follows white space are encoded in one go instead.
+where white space follows white space are encoded in one go instead.  If the
+tokenizer always parts letters from a punctuation mark after them, marks at the
+end of words are pieces too, so that a word is encoded once for all its endings.
+New words of plain letters go straight to the tokenizer's model, which skips the
+search for places to cut them.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 
 import numpy as np
@@ -20,6 +26,12 @@ CACHE_BYTES = 96_000_000
 #: A character that is a token of its own between pieces encoded in one call.
 MARK = "\x01"
 
+#: Punctuation that may end a word, and where it does.
+ENDINGS = ".,;:!?"
+_ENDING = re.compile(f"([{ENDINGS}])(?<=[A-Za-z].)(?![^ ])")
+#: Letters of which the model's words can be made without normalising and cutting them.
+LETTERS = string.ascii_letters
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -39,6 +51,13 @@ class TokenEncoder:
         self.words = WordCache(CACHE_BYTES)
         self.line_break = self._encode("\n")
         self.mark = np.frombuffer(self._encode(" " + MARK), "<u4")
+        self.model = self.tokenizer.model
+        self.after_space, self.after_break = self._word_form(" "), self._word_form("\n")
+        self.parts_endings = all(self._parts(ending) for ending in ENDINGS)
+        if self.parts_endings:
+            # No piece of a text ends with a line break, so these keys are free.
+            word = len(self._encode(" ab"))
+            self.words.known.update({f"{ending}\n": self._encode(f" ab{ending}")[word:] for ending in ENDINGS})
 
     @classmethod
     def load(cls, path: str) -> TokenEncoder:
@@ -47,6 +66,27 @@ class TokenEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _word_form(self, before: str) -> tuple[str, bool] | None:
+        """What the model sees before a word of plain letters after white space, and whether in lower case.
+
+        None if the tokenizer treats such words in another way.
+        """
+        normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if cut is None or any(token.isalpha() for token in added):
+            return None
+        text = before + LETTERS if normalizer is None else normalizer.normalize_str(before + LETTERS)
+        word = cut.pre_tokenize_str(text)[-1][0]
+        for lower, letters in ((False, LETTERS), (True, LETTERS.lower())):
+            if text[1:] == letters and word.endswith(letters):
+                return word.removesuffix(letters), lower
+        return None
+
+    def _parts(self, ending: str) -> bool:
+        """Whether no token can hold both letters and the mark after them."""
+        cut = self.tokenizer.pre_tokenizer
+        return cut is not None and (3, 4) in [span for _, span in cut.pre_tokenize_str(f" ab{ending}")]
+
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -56,7 +96,8 @@ class TokenEncoder:
         if not text:
             return b""
         # Pieces follow a space, or begin with the line break they follow; so does the first.
-        pieces = ("\n" + text.replace("\n", " \n")).split(" ")
+        spaced = "\n" + text.replace("\n", " \n")
+        pieces = (_ENDING.sub(" \\1\n", spaced) if self.parts_endings else spaced).split(" ")
         words = self.words.known
         unseen = set(pieces).difference(words)
         if unseen:
@@ -71,7 +112,18 @@ class TokenEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of pieces; None where white space meets white space (or a mark)."""
         self.words.known.update(dict.fromkeys(pieces))
+        if self.after_space and self.after_break:
+            plain = {p for p in pieces if p.isascii() and p.removeprefix("\n").isalpha()}
+            for piece in plain:
+                word = piece.removeprefix("\n")
+                (start, lower), lead = ((self.after_space, b"") if word == piece
+                                        else (self.after_break, self.line_break))
+                ids = [token.id for token in self.model.tokenize(start + (word.lower() if lower else word))]
+                self.words.known[piece] = lead + struct.pack(f"<{len(ids)}I", *ids)
+            pieces = pieces - plain
         known = [p for p in pieces if p and p.strip() == p.removeprefix("\n") != "" and MARK not in p]
+        if not known:
+            return
         joined = "".join([f"{p if p[0] == '\n' else ' ' + p} {MARK}" for p in known])
         ids = self._encode(joined)
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[-1]) + 1
