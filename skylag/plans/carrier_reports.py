@@ -52,12 +52,12 @@ def report_scheduled_loads(spark: SparkSession, root: str, snapshots: DataFrame,
     path = f"{root}/carrier_reports"
     done = spark.read.schema(REPORTS).parquet(path).agg(F.max("run_at")).first()[0] if children(spark, path) else None
     totals = CarrierTotals(spark, f"{root}/totals")
-    states = storage.states_by_run(snapshots, done)
+    states, made = storage.states_by_run(snapshots, done), storage.reports_by_run(outcomes)
     for run_at, _ in storage.scheduled_runs(states):
         store = storage.RawFlightStore.open(spark, root)
-        known = outcomes.where(F.col("reported_at") <= F.lit(run_at))
-        storage.ingest_states(store, storage.landed_states(states, run_at), airports, known, run_at)
-        storage.merge_late_outcomes(store, known if done is None else known.where(F.col("reported_at") > F.lit(done)))
+        storage.ingest_states(store, storage.landed_states(states, run_at), airports,
+                              storage.reports_between(made, None, run_at), run_at)
+        storage.merge_late_outcomes(store, storage.reports_between(made, done, run_at))
         totals.update(store)
         totals.report().select(F.lit(run_at).alias("run_at"), "*").coalesce(1).write.mode("append").parquet(path)
         done = run_at

@@ -83,6 +83,29 @@ def test_carriers_are_reported_after_every_load(spark, small):
     assert carrier_reports.CarrierTotals(spark, f"{root}/totals").update(storage.RawFlightStore.open(spark, root)) == []
 
 
+def test_outcome_reports_are_searched_once_for_all_loads(spark, small, tmp_path, monkeypatch):
+    at = dt.datetime(2026, 6, 24)
+    feed = spark.createDataFrame([body(n, at + n * storage.HALF_DAY, at, f"ZZ{n}") for n in range(3)], schemas.SNAPSHOTS)
+    run = at.replace(minute=30)
+    # Made just in time for the first load, just too late for it, and too late for any.
+    made = [(minutes, run + late) for minutes, late in
+            [(5, dt.timedelta(hours=-1)), (9, dt.timedelta(0)), (7, dt.timedelta(microseconds=1)), (3, dt.timedelta(days=3))]]
+    spark.createDataFrame([("ZZ0", at.date(), "DEL", None, minutes, None, when) for minutes, when in made],
+                          schemas.OUTCOMES).write.parquet(str(tmp_path / "outcomes"))
+    outcomes, merge, used = spark.read.parquet(str(tmp_path / "outcomes")), storage.merge_late_outcomes, []
+
+    def merge_noted(store, reports):
+        used.append((sorted(r.arrival_delay for r in reports.collect()), reports.inputFiles()))
+        return merge(store, reports)
+
+    monkeypatch.setattr(storage, "merge_late_outcomes", merge_noted)
+    root = storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights")).root
+    carrier_reports.report_scheduled_loads(spark, root, feed, read_table(spark, small, "airports"), outcomes)
+    assert [minutes for minutes, _ in used] == [[9], [7], []]
+    assert not set(outcomes.inputFiles()) & {name for _, files in used for name in files}
+    assert [r.arrival_delay for r in storage.RawFlightStore.open(spark, root).read().where("flight_number = 'ZZ0'").collect()] == [7]
+
+
 def test_only_changed_dates_are_counted_again(spark, small, tmp_path):
     stored = read_table(spark, small, "raw_flights")
     store = storage.RawFlightStore.create(spark, stored)
