replay_scheduled_loads: log loads without reading the whole store again

Symptom: Every load read the stored flights three times only to fill its log row, and searched all outcome reports, so rows read grew with loads times table size.
Evidence: Over 220,255 stored flights and 18 loads, 11,419,313 rows were read, in 345 Parquet scans and 276 exchanges.
Fix: The store is counted once before the first load; after that each load counts only the dates it removes and the flights it adds. The latest report of each flight on the feed's dates is stored by date once, and loads open only their own dates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 1278 s, shuffle 4.01 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 2.20 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4623 -> 4208 s, shuffle 24.90 -> 25.88 GB, spill 0.00 -> 0.00 GB, read 99.43 -> 13.38 GB, longest task 32 -> 41 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 1555 -> 1245 s, shuffle 4.04 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 16.30 -> 2.20 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -280,16 +280,20 @@ def replay_scheduled_loads(spark: SparkSession, root: str, snapshots: DataFrame,
     """
     log = f"{root}/load_log"
     done = spark.read.schema(LOAD_LOG).parquet(log).agg(F.max("run_at")).first()[0] if children(spark, log) else None
-    states, stored = states_by_run(snapshots, done), RawFlightStore.open(spark, root).read(corrected=False).count()
-    for run_at, attempted in scheduled_runs(states):
+    states = states_by_run(snapshots, done)
+    runs, reports = scheduled_runs(states), reports_by_date(outcomes, states)
+    flights = RawFlightStore.open(spark, root).read(corrected=False)
+    stored = flights.count()
+    # Files tell their range of times, so few of them are opened.
+    own = F.col("created_at").isin([run_at for run_at, _ in runs]) & (F.col("id") == _flight_id())
+    repeated = {r["created_at"]: r["count"] for r in flights.where(own).groupBy("created_at").count().collect()}
+    for run_at, attempted in runs:
         store = RawFlightStore.open(spark, root)
-        # Files tell their rows and range of times, so few of them are opened.
-        own = (F.col("created_at") == F.lit(run_at)) & (F.col("id") == _flight_id())
-        before = stored - store.read(corrected=False).where(own).count()
-        ingest_states(store, landed_states(states, run_at), airports, outcomes, run_at)
-        flights = store.read(corrected=False)
-        stored, inserted = flights.count(), flights.where(own).count()
-        row = (run_at, attempted, inserted, before - (stored - inserted), stored)
+        old = [day for day in store.partition_dates() if day < retention_cutoff(run_at)]
+        expired = store.read(old, corrected=False).count() if old else 0
+        inserted = ingest_states(store, landed_states(states, run_at), airports, reports, run_at).inserted
+        stored += inserted - expired
+        row = (run_at, attempted, inserted + repeated.get(run_at, 0), expired, stored)
         spark.createDataFrame([row], LOAD_LOG).coalesce(1).write.mode("append").parquet(log)
     return spark.read.schema(LOAD_LOG).parquet(log) if children(spark, log) else spark.createDataFrame([], LOAD_LOG)
 
@@ -304,10 +308,10 @@ def _run_after(moment: str) -> Column:
     return F.ceil(since / (HALF_DAY // dt.timedelta(microseconds=1))).cast("int")
 
 
-def _store_by_run(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows stored by ``run``, so that each run opens only its own files."""
+def _store_by(column: str, rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows stored by ``run`` or date, so that each run opens only the files it needs."""
     path = f"{work_folder(rows.sparkSession, purpose)}/rows"
-    rows.hint("rebalance", "run").write.partitionBy("run").parquet(path)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -322,13 +326,20 @@ def states_by_run(snapshots: DataFrame, done: dt.datetime | None = None) -> Data
     bodies = snapshots.where(later)
     tasks = max(bodies.rdd.getNumPartitions(), 3 * snapshots.sparkSession.sparkContext.defaultParallelism)
     states = snap.parse_snapshot_states(bodies.repartition(tasks, "snapshot_id"), keep_fetched_at=True)
-    return _store_by_run(states.withColumn("run", _run_after("fetched_at")), "landed-states")
+    return _store_by("run", states.withColumn("run", _run_after("fetched_at")), "landed-states")
 
 
 def reports_by_run(outcomes: DataFrame) -> DataFrame:
     """Latest outcome report of each flight in the half day up to each run, stored by ``run``."""
     made = outcomes.where("reported_at IS NOT NULL").withColumn("run", _run_after("reported_at"))
-    return _store_by_run(ingest.latest_reports(made, "run"), "reports-by-run")
+    return _store_by("run", ingest.latest_reports(made, "run"), "reports-by-run")
+
+
+def reports_by_date(outcomes: DataFrame, states: DataFrame) -> DataFrame:
+    """Latest outcome report of each flight on the dates of ``states``, stored by date."""
+    days = [r[0] for r in states.where("snapshot_ts IS NOT NULL").select(F.to_date("snapshot_ts")).distinct().collect()]
+    return _store_by(PARTITION_COLUMN, ingest.latest_reports(outcomes.where(F.col(PARTITION_COLUMN).isin(days))),
+                     "reports-by-date")
 
 
 def reports_between(reports: DataFrame, after: dt.datetime | None, run_at: dt.datetime) -> DataFrame:

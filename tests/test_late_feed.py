@@ -86,6 +86,44 @@ def test_bodies_are_read_once_for_all_loads(spark, small, monkeypatch):
     assert [r.inserted for r in log.orderBy("run_at").collect()] == [1, 1, 1] and len(calls) == 1
 
 
+def test_loads_read_neither_all_reports_nor_the_whole_store_for_their_log(spark, small, tmp_path, monkeypatch):
+    at, ingest, read, used, whole = dt.datetime(2026, 6, 24), storage.ingest_states, storage.RawFlightStore.read, [], []
+    feed = spark.createDataFrame([body(n, at + n * storage.HALF_DAY, at, f"ZZ{n}") for n in range(3)], schemas.SNAPSHOTS)
+    spark.createDataFrame([(f"ZZ{n}", at.date() - dt.timedelta(days=n // 2), "DEL", late, late, None,
+                            at + dt.timedelta(hours=late)) for n in (0, 1, 2) for late in (5, 9)], schemas.OUTCOMES).write.parquet(str(tmp_path / "outcomes"))
+
+    def ingest_noted(store, states, airports, reports, run_at):
+        used.append((sorted(map(tuple, reports.select("flight_number", "arrival_delay").collect())), reports.inputFiles()))
+        return ingest(store, states, airports, reports, run_at)
+
+    def read_noted(store, days=None, **options):
+        whole.append(days is None)
+        return read(store, days, **options)
+
+    monkeypatch.setattr(storage, "ingest_states", ingest_noted)
+    monkeypatch.setattr(storage.RawFlightStore, "read", read_noted)
+    outcomes = spark.read.parquet(str(tmp_path / "outcomes"))
+    root = storage.RawFlightStore.create(spark, read_table(spark, small, "raw_flights")).root
+    storage.replay_scheduled_loads(spark, root, feed, read_table(spark, small, "airports"), outcomes)
+    assert [reports for reports, _ in used] == [[("ZZ0", 9), ("ZZ1", 9)]] * 3
+    assert not set(outcomes.inputFiles()) & {name for _, files in used for name in files}
+    assert sum(whole) == 1 + 3  # Before the first load, and in each for the flights stored already.
+    stored = storage.RawFlightStore.open(spark, root).read().where("flight_number LIKE 'ZZ_'").orderBy("flight_number")
+    assert [r.arrival_delay for r in stored.collect()] == [9, 9, None]
+
+
+def test_a_load_stopped_before_its_log_counts_its_flights(spark, small):
+    at = dt.datetime(2026, 6, 24)
+    feed = spark.createDataFrame([body(n, at + n * storage.HALF_DAY, at, f"ZZ{n}") for n in range(2)], schemas.SNAPSHOTS)
+    t = {n: read_table(spark, small, n) for n in ("raw_flights", "airports", "outcomes")}
+    store, run_at = storage.RawFlightStore.create(spark, t["raw_flights"]), at.replace(minute=30)
+    storage.ingest_snapshots(store, storage.landed_for(feed, run_at), t["airports"], t["outcomes"], run_at)
+    stored = store.read().count()
+    log = storage.replay_scheduled_loads(spark, store.root, feed, t["airports"], t["outcomes"])
+    assert sorted(map(tuple, log.collect())) == [
+        (run_at, 1, 1, 0, stored), (run_at + storage.HALF_DAY, 1, 1, 0, stored + 1)]
+
+
 def test_bodies_of_one_file_are_parsed_by_all_cores(spark, tmp_path, monkeypatch):
     at = dt.datetime(2026, 6, 24)
     spark.createDataFrame([body(n, at, at, f"ZZ{n}") for n in range(40)], schemas.SNAPSHOTS) \
