@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skylag import schemas
 from skylag.operators import ingest, warehouse
@@ -120,6 +123,22 @@ def test_enforcing_the_key_again_removes_nothing(spark, small):
     assert storage.enforce_flight_key(store) == 0
 
 
+def test_enforcing_the_key_replaces_rows_in_one_pass(spark, small, monkeypatch):
+    some = read_table(spark, small, "raw_flights").where("flight_number IS NOT NULL").orderBy("id").limit(2)
+    nameless = some.withColumn("flight_number", F.lit(None).cast("string"))
+    # Made up for this test: whole copies, equal ids with other values, and rows without a number, also copied.
+    rows = [some, some, some.withColumn("airline_name", F.lit("~")), some.withColumn("id", F.col("id") + 1000),
+            nameless, nameless, nameless.withColumn("airline_name", F.lit("~"))]
+    store = storage.RawFlightStore.create(spark, reduce(DataFrame.unionByName, rows))
+    written, replace = [], storage.RawFlightStore.replace_partitions
+    monkeypatch.setattr(storage.RawFlightStore, "replace_partitions",
+                        lambda self, kept: written.append(kept) or replace(self, kept))
+    assert storage.enforce_flight_key(store) == 6
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    expected = reduce(DataFrame.unionByName, [some, *rows[4:]])
+    assert same_rows(store.read().collect(), expected.select(*store.read().columns).collect())
+
+
 def test_faulty_feed_records_are_set_aside(spark):
     # Bodies made up for this test.
     good = '["a","AB1  ","X",1,1,80,20,1,false,9]'
